@@ -91,3 +91,39 @@ def format_mail_timestamp(ts: Column | str) -> Column:
 def format_month(ts: Column | str) -> Column:
     """Calendar month ``yyyy-MM`` of a timestamp, in UTC."""
     return F.date_format(_utc_date(_col(ts)), "yyyy-MM")
+
+
+# Reference SQL (DuckDB) for the column expressions above, used by the tests
+# to check the Spark results with an independent engine.
+def sender_email_sql(s: str) -> str:
+    rest = f"substr({s}, strpos({s}, '<') + 1)"
+    return f"CASE WHEN strpos({rest}, '>') > 0 THEN substr({rest}, 1, strpos({rest}, '>') - 1) END"
+
+
+def month_prefix_sql(s: str) -> str:
+    return f"CASE WHEN length({s}) >= 7 THEN substr({s}, 1, 7) END"
+
+
+def parsed_time_sql(s: str) -> str:
+    return (
+        rf"CASE WHEN regexp_full_match({s}, '\d{{4}}-\d{{2}}-\d{{2}}-\d{{2}}:\d{{2}}:\d{{2}}') "
+        f"THEN try_strptime({s}, '%Y-%m-%d-%H:%M:%S') END"
+    )
+
+
+MONTH_PREFIX_QUERY_SQL = f"""
+SELECT message_id, sent_at, {month_prefix_sql('sent_at')} AS month FROM mails
+"""
+
+EXTRACT_SENDER_EMAIL_QUERY_SQL = f"""
+SELECT message_id, sender, {sender_email_sql('sender')} AS email FROM mails
+"""
+
+PARSE_MAIL_TIMESTAMP_QUERY_SQL = f"""
+SELECT message_id, sent_at, parsed, strftime(parsed, '%Y-%m-%d-%H:%M:%S') AS formatted
+FROM (SELECT message_id, sent_at, {parsed_time_sql('sent_at')} AS parsed FROM mails)
+"""
+
+FORMAT_MONTH_QUERY_SQL = f"""
+SELECT message_id, strftime({parsed_time_sql('sent_at')}, '%Y-%m') AS month FROM mails
+"""

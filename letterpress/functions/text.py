@@ -47,3 +47,40 @@ def first_character(text: Column | str) -> Column:
 def has_xml_forbidden_char(text: Column | str) -> Column:
     """True when the text holds a character XML 1.0 forbids (NULL stays NULL)."""
     return _col(text).rlike(XML_FORBIDDEN_CHAR)
+
+
+# Reference SQL (DuckDB) fragments used by the tests to check the Spark
+# expressions with an independent engine.
+# Java's whitespace characters, as a character class.
+WHITESPACE_CLASS_SQL = (
+    r"\t-\r\x1c-\x20\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}"
+)
+
+
+def tokens_sql(s: str) -> str:
+    return f"list_filter(regexp_split_to_array({s}, '[{WHITESPACE_CLASS_SQL}]+'), lambda x: x <> '')"
+
+
+def alphanumeric_sql(s: str) -> str:
+    return (
+        rf"(regexp_full_match({s}, '[\p{{L}}\p{{Nd}}]+') "
+        rf"AND NOT regexp_matches({s}, '[\x{{10000}}-\x{{10ffff}}]'))"
+    )
+
+
+def lower_sql(s: str) -> str:
+    """Full Unicode lower-casing: dotted capital I gives i + U+0307, and a
+    capital sigma after a cased letter and not before one is a final sigma."""
+    cased = r"\p{Lu}\p{Ll}\p{Lt}"
+    return (
+        f"lower(regexp_replace(replace({s}, 'İ', 'i̇'), "
+        f"'([{cased}])Σ($|[^{cased}])', '\\1ς\\2', 'g'))"
+    )
+
+
+def first_character_sql(s: str) -> str:
+    return f"CASE WHEN regexp_matches({s}, '[^{WHITESPACE_CLASS_SQL}]') THEN substr({s}, 1, 1) ELSE ' ' END"
+
+
+def xml_forbidden_sql(s: str) -> str:
+    return rf"regexp_matches({s}, '[\x00-\x08\x0b\x0c\x0e-\x1f\x{{fffe}}\x{{ffff}}]')"

@@ -319,3 +319,33 @@ def stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_sink(rides, table, fresh_path(spark, "ride-events-checkpoint"))
     query.awaitTermination()
     return _read_sink(spark, table)
+
+
+# Reference SQL (DuckDB) over views of the tables, used by the tests.
+def _first_character_sql() -> str:
+    from letterpress.functions.text import first_character_sql
+
+    return (
+        f"SELECT guid, middle_initial, {first_character_sql('middle_initial')} AS initial FROM users"
+    )
+
+
+def _writable_users_sql() -> str:
+    from letterpress.functions.text import xml_forbidden_sql
+
+    cols = ", ".join(USER_XML_FIELDS)
+    tests = " AND ".join(f"NOT coalesce({xml_forbidden_sql(c)}, false)" for c in USER_XML_FIELDS)
+    return f"SELECT {cols} FROM users WHERE {tests}"
+
+
+FIRST_CHARACTER_SQL = _first_character_sql()
+WRITABLE_USERS_SQL = _writable_users_sql()
+MESSAGE_ID_LINES_SQL = "SELECT message_id AS line FROM mails"
+REPORT_TUPLE_LINES_SQL = (
+    "SELECT '(' || coalesce(colo, 'null') || ',' || coalesce(url, 'null') || ',' "
+    "|| coalesce(CAST(count AS VARCHAR), 'null') || ')' AS line FROM reports"
+)
+NULL_URL_CART_REPORTS_SQL = (
+    "SELECT * FROM reports WHERE pool = 'r1cart' AND report = 'URLTransaction' "
+    "AND (url IS NULL OR url = 'null')"
+)

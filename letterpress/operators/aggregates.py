@@ -47,3 +47,13 @@ def remerge_metric_summaries(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         *metric_merge_columns("total_count", "min_value", "max_value", "total_sum")
     )
+
+
+# Reference SQL (DuckDB) over a ``reports`` view, used by the tests.
+COUNT_BY_COLO_URL_SQL = "SELECT colo, url, count(*) AS n FROM reports GROUP BY colo, url"
+COUNT_PER_REPORT_LINE_SQL = "SELECT *, count(*) AS n FROM reports GROUP BY ALL"
+MERGE_METRIC_SUMMARIES_SQL = (
+    "SELECT colo, pool, report, metric, CAST(sum(count) AS BIGINT) AS total_count, "
+    "min(min) AS min_value, max(max) AS max_value, CAST(sum(sum) AS BIGINT) AS total_sum "
+    "FROM reports GROUP BY colo, pool, report, metric"
+)

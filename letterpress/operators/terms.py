@@ -84,3 +84,56 @@ def document_frequency_approx(
 def corpus_size(df: DataFrame) -> DataFrame:
     """One row, ``n``: the number of rows, counting every row."""
     return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+def _terms_sql() -> str:
+    from letterpress.functions.text import alphanumeric_sql, lower_sql, tokens_sql
+
+    words = ", ".join(f"'{w}'" for w in STOP_WORDS)
+    return (
+        f"SELECT message_id, {lower_sql('token')} AS term FROM "
+        f"(SELECT message_id, unnest({tokens_sql('body')}) AS token FROM mails) "
+        f"WHERE {alphanumeric_sql('token')} AND {lower_sql('token')} NOT IN ({words})"
+    )
+
+
+def _tokens_sql() -> str:
+    from letterpress.functions.text import tokens_sql
+
+    return (
+        "SELECT message_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, "
+        f"unnest(toks) AS token FROM (SELECT message_id, {tokens_sql('body')} AS toks FROM mails)"
+    )
+
+
+def _lowercase_sql() -> str:
+    from letterpress.functions.text import alphanumeric_sql, lower_sql, tokens_sql
+
+    return (
+        f"SELECT message_id, token, {lower_sql('token')} AS term FROM "
+        f"(SELECT message_id, unnest({tokens_sql('body')}) AS token FROM mails) "
+        f"WHERE {alphanumeric_sql('token')}"
+    )
+
+
+def _alphanumeric_tokens_sql() -> str:
+    from letterpress.functions.text import alphanumeric_sql, tokens_sql
+
+    return (
+        "SELECT message_id, token FROM "
+        f"(SELECT message_id, unnest({tokens_sql('body')}) AS token FROM mails) "
+        f"WHERE {alphanumeric_sql('token')}"
+    )
+
+
+MAIL_TERMS_SQL = _terms_sql()
+SPLIT_TOKENS_SQL = _tokens_sql()
+ALPHANUMERIC_TOKENS_SQL = _alphanumeric_tokens_sql()
+LOWERCASE_TOKENS_SQL = _lowercase_sql()
+TERM_FREQUENCY_SQL = f"SELECT message_id, term, count(*) AS tf FROM ({MAIL_TERMS_SQL}) GROUP BY ALL"
+DISTINCT_DOC_TERMS_SQL = f"SELECT DISTINCT message_id, term FROM ({MAIL_TERMS_SQL})"
+DOCUMENT_FREQUENCY_SQL = (
+    f"SELECT term, count(DISTINCT message_id) AS df FROM ({MAIL_TERMS_SQL}) GROUP BY term"
+)
+CORPUS_SIZE_SQL = "SELECT count(*) AS n FROM mails"

@@ -111,3 +111,72 @@ def malformed_mails(mails: DataFrame) -> DataFrame:
     return mails.select("message_id", "sent_at", "sender", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+def _well_formed_month_sender(month_sql: str) -> str:
+    from letterpress.functions.mail import sender_email_sql
+
+    return (
+        f"SELECT {month_sql} AS month, {sender_email_sql('sender')} AS email FROM mails"
+    )
+
+
+_PREFIX_PAIRS_SQL = (
+    "SELECT * FROM ("
+    + _well_formed_month_sender("CASE WHEN length(sent_at) >= 7 THEN substr(sent_at, 1, 7) END")
+    + ") WHERE month IS NOT NULL AND email IS NOT NULL"
+)
+
+PROJECT_MONTH_SENDER_SQL = _PREFIX_PAIRS_SQL
+
+MAIL_COUNT_SQL = f"""
+SELECT month, email, count(*) AS mail_count FROM ({_PREFIX_PAIRS_SQL}) GROUP BY month, email
+"""
+
+_PARSED_PAIRS_SQL = (
+    "SELECT * FROM ("
+    + _well_formed_month_sender(
+        r"strftime(CASE WHEN regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}-\d{2}:\d{2}:\d{2}') "
+        "THEN try_strptime(sent_at, '%Y-%m-%d-%H:%M:%S') END, '%Y-%m')"
+    )
+    + ") WHERE month IS NOT NULL AND email IS NOT NULL"
+)
+
+FORMAT_COUNT_LINE_SQL = f"""
+SELECT month, email, n, month || ' ' || email || ' ' || CAST(n AS VARCHAR) AS line
+FROM (SELECT month, email, count(*) AS n FROM ({_PARSED_PAIRS_SQL}) GROUP BY month, email)
+"""
+
+MAIL_COUNT_LINES_SQL = f"SELECT line FROM ({FORMAT_COUNT_LINE_SQL})"
+
+_ADDRESSED_SQL = (
+    "SELECT message_id, reply_to, "
+    + "CASE WHEN strpos(substr(sender, strpos(sender, '<') + 1), '>') > 0 "
+    + "THEN substr(substr(sender, strpos(sender, '<') + 1), 1, "
+    + "strpos(substr(sender, strpos(sender, '<') + 1), '>') - 1) END AS email FROM mails"
+)
+
+JOIN_REPLIES_SQL = f"""
+SELECT p.email AS parent_email, r.email AS reply_email
+FROM ({_ADDRESSED_SQL}) p JOIN ({_ADDRESSED_SQL}) r ON p.message_id = r.reply_to
+WHERE p.email IS NOT NULL AND r.email IS NOT NULL
+"""
+
+REPLY_GRAPH_SQL = f"""
+SELECT parent_email, reply_email, count(*) AS reply_count
+FROM ({JOIN_REPLIES_SQL}) GROUP BY parent_email, reply_email
+"""
+
+MALFORMED_MAILS_SQL = r"""
+SELECT message_id, sent_at, sender, reason FROM (
+  SELECT message_id, sent_at, sender,
+    CASE WHEN message_id IS NULL OR sent_at IS NULL OR sender IS NULL OR subject IS NULL
+              OR body IS NULL OR reply_to IS NULL THEN 'short_record'
+         WHEN NOT regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}-\d{2}:\d{2}:\d{2}')
+              OR try_strptime(sent_at, '%Y-%m-%d-%H:%M:%S') IS NULL THEN 'bad_timestamp'
+         WHEN strpos(substr(sender, strpos(sender, '<') + 1), '>') = 0 THEN 'bad_sender'
+    END AS reason
+  FROM mails)
+WHERE reason IS NOT NULL
+"""

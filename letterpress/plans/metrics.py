@@ -122,3 +122,26 @@ def metrics_by_url_csv(
     )
     filled = fill_empty_text(sliced, REPORT_SCHEMA)
     return merge_metric_summaries(filled, ["url"])
+
+
+# Reference SQL (DuckDB) over a ``reports`` view with the default slice, used by the tests.
+_SLICE_SQL = (
+    "SELECT * FROM reports WHERE pool = 'r1cart' AND report = 'URLTransaction' AND metric = 'Duration'"
+)
+
+
+def _rollup_sql(key: str) -> str:
+    return (
+        f"SELECT {key}, CAST(sum(count) AS BIGINT) AS total_count, min(min) AS min_value, "
+        f"max(max) AS max_value, CAST(sum(sum) AS BIGINT) AS total_sum FROM ({_SLICE_SQL}) GROUP BY {key}"
+    )
+
+
+METRICS_BY_URL_SQL = _rollup_sql("url")
+METRICS_BY_COLO_SQL = _rollup_sql("colo")
+METRICS_BY_URL_AND_COLO_SQL = (
+    "SELECT 'url' AS level, url AS group_value, total_count, min_value, max_value, total_sum "
+    f"FROM ({METRICS_BY_URL_SQL}) UNION ALL "
+    "SELECT 'colo' AS level, colo AS group_value, total_count, min_value, max_value, total_sum "
+    f"FROM ({METRICS_BY_COLO_SQL})"
+)

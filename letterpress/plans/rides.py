@@ -10,3 +10,11 @@ from letterpress.operators.filters import CITY_BOX, Box, filter_geofence
 def ride_cleansing_batch(rides: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """Ride events that start or end inside the box, unchanged; repeats stay."""
     return filter_geofence(rides, box)
+
+
+# Reference SQL (DuckDB) over a ``rides`` view with the default city box, used by the tests.
+RIDES_IN_CITY_SQL = """
+SELECT * FROM rides
+WHERE (start_lon BETWEEN -74.25 AND -73.75 AND start_lat BETWEEN 40.5 AND 40.875)
+   OR (end_lon BETWEEN -74.25 AND -73.75 AND end_lat BETWEEN 40.5 AND 40.875)
+"""

@@ -29,3 +29,17 @@ def mail_tfidf(
     tf = term_frequency(mail_terms(mails, id_col, text_col, stop_words), id_col)
     df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
     return join_tf_df(tf, df, corpus_size(mails.select(id_col)), id_col)
+
+
+def _tfidf_sql() -> str:
+    from letterpress.operators.terms import TERM_FREQUENCY_SQL
+
+    return (
+        "SELECT message_id, term, "
+        "CAST(tf * (SELECT count(*) FROM mails) AS DOUBLE) / count(*) OVER (PARTITION BY term) AS tfidf "
+        f"FROM ({TERM_FREQUENCY_SQL})"
+    )
+
+
+# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+MAIL_TFIDF_SQL = _tfidf_sql()

@@ -27,6 +27,7 @@ from letterpress.operators.filters import (
     filter_geofence,
 )
 from letterpress.operators.joins import join_replies, join_tf_df
+from letterpress.operators.partitioning import ensure_parallelism
 from letterpress.operators.terms import (
     alphanumeric_tokens,
     corpus_size,
@@ -60,6 +61,11 @@ def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mails")
 
 
+def _mail_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail ids and bodies, spread over the cores when the files give few tasks."""
+    return ensure_parallelism(_mails(spark, tables_dir).select("message_id", "body"))
+
+
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reports")
 
@@ -176,35 +182,35 @@ def mail_tfidf_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_tokens(_mails(spark, tables_dir))
+    return split_tokens(_mail_texts(spark, tables_dir))
 
 
 def filter_alphanumeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alphanumeric_tokens(_mails(spark, tables_dir))
+    return alphanumeric_tokens(_mail_texts(spark, tables_dir))
 
 
 def lowercase_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lowercase_tokens(_mails(spark, tables_dir))
+    return lowercase_tokens(_mail_texts(spark, tables_dir))
 
 
 def filter_stop_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mail_terms(_mails(spark, tables_dir))
+    return mail_terms(_mail_texts(spark, tables_dir))
 
 
 def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return term_frequency(mail_terms(_mails(spark, tables_dir)))
+    return term_frequency(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def distinct_doc_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_doc_terms(mail_terms(_mails(spark, tables_dir)))
+    return distinct_doc_terms(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return document_frequency(mail_terms(_mails(spark, tables_dir)))
+    return document_frequency(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def document_frequency_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return document_frequency_approx(mail_terms(_mails(spark, tables_dir)))
+    return document_frequency_approx(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def corpus_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +219,7 @@ def corpus_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_tf_df_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     mails = _mails(spark, tables_dir)
-    terms = mail_terms(mails)
+    terms = mail_terms(ensure_parallelism(mails.select("message_id", "body")))
     return join_tf_df(term_frequency(terms), document_frequency(terms), corpus_size(mails))
 
 

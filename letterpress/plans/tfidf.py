@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from letterpress.operators.filters import STOP_WORDS
 from letterpress.operators.joins import join_tf_df
+from letterpress.operators.partitioning import ensure_parallelism
 from letterpress.operators.terms import corpus_size, mail_terms, term_frequency
 
 
@@ -17,6 +18,7 @@ def mail_tfidf(
     stop_words: Iterable[str] = STOP_WORDS,
     id_col: str = "message_id",
     text_col: str = "body",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """``(message_id, term, tfidf)`` for every mail id and surviving term.
 
@@ -25,8 +27,11 @@ def mail_tfidf(
     of term-count rows per term, taken from the same exchange, so the scan
     and tokenizer run a single time. N counts every mail row, including
     rows with no terms and repeated ids, and joins as a one-row broadcast.
+    Inputs read by fewer tasks than ``min_partitions`` (default: the
+    cluster's cores) are spread before tokenizing.
     """
-    tf = term_frequency(mail_terms(mails, id_col, text_col, stop_words), id_col)
+    texts = ensure_parallelism(mails.select(id_col, text_col), min_partitions)
+    tf = term_frequency(mail_terms(texts, id_col, text_col, stop_words), id_col)
     df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
     return join_tf_df(tf, df, corpus_size(mails.select(id_col)), id_col)
 

@@ -24,7 +24,7 @@ def stream_event_source(
     folder: str,
     schema: T.StructType = RIDE_SCHEMA,
     time_col: str = "event_time",
-    delay: str = RIDE_DELAY,
+    delay: str | None = RIDE_DELAY,
     file_glob: str | None = None,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
@@ -34,13 +34,15 @@ def stream_event_source(
     New files added to the folder are picked up by later micro-batches. The
     watermark trails the greatest event time seen by ``delay``; it only
     bounds the state of later stateful steps, so this source drops nothing.
+    ``delay=None`` declares no watermark.
     """
     reader = spark.readStream.schema(schema).format(file_format)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).withWatermark(time_col, delay)
+    stream = reader.load(folder)
+    return stream.withWatermark(time_col, delay) if delay else stream
 
 
 def stream_sink(
@@ -98,12 +100,14 @@ def ride_stream_ingest(
 ) -> StreamingQuery:
     """Land ride events once each: repeated deliveries of an event are dropped.
 
-    An event is identified by ``(ride_id, is_start)``. Late copies must be
-    caught however late, so the seen keys are kept in the state store for
-    the life of the query (a few bytes per event; use the RocksDB state
-    store provider at scale) rather than expired by the watermark.
+    An event is identified by ``(ride_id, is_start)``. Late events must be
+    kept and late copies caught however late, so the stream carries no
+    watermark: Spark's deduplication drops rows behind a watermark even
+    when event time is not part of the key. The seen keys stay in the state
+    store for the life of the query (a few bytes per event; use the RocksDB
+    state store provider at scale).
     """
-    rides = stream_event_source(spark, source_folder, file_glob=file_glob)
+    rides = stream_event_source(spark, source_folder, delay=None, file_glob=file_glob)
     unique = rides.dropDuplicates(["ride_id", "is_start"])
     return stream_sink(unique, table, checkpoint, available_now)
 

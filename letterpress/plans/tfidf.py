@@ -7,10 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from letterpress.functions.text import is_alphanumeric_token, token_array
 from letterpress.operators.filters import STOP_WORDS
 from letterpress.operators.joins import join_tf_df
 from letterpress.operators.partitioning import ensure_parallelism
-from letterpress.operators.terms import corpus_size, mail_terms, term_frequency
 
 
 def mail_tfidf(
@@ -22,18 +22,38 @@ def mail_tfidf(
 ) -> DataFrame:
     """``(message_id, term, tfidf)`` for every mail id and surviving term.
 
-    The corpus is tokenized once. Term counts are aggregated per (id, term)
-    with a partial count in each task; document counts are then the number
-    of term-count rows per term, taken from the same exchange, so the scan
-    and tokenizer run a single time. N counts every mail row, including
-    rows with no terms and repeated ids, and joins as a one-row broadcast.
-    Inputs read by fewer tasks than ``min_partitions`` (default: the
+    The corpus is read and tokenized once. Each record contributes its
+    surviving terms plus one marker row with the empty term (real terms are
+    never empty). One aggregation per (id, term), partial in every task,
+    gives the term counts, and its exchange is reused for both other
+    branches: N is the sum of the marker counts (every record counts, with
+    or without terms) and the document counts leave the marker out through
+    a condition on aggregated values, which the optimizer cannot push below
+    the shared exchange. So even a gzip archive is decompressed a single
+    time. Inputs read by fewer tasks than ``min_partitions`` (default: the
     cluster's cores) are spread before tokenizing.
     """
     texts = ensure_parallelism(mails.select(id_col, text_col), min_partitions)
-    tf = term_frequency(mail_terms(texts, id_col, text_col, stop_words), id_col)
-    df = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
-    return join_tf_df(tf, df, corpus_size(mails.select(id_col)), id_col)
+    tokens = texts.select(
+        F.col(id_col),
+        F.explode(F.concat(F.array(F.lit(_MARKER)), F.coalesce(token_array(text_col), F.array()))).alias("token"),
+    )
+    words = list(stop_words)
+    terms = tokens.where(
+        (F.col("token") == _MARKER) | (is_alphanumeric_token("token") & ~F.lower("token").isin(words))
+    ).select(id_col, F.lower("token").alias("term"))
+    counts = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+    n = counts.agg(F.sum(F.when(F.col("term") == _MARKER, F.col("tf"))).alias("n"))
+    df = (
+        counts.groupBy("term")
+        .agg(F.count_if((F.col("tf") > 0) & (F.col("term") != _MARKER)).alias("df"))
+        .where(F.col("df") > 0)
+    )
+    return join_tf_df(counts, df, n, id_col)
+
+
+# The term of the one marker row each record adds; no token is empty.
+_MARKER = ""
 
 
 def _tfidf_sql() -> str:

@@ -50,4 +50,5 @@ def test_tfidf_tokenizes_once(spark, capsys):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert text.count("Generate explode") == 1
+    assert text.count("Scan parquet") == 1
     assert "ReusedExchange" in text

@@ -82,30 +82,36 @@ def _rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mail_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mails per month prefix and sender address; malformed rows left out."""
     return mail_plans.mail_count(_mails(spark, tables_dir))
 
 
 def project_month_sender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month prefix and sender address of every well-formed mail."""
     return mail_plans.project_month_sender(_mails(spark, tables_dir))
 
 
 def count_by_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines per (colo, url)."""
     return count_by_keys(_reports(spark, tables_dir), ["colo", "url"])
 
 
 def month_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First seven characters of each raw send time."""
     return _mails(spark, tables_dir).select(
         "message_id", "sent_at", month_prefix("sent_at").alias("month")
     )
 
 
 def extract_sender_email_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address part of each mail's sender text."""
     return _mails(spark, tables_dir).select(
         "message_id", "sender", extract_sender_email("sender").alias("email")
     )
 
 
 def parse_mail_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send times parsed strictly as UTC and written back in the same pattern."""
     parsed = _mails(spark, tables_dir).select(
         "message_id", "sent_at", parse_mail_timestamp("sent_at").alias("parsed")
     )
@@ -113,12 +119,14 @@ def parse_mail_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def format_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar month of each strictly parsed send time."""
     return _mails(spark, tables_dir).select(
         "message_id", format_month(parse_mail_timestamp("sent_at")).alias("month")
     )
 
 
 def format_count_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parsed month and address: the count and its text line."""
     return mail_plans.mail_count_by_parsed_month(_mails(spark, tables_dir))
 
 
@@ -130,6 +138,7 @@ def mail_count_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_mails_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail rows the month, address or timestamp rules reject, with the reason."""
     return mail_plans.malformed_mails(_mails(spark, tables_dir))
 
 
@@ -148,10 +157,12 @@ def mail_count_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted reply graph: (parent author, replier, number of direct replies)."""
     return mail_plans.reply_graph(_mails(spark, tables_dir))
 
 
 def join_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One (parent author, replier) row per reply paired with its parent."""
     return join_replies(_mails(spark, tables_dir))
 
 
@@ -178,46 +189,57 @@ def parse_tuple_scores(lines: DataFrame) -> DataFrame:
 
 
 def mail_tfidf_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF scores of the mail bodies, without writing them."""
     return mail_tfidf(_mails(spark, tables_dir))
 
 
 def split_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace tokens of every mail body with their positions."""
     return split_tokens(_mail_texts(spark, tables_dir))
 
 
 def filter_alphanumeric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body tokens made only of letters and decimal digits."""
     return alphanumeric_tokens(_mail_texts(spark, tables_dir))
 
 
 def lowercase_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alphanumeric body tokens and their lower-case form."""
     return lowercase_tokens(_mail_texts(spark, tables_dir))
 
 
 def filter_stop_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-cased alphanumeric body terms without stop words."""
     return mail_terms(_mail_texts(spark, tables_dir))
 
 
 def term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each term per mail id."""
     return term_frequency(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def distinct_doc_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (mail id, term) pairs."""
     return distinct_doc_terms(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct mail ids holding each term."""
     return document_frequency(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def document_frequency_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of the number of mail ids holding each term."""
     return document_frequency_approx(mail_terms(_mail_texts(spark, tables_dir)))
 
 
 def corpus_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of mail rows, the N of TF-IDF."""
     return corpus_size(_mails(spark, tables_dir))
 
 
 def join_tf_df_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF from separately computed term counts, document counts and N."""
     mails = _mails(spark, tables_dir)
     terms = mail_terms(ensure_parallelism(mails.select("message_id", "body")))
     return join_tf_df(term_frequency(terms), document_frequency(terms), corpus_size(mails))
@@ -227,31 +249,38 @@ def join_tf_df_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered metric summaries merged per URL."""
     return metric_plans.metrics_by_url(_reports(spark, tables_dir))
 
 
 def metrics_by_colo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filtered metric summaries merged per data center."""
     return metric_plans.metrics_by_colo(_reports(spark, tables_dir))
 
 
 def metrics_by_url_and_colo_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-URL and per-data-center roll-ups from one scan."""
     return metric_plans.metrics_by_url_and_colo(_reports(spark, tables_dir))
 
 
 def merge_metric_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric summaries merged per (colo, pool, report, metric), unfiltered."""
     return merge_metric_summaries(_reports(spark, tables_dir), ["colo", "pool", "report", "metric"])
 
 
 def count_per_element_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each distinct report line."""
     return count_per_element(_reports(spark, tables_dir))
 
 
 def filter_field_equals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cart URL-transaction report lines without a URL."""
     tests = {"pool": "r1cart", "report": "URLTransaction", "url": "null"}
     return filter_field_equals(_reports(spark, tables_dir), tests)
 
 
 def sink_tuple_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report (colo,url,count) tuples written as text lines and read back."""
     out = fresh_path(spark, "report-tuples")
     sink_tuple_text(_reports(spark, tables_dir), out, ["colo", "url", "count"])
     return read_lines(spark, out)
@@ -261,18 +290,21 @@ def sink_tuple_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_character_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First character of each user's middle initial, or a space."""
     return _users(spark, tables_dir).select(
         "guid", "middle_initial", first_character("middle_initial").alias("initial")
     )
 
 
 def sink_xml_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' four name and address fields written as XML and read back."""
     out = fresh_path(spark, "users-xml")
     sink_xml(_users(spark, tables_dir).select(*USER_XML_FIELDS), out, "row")
     return read_xml_records(spark, out, USER_XML_FIELDS, "row")
 
 
 def sink_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail ids written as sharded text lines and read back."""
     out = fresh_path(spark, "message-ids")
     sink_lines(_mails(spark, tables_dir), out, "message_id")
     return read_lines(spark, out)
@@ -282,10 +314,12 @@ def sink_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_cleansing_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride events starting or ending inside the city box."""
     return ride_cleansing_batch(_rides(spark, tables_dir))
 
 
 def filter_geofence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride events starting or ending inside the city box."""
     return filter_geofence(_rides(spark, tables_dir))
 
 

@@ -339,6 +339,7 @@ def ride_cleansing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ride_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the ride table read as a stream, once per event, then read the landed rows."""
     table = fresh_path(spark, "ride-ingest")
     query = ride_stream_ingest(
         spark, tables_dir, table, fresh_path(spark, "ride-ingest-checkpoint"),
@@ -354,6 +355,7 @@ def stream_event_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every ride event of the stream to a checkpointed table, then read it back."""
     table = fresh_path(spark, "ride-events")
     rides = stream_event_source(spark, tables_dir, file_glob="rides.parquet")
     query = stream_sink(rides, table, fresh_path(spark, "ride-events-checkpoint"))

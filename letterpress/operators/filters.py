@@ -31,11 +31,21 @@ class Box(NamedTuple):
 CITY_BOX = Box(-74.25, -73.75, 40.5, 40.875)
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def _text_equals(df: DataFrame, field: str, text: str) -> Column:
     c = F.col(field)
-    if not isinstance(df.schema[field].dataType, T.StringType):
-        c = c.cast("string")
-    test = c == F.lit(text)
+    kind = df.schema[field].dataType
+    if isinstance(kind, T.StringType):
+        test = c == F.lit(text)
+    elif isinstance(kind, _INTEGRAL):
+        # An integer's text form is its plain decimal, so compare numbers
+        # (a filter Parquet can use) when the text is one, else nothing matches.
+        canonical = text.lstrip("-").isdigit() and str(int(text)) == text
+        test = c == F.lit(int(text)).cast(kind) if canonical else F.lit(False)
+    else:
+        test = c.cast("string") == F.lit(text)
     if text == "null":
         test = c.isNull() | test
     return test
@@ -55,11 +65,15 @@ def filter_field_equals(df: DataFrame, tests: Mapping[str, str]) -> DataFrame:
 
 
 def point_inside(lon: Column | str, lat: Column | str, box: Box = CITY_BOX) -> Column:
-    """True when the point lies in the box, bounds included; NULL counts as outside."""
+    """True when the point lies in the box, bounds included.
+
+    A NULL coordinate gives NULL or false, never true, so a filter treats
+    the point as outside. The plain comparisons let Parquet skip row groups
+    whose coordinate ranges miss the box.
+    """
     lon_c = F.col(lon) if isinstance(lon, str) else lon
     lat_c = F.col(lat) if isinstance(lat, str) else lat
-    inside = lon_c.between(box.min_lon, box.max_lon) & lat_c.between(box.min_lat, box.max_lat)
-    return F.coalesce(inside, F.lit(False))
+    return lon_c.between(box.min_lon, box.max_lon) & lat_c.between(box.min_lat, box.max_lat)
 
 
 def filter_geofence(

@@ -68,6 +68,9 @@ def test_filter_field_equals_text_forms(spark):
     assert filter_field_equals(reports, {"url": "null"}).count() == 2
     assert filter_field_equals(reports, {"count": "7", "colo": "phx"}).count() == 1
     assert filter_field_equals(reports, {"pool": "R1cart"}).count() == 0
+    assert filter_field_equals(reports, {"count": "07"}).count() == 0
+    assert filter_field_equals(reports, {"value": "null", "ts": "7"}).count() == 2
+    assert filter_field_equals(reports, {"sum": "2000000000"}).count() == 2
 
 
 def test_geofence_cases(spark):

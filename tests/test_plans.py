@@ -37,6 +37,13 @@ def test_metric_filters_reach_the_scan(spark, capsys):
     assert "ReadSchema: struct<pool:string,report:string,url:string,metric:string,count:int,min:int,max:int,sum:int>" in text
 
 
+def test_geofence_reaches_the_scan(spark, capsys):
+    from letterpress.operators.filters import filter_geofence
+
+    text = plan_text(filter_geofence(read_table(spark, tables_dir("sf0.001"), "rides")), capsys)
+    assert "PushedFilters: [Or(And(And(GreaterThanOrEqual(start_lon,-74.25)" in text
+
+
 def test_mail_count_reads_two_columns(spark, capsys):
     text = plan_text(mail_count(read_table(spark, tables_dir("sf0.001"), "mails")), capsys)
     assert "ReadSchema: struct<sent_at:string,sender:string>" in text

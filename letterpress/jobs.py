@@ -41,7 +41,7 @@ from letterpress.operators.terms import (
 )
 from letterpress.plans import mail as mail_plans
 from letterpress.plans import metrics as metric_plans
-from letterpress.plans.rides import ride_cleansing_batch
+from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.plans.xml import read_xml_records
 from letterpress.session import fresh_path
@@ -161,6 +161,11 @@ def reply_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail_plans.reply_graph(_mails(spark, tables_dir))
 
 
+def reply_latency_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies per month of the reply with their mean and greatest delay after the parent."""
+    return mail_plans.reply_latency_by_month(_mails(spark, tables_dir))
+
+
 def join_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One (parent author, replier) row per reply paired with its parent."""
     return join_replies(_mails(spark, tables_dir))
@@ -318,6 +323,11 @@ def ride_cleansing_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ride_cleansing_batch(_rides(spark, tables_dir))
 
 
+def ride_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rides: START and END events paired per ride, with the duration."""
+    return ride_trips(_rides(spark, tables_dir))
+
+
 def filter_geofence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride events starting or ending inside the city box."""
     return filter_geofence(_rides(spark, tables_dir))

@@ -180,3 +180,47 @@ SELECT message_id, sent_at, sender, reason FROM (
   FROM mails)
 WHERE reason IS NOT NULL
 """
+
+
+def reply_latency_by_month(mails: DataFrame) -> DataFrame:
+    """How fast replies follow their parent, per calendar month of the reply.
+
+    ``(month, replies, mean_latency_seconds, max_latency_seconds)`` over
+    every (parent row, reply row) pair whose send times both parse; a
+    reply sent before its parent counts with a negative latency. The join
+    is on the parent id; a thread root holding a third of all replies is a
+    skewed key that adaptive execution splits.
+    """
+    sent = parse_mail_timestamp("sent_at")
+    parents = mails.select(F.col("message_id"), sent.alias("parent_at")).where(
+        F.col("parent_at").isNotNull()
+    )
+    replies = mails.select(F.col("reply_to"), sent.alias("reply_at")).where(
+        F.col("reply_at").isNotNull() & F.col("reply_to").isNotNull()
+    )
+    pairs = parents.join(replies, parents["message_id"] == replies["reply_to"], "inner")
+    latency = (F.unix_seconds("reply_at") - F.unix_seconds("parent_at")).alias("latency")
+    return (
+        pairs.select(format_month("reply_at").alias("month"), latency)
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("replies"),
+            F.avg("latency").alias("mean_latency_seconds"),
+            F.max("latency").alias("max_latency_seconds"),
+        )
+    )
+
+
+REPLY_LATENCY_BY_MONTH_SQL = r"""
+WITH t AS (
+  SELECT message_id, reply_to,
+         CASE WHEN regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}-\d{2}:\d{2}:\d{2}')
+              THEN try_strptime(sent_at, '%Y-%m-%d-%H:%M:%S') END AS at
+  FROM mails)
+SELECT strftime(r.at, '%Y-%m') AS month, count(*) AS replies,
+       avg(epoch(r.at) - epoch(p.at)) AS mean_latency_seconds,
+       CAST(max(epoch(r.at) - epoch(p.at)) AS BIGINT) AS max_latency_seconds
+FROM t p JOIN t r ON p.message_id = r.reply_to
+WHERE p.at IS NOT NULL AND r.at IS NOT NULL
+GROUP BY 1
+"""

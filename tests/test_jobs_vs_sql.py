@@ -53,6 +53,8 @@ CASES = {
     "stream_event_source": (jobs.stream_event_source_job, ride_streams.ALL_RIDE_EVENTS_SQL),
     "ride_stream_ingest": (jobs.ride_stream_ingest_job, ride_streams.UNIQUE_RIDE_EVENTS_SQL),
     "mail_count_stream": (jobs.mail_count_stream_job, mail_plans.MAIL_COUNT_SQL),
+    "ride_trips": (jobs.ride_trips_job, rides.RIDE_TRIPS_SQL),
+    "reply_latency_by_month": (jobs.reply_latency_by_month_job, mail_plans.REPLY_LATENCY_BY_MONTH_SQL),
 }
 
 DIRS = [d for d in ("sf0.01", "odd") if os.path.isdir(tables_dir(d))]

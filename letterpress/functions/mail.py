@@ -93,7 +93,7 @@ def format_month(ts: Column | str) -> Column:
     return F.date_format(_utc_date(_col(ts)), "yyyy-MM")
 
 
-# Reference SQL (DuckDB) for the column expressions above, used by the tests
+# Check SQL (DuckDB) for the column expressions above, used by the tests
 # to check the Spark results with an independent engine.
 def sender_email_sql(s: str) -> str:
     rest = f"substr({s}, strpos({s}, '<') + 1)"

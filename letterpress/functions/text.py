@@ -49,7 +49,7 @@ def has_xml_forbidden_char(text: Column | str) -> Column:
     return _col(text).rlike(XML_FORBIDDEN_CHAR)
 
 
-# Reference SQL (DuckDB) fragments used by the tests to check the Spark
+# Check SQL (DuckDB) fragments used by the tests to check the Spark
 # expressions with an independent engine.
 # Java's whitespace characters, as a character class.
 WHITESPACE_CLASS_SQL = (

@@ -373,7 +373,7 @@ def stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_sink(spark, table)
 
 
-# Reference SQL (DuckDB) over views of the tables, used by the tests.
+# Check SQL (DuckDB) over views of the tables, used by the tests.
 def _first_character_sql() -> str:
     from letterpress.functions.text import first_character_sql
 

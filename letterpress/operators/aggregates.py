@@ -49,7 +49,7 @@ def remerge_metric_summaries(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``reports`` view, used by the tests.
+# Check SQL (DuckDB) over a ``reports`` view, used by the tests.
 COUNT_BY_COLO_URL_SQL = "SELECT colo, url, count(*) AS n FROM reports GROUP BY colo, url"
 COUNT_PER_REPORT_LINE_SQL = "SELECT *, count(*) AS n FROM reports GROUP BY ALL"
 MERGE_METRIC_SUMMARIES_SQL = (

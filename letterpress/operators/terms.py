@@ -86,7 +86,7 @@ def corpus_size(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+# Check SQL (DuckDB) over a ``mails`` view, used by the tests.
 def _terms_sql() -> str:
     from letterpress.functions.text import alphanumeric_sql, lower_sql, tokens_sql
 

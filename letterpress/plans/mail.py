@@ -113,7 +113,7 @@ def malformed_mails(mails: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+# Check SQL (DuckDB) over a ``mails`` view, used by the tests.
 def _well_formed_month_sender(month_sql: str) -> str:
     from letterpress.functions.mail import sender_email_sql
 

@@ -124,7 +124,7 @@ def metrics_by_url_csv(
     return merge_metric_summaries(filled, ["url"])
 
 
-# Reference SQL (DuckDB) over a ``reports`` view with the default slice, used by the tests.
+# Check SQL (DuckDB) over a ``reports`` view with the default slice, used by the tests.
 _SLICE_SQL = (
     "SELECT * FROM reports WHERE pool = 'r1cart' AND report = 'URLTransaction' AND metric = 'Duration'"
 )

@@ -13,7 +13,7 @@ def ride_cleansing_batch(rides: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     return filter_geofence(rides, box)
 
 
-# Reference SQL (DuckDB) over a ``rides`` view with the default city box, used by the tests.
+# Check SQL (DuckDB) over a ``rides`` view with the default city box, used by the tests.
 RIDES_IN_CITY_SQL = """
 SELECT * FROM rides
 WHERE (start_lon BETWEEN -74.25 AND -73.75 AND start_lat BETWEEN 40.5 AND 40.875)
@@ -51,7 +51,7 @@ def ride_trips(rides: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a ``rides`` view for the paired trips, used by the tests.
+# Check SQL (DuckDB) over a ``rides`` view for the paired trips, used by the tests.
 RIDE_TRIPS_SQL = """
 SELECT ride_id, taxi_id, start_time, end_time,
        (epoch_us(end_time) - epoch_us(start_time)) / 1000000.0 AS duration_seconds, passenger_cnt

@@ -66,5 +66,5 @@ def _tfidf_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB) over a ``mails`` view, used by the tests.
+# Check SQL (DuckDB) over a ``mails`` view, used by the tests.
 MAIL_TFIDF_SQL = _tfidf_sql()

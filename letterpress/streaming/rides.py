@@ -112,7 +112,7 @@ def ride_stream_ingest(
     return stream_sink(unique, table, checkpoint, available_now)
 
 
-# Reference SQL (DuckDB) over a ``rides`` view for the final tables of the
+# Check SQL (DuckDB) over a ``rides`` view for the final tables of the
 # streams, used by the tests.
 ALL_RIDE_EVENTS_SQL = "SELECT * FROM rides"
 UNIQUE_RIDE_EVENTS_SQL = "SELECT DISTINCT * FROM rides"

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with DuckDB reference SQL."""
+"""Multiset comparison of a Spark result with the same computation written as SQL for DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every table-reading job against reference SQL run by DuckDB over the same tables."""
+"""Every table-reading job against the same computation written as SQL and run by DuckDB over the same tables."""
 
 import os
 

@@ -21,9 +21,14 @@ REASON_BAD_TIMESTAMP = "bad_timestamp"
 REASON_BAD_SENDER = "bad_sender"
 
 
+# Name of the observed metric that counts malformed rows while a job runs;
+# Spark reports it to query listeners and in streaming progress.
+MALFORMED_METRIC = "malformed_mail_rows"
+
+
 def _keep_well_formed(df: DataFrame, ok, observation: Observation | None, on_malformed: str) -> DataFrame:
-    if observation is not None:
-        df = df.observe(observation, F.count_if(~ok).alias("malformed_rows"))
+    counted = F.count_if(~ok).alias("malformed_rows")
+    df = df.observe(observation if observation is not None else MALFORMED_METRIC, counted)
     if on_malformed == "drop":
         return df.where(ok)
     if on_malformed == "fail":
@@ -37,8 +42,9 @@ def project_month_sender(
     """``(month, email)`` per mail: the raw month prefix and the sender address.
 
     Rows without a seven-character ``sent_at`` or a sender address are
-    malformed; they are dropped (or stop the job with ``fail``). An
-    ``Observation`` given here counts them while the job runs.
+    malformed; they are dropped (or stop the job with ``fail``). They are
+    counted while the job runs, in the given ``Observation`` or else in the
+    observed metric ``malformed_mail_rows``.
     """
     projected = mails.select(
         month_prefix("sent_at").alias("month"), extract_sender_email("sender").alias("email")

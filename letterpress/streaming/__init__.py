@@ -1,6 +1,6 @@
 """Structured Streaming jobs: ride event source, cleansing, landing, running mail counts."""
 
-from letterpress.streaming.mail import mail_count_stream, read_stream_counts
+from letterpress.streaming.mail import compact_stream_counts, mail_count_stream, read_stream_counts
 from letterpress.streaming.rides import (
     ride_cleansing,
     ride_stream_ingest,
@@ -9,6 +9,7 @@ from letterpress.streaming.rides import (
 )
 
 __all__ = [
+    "compact_stream_counts",
     "mail_count_stream",
     "read_stream_counts",
     "ride_cleansing",

@@ -4,7 +4,7 @@ import os
 
 from letterpress.plans.mail import mail_count
 from letterpress.plans.rides import ride_cleansing_batch
-from letterpress.streaming.mail import mail_count_stream, read_stream_counts
+from letterpress.streaming.mail import compact_stream_counts, mail_count_stream, read_stream_counts
 from letterpress.streaming.rides import ride_cleansing, ride_stream_ingest, stream_event_source, stream_sink
 from letterpress.tables import MAIL_SCHEMA, RIDE_FIELDS, RIDE_SCHEMA, read_table
 from tests.conftest import tables_dir
@@ -64,8 +64,17 @@ def test_source_and_sink_pass_every_row(spark, scratch):
 def test_running_mail_counts_survive_restarts(spark, scratch):
     mails = read_table(spark, tables_dir("odd"), "mails")
     src, table, ckpt = (os.path.join(scratch, d) for d in ("src", "table", "ckpt"))
-    for i, part in enumerate(split3(mails)):
+    parts = split3(mails)
+    for i, part in enumerate(parts):
         drop_file(part, src, f"m{i}")
         mail_count_stream(spark, src + "/*", table, ckpt, schema=MAIL_SCHEMA).awaitTermination()
+        if i == 1:
+            # A snapshot taken mid-way must not change what readers see.
+            before = rows(read_stream_counts(spark, table))
+            assert compact_stream_counts(spark, table) >= 0
+            assert rows(read_stream_counts(spark, table)) == before
+            assert rows(read_stream_counts(spark, table)) == rows(mail_count(parts[0].unionByName(parts[1])))
     mail_count_stream(spark, src + "/*", table, ckpt, schema=MAIL_SCHEMA).awaitTermination()
     assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))
+    compact_stream_counts(spark, table)
+    assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))

@@ -21,11 +21,9 @@ from letterpress.sources.delimited import (
     read_records,
     split_fields,
 )
+from letterpress.sources.csv import INTEGER_TEXT
 from letterpress.tables import MAIL_FIELDS, REPORT_SCHEMA
 
-# Plain decimal integer text, no spaces.
-INTEGER_TEXT = r"\A[+-]?\d+\z"
-
 VALID = "valid"
 QUARANTINED = "quarantined"
 

@@ -54,6 +54,20 @@ def scan_csv(
     return fill_empty_text(df, schema) if fill_empty else df
 
 
+# Plain decimal integer text, no spaces.
+INTEGER_TEXT = r"\A[+-]?\d+\z"
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _typed(name: str, kind: T.DataType):
+    text = F.col(name)
+    value = text.try_cast(kind)
+    if isinstance(kind, _INTEGRAL):
+        value = F.when(text.rlike(INTEGER_TEXT), value)
+    return value
+
+
 def bind_typed_columns(
     df: DataFrame,
     schema: T.StructType,
@@ -65,11 +79,12 @@ def bind_typed_columns(
     ``selected`` limits the output to those fields (in schema order); the
     others are left out. A text that does not cast to its type makes the
     row invalid: ``drop`` removes such rows, ``fail`` stops the job.
+    Integers must be plain decimal text without spaces.
     """
     fields = [f for f in schema.fields if selected is None or f.name in selected]
-    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields]
+    typed = [_typed(f.name, f.dataType).alias(f.name) for f in fields]
     bad = [
-        F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+        F.col(f.name).isNotNull() & _typed(f.name, f.dataType).isNull()
         for f in fields
         if not isinstance(f.dataType, T.StringType)
     ]

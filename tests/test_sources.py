@@ -127,7 +127,8 @@ def test_scan_csv_and_binding(spark, scratch):
         f.write("a,b,c\n")
     with pytest.raises(Exception):
         scan_csv(spark, bad, REPORT_SCHEMA).collect()
-    texts = spark.createDataFrame([("1", "x"), ("oops", "y"), (None, "z")], "n string, s string")
+    texts = spark.createDataFrame([("1", "x"), ("oops", "y"), (None, "z"), (" 2", "w"), ("3.0", "v")],
+                                  "n string, s string")
     schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("s", T.StringType())])
     assert sorted((tuple(r) for r in bind_typed_columns(texts, schema).collect()), key=str) == [(1, "x"), (None, "z")]
     with pytest.raises(Exception):

@@ -7,6 +7,7 @@ from letterpress.sources.delimited import (
     project_field_mask,
     read_records,
     scan_delimited,
+    scan_delimited_typed,
     scan_file_pattern,
     scan_gzip,
     split_fields,
@@ -21,6 +22,7 @@ __all__ = [
     "read_records",
     "scan_csv",
     "scan_delimited",
+    "scan_delimited_typed",
     "scan_file_pattern",
     "scan_gzip",
     "scan_xml",

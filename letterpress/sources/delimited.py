@@ -193,3 +193,30 @@ def scan_file_pattern(
         short_records,
         min_partitions,
     )
+
+
+def scan_delimited_typed(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema,
+    record_sep: str = MAIL_RECORD_SEP,
+    field_sep: str = MAIL_FIELD_SEP,
+    mask: str | None = None,
+    order: str | None = None,
+    short_records: str = "null",
+    on_invalid: str = "drop",
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Delimited records bound to a declared schema in one step.
+
+    The masked fields bind, in file order, to the schema's fields; each text
+    is cast to its type, and a value that does not fit makes the record
+    invalid (dropped, or the job stops with ``on_invalid='fail'``).
+    """
+    from letterpress.sources.csv import bind_typed_columns
+
+    names = [f.name for f in schema.fields]
+    texts = scan_delimited(
+        spark, path, names, record_sep, field_sep, mask, order, short_records, min_partitions
+    )
+    return bind_typed_columns(texts, schema, on_invalid=on_invalid)

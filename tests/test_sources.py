@@ -19,6 +19,7 @@ from letterpress.sources.delimited import (
     scan_gzip,
     split_fields,
     read_records,
+    scan_delimited_typed,
 )
 from letterpress.sources.xml import scan_xml
 from letterpress.tables import MAIL_FIELDS, REPORT_SCHEMA
@@ -166,3 +167,16 @@ def test_read_records_with_default_lines(spark, scratch):
         f.write("a,b\r\nc,d\ne,f")
     got = [r.fields for r in split_fields(read_records(spark, path, None), ",").collect()]
     assert sorted(got) == [["a", "b"], ["c", "d"], ["e", "f"]]
+
+
+def test_typed_delimited_scan(spark, scratch):
+    path = os.path.join(scratch, "metrics.txt")
+    # Made up for the test: '|'-separated summaries, one with a bad number.
+    with open(path, "w") as f:
+        f.write("slc|abc|x|5|123;phx|abc|y|7|124;slc|def|z|oops|1;")
+    schema = T.StructType([T.StructField("colo", T.StringType()), T.StructField("url", T.StringType()),
+                           T.StructField("count", T.IntegerType()), T.StructField("sum", T.LongType())])
+    df = scan_delimited_typed(spark, path, schema, record_sep=";", field_sep="|", mask="11011", order="left")
+    assert sorted(tuple(r) for r in df.collect()) == [("phx", "abc", 7, 124), ("slc", "abc", 5, 123)]
+    with pytest.raises(Exception):
+        scan_delimited_typed(spark, path, schema, ";", "|", "11011", "left", on_invalid="fail").collect()

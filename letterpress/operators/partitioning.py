@@ -12,9 +12,15 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     task; tokenizing it there would leave the other cores idle. The check is
     made at planning time from the input splits, so a large input that
     already has enough splits is returned unchanged and gains no shuffle.
-    Only for bounded (batch) DataFrames.
+    Only for bounded (batch) DataFrames; where the split count cannot be
+    seen (a streaming frame, or a client session without the RDD view) the
+    frame is returned unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df if splits >= target else df.repartition(target)

@@ -80,14 +80,20 @@ def ride_cleansing(
     box: Box = CITY_BOX,
     file_glob: str | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream ride events that start or end inside the box into a durable table.
 
     Stateless: no deduplication and no lateness cut, so repeated and late
-    events are kept, as in the batch filter.
+    events are kept, as in the batch filter. With ``available_now=False``
+    the query keeps running on ``processing_time`` triggers; at most
+    ``max_files_per_trigger`` new files go into one micro-batch.
     """
-    rides = stream_event_source(spark, source_folder, file_glob=file_glob)
-    return stream_sink(filter_geofence(rides, box), table, checkpoint, available_now)
+    rides = stream_event_source(
+        spark, source_folder, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
+    return stream_sink(filter_geofence(rides, box), table, checkpoint, available_now, processing_time)
 
 
 def ride_stream_ingest(
@@ -98,6 +104,8 @@ def ride_stream_ingest(
     file_glob: str | None = None,
     available_now: bool = True,
     copy_window: str | None = None,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Land ride events once each: repeated deliveries of an event are dropped.
 
@@ -112,13 +120,15 @@ def ride_stream_ingest(
     bounded state: keys are kept only that long past the event-time
     watermark, and events arriving later than the window are dropped.
     """
+    rides = stream_event_source(
+        spark, source_folder, delay=copy_window, file_glob=file_glob,
+        max_files_per_trigger=max_files_per_trigger,
+    )
     if copy_window:
-        rides = stream_event_source(spark, source_folder, delay=copy_window, file_glob=file_glob)
         unique = rides.dropDuplicatesWithinWatermark(["ride_id", "is_start"])
     else:
-        rides = stream_event_source(spark, source_folder, delay=None, file_glob=file_glob)
         unique = rides.dropDuplicates(["ride_id", "is_start"])
-    return stream_sink(unique, table, checkpoint, available_now)
+    return stream_sink(unique, table, checkpoint, available_now, processing_time)
 
 
 # Check SQL (DuckDB) over a ``rides`` view for the final tables of the

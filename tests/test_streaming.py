@@ -28,7 +28,7 @@ def test_ride_cleansing_survives_restarts(spark, scratch):
     parts = split3(rides)
     for i, part in enumerate(parts):
         drop_file(part, src, f"batch-{i}")
-        ride_cleansing(spark, src + "/*", out, ckpt).awaitTermination()
+        ride_cleansing(spark, src + "/*", out, ckpt, max_files_per_trigger=1).awaitTermination()
         # A run with nothing new must not land anything twice.
         ride_cleansing(spark, src + "/*", out, ckpt).awaitTermination()
     landed = spark.read.parquet(out).select(*RIDE_FIELDS)

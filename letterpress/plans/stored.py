@@ -1,27 +1,36 @@
 """Stored summary tables kept current by merging batches, at most once each.
 
-A stored table is a folder holding immutable versions of the merged summary
-(``v000001-<id>/`` …) and a small commit log (``_log/``) with one row per
-merged batch: its id, the version it produced and that version's folder.
-Merging a batch rolls the current version and the batch's summary up once
-more and writes a new version, then appends the log row; a batch id found
-in the log is skipped, so re-running a batch changes nothing. A crash
-between the two writes leaves an unreferenced folder and no log row, and
-the re-run merges the batch again. Nothing is deleted or overwritten.
-One writer at a time is assumed.
-
-The rewrite costs one pass over the current summary per batch, which is
-bounded by the number of distinct keys, not by the raw data.
+A stored table is a folder holding immutable version folders of the merged
+summary (``v000001-<id>/`` …) and a small commit log (``_log/``) with one
+row per merged batch: its id, the version it produced, that version's
+folder and, for a partitioned table, the partition values it rewrote.
+
+Merging a batch rolls the current rows and the batch's summary up once more
+and writes a new version, then appends the log row; a batch id found in the
+log is skipped, so re-running a batch changes nothing. A crash between the
+two writes leaves an unreferenced folder and no log row, and the re-run
+merges the batch again. Nothing is deleted or overwritten. One writer at a
+time is assumed.
+
+Without a partition column every version holds the whole table, so a merge
+costs one pass over the summary (bounded by the number of distinct keys).
+With ``partition_by`` (such as the month of a mail count) a version holds
+only the partition values its batch touched; the current table takes, for
+each value, the newest version that wrote it. Batches of a growing archive
+touch only recent months, so a merge rewrites those and leaves the history
+alone. The log is read on the driver; it has one row per merged batch.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from letterpress.operators.aggregates import remerge_metric_summaries
 from letterpress.plans.mail import mail_count
@@ -32,7 +41,7 @@ from letterpress.plans.metrics import (
     metrics_by_url,
 )
 
-LOG_SCHEMA = "version INT, batch_id STRING, data_dir STRING"
+LOG_SCHEMA = "version INT, batch_id STRING, data_dir STRING, parts ARRAY<STRING>, row_schema STRING"
 
 
 def _log(spark: SparkSession, table: str) -> DataFrame | None:
@@ -42,12 +51,9 @@ def _log(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def _head(spark: SparkSession, table: str) -> tuple[int, str | None]:
+def _entries(spark: SparkSession, table: str) -> list:
     log = _log(spark, table)
-    if log is None:
-        return 0, None
-    last = log.orderBy(F.col("version").desc()).select("version", "data_dir").limit(1).collect()
-    return (last[0]["version"], last[0]["data_dir"]) if last else (0, None)
+    return [] if log is None else log.orderBy(F.col("version").desc()).collect()
 
 
 def merged_batches(spark: SparkSession, table: str) -> DataFrame:
@@ -58,10 +64,39 @@ def merged_batches(spark: SparkSession, table: str) -> DataFrame:
     return log.select("version", "batch_id")
 
 
-def read_stored(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current version of a stored table, or None before the first merge."""
-    _, data_dir = _head(spark, table)
-    return spark.read.parquet(data_dir) if data_dir else None
+def _current(
+    spark: SparkSession, entries: list, partition_by: str | None, only: Sequence[str] | None = None
+) -> DataFrame | None:
+    """Current rows: the newest whole version, or per partition value its newest writer."""
+    if not entries:
+        return None
+    # Read with the recorded schema: partition values are folder names, and
+    # Spark would otherwise guess their type from them.
+    schema = T.StructType.fromJson(json.loads(entries[0]["row_schema"]))
+    if partition_by is None:
+        return spark.read.schema(schema).parquet(entries[0]["data_dir"])
+    owners: dict[str, list[str]] = {}
+    seen: set[str] = set()
+    for entry in entries:  # newest first
+        for value in entry["parts"] or []:
+            if value not in seen and (only is None or value in only):
+                seen.add(value)
+                owners.setdefault(entry["data_dir"], []).append(value)
+    frames = [
+        spark.read.schema(schema).parquet(data_dir).where(F.col(partition_by).cast("string").isin(values))
+        for data_dir, values in owners.items()
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def read_stored(spark: SparkSession, table: str, partition_by: str | None = None) -> DataFrame | None:
+    """The current rows of a stored table, or None before the first merge."""
+    return _current(spark, _entries(spark, table), partition_by)
 
 
 def upsert_batch(
@@ -70,20 +105,36 @@ def upsert_batch(
     batch_id: str,
     batch_summary: DataFrame,
     remerge: Callable[[DataFrame], DataFrame],
+    partition_by: str | None = None,
 ) -> bool:
-    """Merge ``batch_summary`` into the stored table; False when the batch was merged before."""
-    log = _log(spark, table)
-    if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    """Merge ``batch_summary`` into the stored table; False when the batch was merged before.
+
+    With ``partition_by`` only the partition values present in the batch
+    are read, merged and written. Their list is collected to the driver, so
+    the column should have few values per batch (months, days).
+    """
+    entries = _entries(spark, table)
+    if any(e["batch_id"] == batch_id for e in entries):
         return False
-    version, data_dir = _head(spark, table)
-    if data_dir:
-        current = spark.read.parquet(data_dir)
+    version = entries[0]["version"] if entries else 0
+    parts = None
+    if partition_by is not None:
+        touched = batch_summary.select(F.col(partition_by).cast("string")).distinct().collect()
+        parts = [r[0] for r in touched]
+        if any(p is None for p in parts):
+            raise ValueError(f"partition column {partition_by!r} must not be NULL")
+    current = _current(spark, entries, partition_by, parts)
+    if current is not None:
         merged = remerge(current.unionByName(batch_summary.select(*current.columns)))
     else:
         merged = batch_summary
     new_dir = f"{table}/v{version + 1:06d}-{uuid.uuid4().hex}"
-    merged.write.parquet(new_dir)
-    entry = spark.createDataFrame([(version + 1, batch_id, new_dir)], LOG_SCHEMA)
+    writer = merged.write
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(new_dir)
+    row_schema = json.dumps(merged.schema.jsonValue())
+    entry = spark.createDataFrame([(version + 1, batch_id, new_dir, parts, row_schema)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{table}/_log")
     return True
 
@@ -91,12 +142,21 @@ def upsert_batch(
 def merge_mail_counts(
     spark: SparkSession, table: str, batch_mails: DataFrame, batch_id: str
 ) -> bool:
-    """Add a new archive batch's ``(month, email)`` counts to a stored count table."""
+    """Add a new archive batch's ``(month, email)`` counts to a stored count table.
+
+    The table is partitioned by month, so a batch rewrites only its months.
+    """
 
     def remerge(df: DataFrame) -> DataFrame:
         return df.groupBy("month", "email").agg(F.sum("mail_count").alias("mail_count"))
 
-    return upsert_batch(spark, table, batch_id, mail_count(batch_mails), remerge)
+    return upsert_batch(spark, table, batch_id, mail_count(batch_mails), remerge, partition_by="month")
+
+
+def read_mail_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """Current ``(month, email, mail_count)`` of a stored count table."""
+    stored = read_stored(spark, table, partition_by="month")
+    return None if stored is None else stored.select("month", "email", "mail_count")
 
 
 def merge_url_summaries(
@@ -117,16 +177,22 @@ def merge_url_summaries(
     return upsert_batch(spark, table, batch_id, summary, remerge)
 
 
+def read_url_summaries(spark: SparkSession, table: str) -> DataFrame | None:
+    """Current per-URL summaries of a stored table."""
+    return read_stored(spark, table)
+
+
 def apply_batches(
     spark: SparkSession,
     table: str,
     batches: Sequence[tuple[str, DataFrame]],
     merge: Callable[[SparkSession, str, DataFrame, str], bool],
+    read: Callable[[SparkSession, str], DataFrame | None] = read_stored,
 ) -> DataFrame:
     """Merge batches in order and return the stored table."""
     for batch_id, batch in batches:
         merge(spark, table, batch, batch_id)
-    stored = read_stored(spark, table)
+    stored = read(spark, table)
     if stored is None:
         raise ValueError("no batch was given")
     return stored

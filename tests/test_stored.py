@@ -9,7 +9,9 @@ from letterpress.plans.stored import (
     merge_mail_counts,
     merge_url_summaries,
     merged_batches,
+    read_mail_counts,
     read_stored,
+    read_url_summaries,
 )
 from letterpress.tables import read_table
 from tests.conftest import tables_dir
@@ -24,13 +26,14 @@ def test_mail_counts_merge_in_any_order(spark, scratch):
     a, b, c = mails.randomSplit([0.5, 0.25, 0.25], seed=3)
     t1 = os.path.join(scratch, "t1")
     t2 = os.path.join(scratch, "t2")
-    first = apply_batches(spark, t1, [("a", a), ("b", b), ("c", c)], merge_mail_counts)
+    first = apply_batches(spark, t1, [("a", a), ("b", b), ("c", c)], merge_mail_counts, read_mail_counts)
     assert merge_mail_counts(spark, t1, b, "b") is False
-    second = apply_batches(spark, t2, [("c", c), ("a", a), ("b", b), ("a", a)], merge_mail_counts)
+    second = apply_batches(spark, t2, [("c", c), ("a", a), ("b", b), ("a", a)], merge_mail_counts,
+                           read_mail_counts)
     expected = rows(mail_count(mails))
     assert rows(first) == expected
     assert rows(second) == expected
-    assert rows(read_stored(spark, t1)) == expected
+    assert rows(read_mail_counts(spark, t1)) == expected
     assert sorted(r.batch_id for r in merged_batches(spark, t2).collect()) == ["a", "b", "c"]
 
 
@@ -39,6 +42,42 @@ def test_url_summaries_merge_with_null_urls(spark, scratch):
     parts = reports.randomSplit([0.2, 0.3, 0.5], seed=9)
     table = os.path.join(scratch, "urls")
     batches = [(f"b{i}", p) for i, p in enumerate(parts)]
-    stored = apply_batches(spark, table, batches + batches[:1], merge_url_summaries)
+    stored = apply_batches(spark, table, batches + batches[:1], merge_url_summaries, read_url_summaries)
     assert rows(stored) == rows(metrics_by_url(reports))
     assert read_stored(spark, os.path.join(scratch, "nothing-yet")) is None
+
+
+def test_batches_by_month_rewrite_only_their_months(spark, scratch):
+    mails = read_table(spark, tables_dir("odd"), "mails")
+    months = mail_count(mails)
+    early = mails.where("substr(sent_at, 1, 7) < '2012-06'")
+    late = mails.where("substr(sent_at, 1, 7) >= '2012-06' OR sent_at IS NULL")
+    table = os.path.join(scratch, "by-month")
+    merge_mail_counts(spark, table, early, "early")
+    merge_mail_counts(spark, table, late, "late")
+    log = {r.batch_id: r for r in spark.read.parquet(os.path.join(table, "_log")).collect()}
+    assert all(m < "2012-06" for m in log["early"].parts)
+    assert all(m >= "2012-06" for m in log["late"].parts)
+    late_dir_months = {r.month for r in spark.read.parquet(log["late"].data_dir).select("month").distinct().collect()}
+    assert late_dir_months == set(log["late"].parts)
+    assert rows(read_mail_counts(spark, table)) == rows(months)
+    # A batch that reaches back into an old month rewrites just that month.
+    again = mails.where("substr(sent_at, 1, 7) = '2010-01'")
+    merge_mail_counts(spark, table, again, "again")
+    doubled = months.where("month = '2010-01'").selectExpr("month", "email", "mail_count * 2 AS mail_count")
+    expected = months.where("month <> '2010-01'").unionByName(doubled)
+    assert rows(read_mail_counts(spark, table)) == rows(expected)
+
+
+def test_partition_values_keep_their_text(spark, scratch):
+    from letterpress.tables import MAIL_SCHEMA
+
+    # Made up for the test: send times whose first seven characters look like numbers.
+    rows_in = [("a", "0000123-x", "A <a@x>", "s", "b", "r"), ("b", "2014011", "B <b@x>", "s", "b", "r"),
+               ("c", "2014-01-01-00:00:00", "C <c@x>", "s", "b", "r")]
+    mails = spark.createDataFrame(rows_in, MAIL_SCHEMA)
+    table = os.path.join(scratch, "numbers")
+    merge_mail_counts(spark, table, mails.where("message_id IN ('a', 'b')"), "one")
+    merge_mail_counts(spark, table, mails, "two")
+    got = sorted((r.month, r.email, r.mail_count) for r in read_mail_counts(spark, table).collect())
+    assert got == [("0000123", "a@x", 2), ("2014-01", "c@x", 1), ("2014011", "b@x", 2)]

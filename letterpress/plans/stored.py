@@ -128,14 +128,47 @@ def upsert_batch(
         merged = remerge(current.unionByName(batch_summary.select(*current.columns)))
     else:
         merged = batch_summary
-    new_dir = f"{table}/v{version + 1:06d}-{uuid.uuid4().hex}"
-    writer = merged.write
+    _commit(spark, table, version + 1, batch_id, merged, partition_by, parts)
+    return True
+
+
+def _commit(
+    spark: SparkSession,
+    table: str,
+    version: int,
+    batch_id: str,
+    rows: DataFrame,
+    partition_by: str | None,
+    parts: list | None,
+) -> None:
+    """Write a version folder, then append its log row (the commit)."""
+    new_dir = f"{table}/v{version:06d}-{uuid.uuid4().hex}"
+    writer = rows.write
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
     writer.parquet(new_dir)
-    row_schema = json.dumps(merged.schema.jsonValue())
-    entry = spark.createDataFrame([(version + 1, batch_id, new_dir, parts, row_schema)], LOG_SCHEMA)
+    row_schema = json.dumps(rows.schema.jsonValue())
+    entry = spark.createDataFrame([(version, batch_id, new_dir, parts, row_schema)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{table}/_log")
+
+
+def compact_stored(spark: SparkSession, table: str, partition_by: str | None = None) -> bool:
+    """Write the current rows as one new version that owns every partition value.
+
+    After many merges a partitioned table's current rows span many version
+    folders; compaction brings reads back to one folder. The rows do not
+    change, and the compaction is logged like a batch. The partition values
+    are collected to the driver, as in a merge.
+    """
+    entries = _entries(spark, table)
+    current = _current(spark, entries, partition_by)
+    if current is None:
+        return False
+    parts = None
+    if partition_by is not None:
+        parts = [r[0] for r in current.select(F.col(partition_by).cast("string")).distinct().collect()]
+    _commit(spark, table, entries[0]["version"] + 1, f"compaction-{uuid.uuid4().hex}", current,
+            partition_by, parts)
     return True
 
 

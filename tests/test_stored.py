@@ -6,6 +6,7 @@ from letterpress.plans.metrics import metrics_by_url
 from letterpress.plans.mail import mail_count
 from letterpress.plans.stored import (
     apply_batches,
+    compact_stored,
     merge_mail_counts,
     merge_url_summaries,
     merged_batches,
@@ -67,6 +68,12 @@ def test_batches_by_month_rewrite_only_their_months(spark, scratch):
     doubled = months.where("month = '2010-01'").selectExpr("month", "email", "mail_count * 2 AS mail_count")
     expected = months.where("month <> '2010-01'").unionByName(doubled)
     assert rows(read_mail_counts(spark, table)) == rows(expected)
+    # Compaction keeps the rows and leaves one folder owning every month.
+    assert compact_stored(spark, table, "month")
+    assert rows(read_mail_counts(spark, table)) == rows(expected)
+    newest = max(spark.read.parquet(os.path.join(table, "_log")).collect(), key=lambda r: r.version)
+    assert sorted(newest.parts) == sorted(r.month for r in expected.select("month").distinct().collect())
+    assert merge_mail_counts(spark, table, again, "again") is False
 
 
 def test_partition_values_keep_their_text(spark, scratch):

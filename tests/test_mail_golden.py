@@ -89,3 +89,19 @@ def test_malformed_mails_reasons(spark):
     ]
     got = sorted((r.message_id, r.reason) for r in malformed_mails(spark.createDataFrame(rows, MAIL_SCHEMA)).collect())
     assert got == [("a", "short_record"), ("b", "bad_timestamp"), ("c", "bad_sender")]
+
+
+def test_prefix_and_parsed_months_agree_on_valid_times(spark):
+    from pyspark.sql import functions as F
+
+    from letterpress.functions.mail import parse_mail_timestamp
+    from letterpress.plans.mail import mail_count_by_parsed_month
+    from letterpress.tables import read_table
+    from tests.conftest import tables_dir
+
+    mails = read_table(spark, tables_dir("odd"), "mails")
+    valid = mails.where(parse_mail_timestamp("sent_at").isNotNull())
+    by_prefix = {(r.month, r.email): r.mail_count for r in mail_count(valid).collect()}
+    by_parsed = {(r.month, r.email): r.n for r in mail_count_by_parsed_month(mails).collect()}
+    assert by_prefix == by_parsed
+    assert mails.where(F.col("sent_at").isNotNull()).count() > valid.count()

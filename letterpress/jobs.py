@@ -43,6 +43,7 @@ from letterpress.plans import mail as mail_plans
 from letterpress.plans import metrics as metric_plans
 from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
+from letterpress.plans.threads import reply_threads
 from letterpress.plans.xml import read_xml_records
 from letterpress.session import fresh_path
 from letterpress.sinks.text import read_lines, sink_lines, sink_tuple_text
@@ -166,6 +167,11 @@ def reply_latency_by_month_job(spark: SparkSession, tables_dir: str) -> DataFram
     return mail_plans.reply_latency_by_month(_mails(spark, tables_dir))
 
 
+def reply_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thread root and reply depth of every mail id (none for ids on a reply cycle)."""
+    return reply_threads(_mails(spark, tables_dir))
+
+
 def join_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One (parent author, replier) row per reply paired with its parent."""
     return join_replies(_mails(spark, tables_dir))

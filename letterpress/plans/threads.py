@@ -76,3 +76,24 @@ def _write_round(spark: SparkSession, df: DataFrame, label: str | None) -> tuple
     observed.write.parquet(out)
     left = seen.get["jumping"] if seen else -1
     return spark.read.parquet(out), left
+
+
+# Check SQL (DuckDB) over a ``mails`` view, used by the tests: walk up from
+# every id, remembering the ids passed, and stop at a root or on a revisit.
+REPLY_THREADS_SQL = """
+WITH RECURSIVE
+ids AS (SELECT DISTINCT message_id AS id FROM mails),
+par AS (SELECT m.message_id AS id, min(m.reply_to) AS parent
+        FROM mails m JOIN ids i ON m.reply_to = i.id GROUP BY m.message_id),
+walk(id, cur, depth, seen) AS (
+  SELECT id, id, 0, [id] FROM ids
+  UNION ALL
+  SELECT w.id, p.parent, w.depth + 1, list_append(w.seen, p.parent)
+  FROM walk w JOIN par p ON p.id = w.cur
+  WHERE NOT list_contains(w.seen, p.parent)),
+last AS (SELECT id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY id)
+SELECT l.id AS message_id,
+       CASE WHEN p.id IS NULL THEN l.cur END AS thread_root,
+       CASE WHEN p.id IS NULL THEN CAST(l.depth AS BIGINT) END AS depth
+FROM last l LEFT JOIN par p ON p.id = l.cur
+"""

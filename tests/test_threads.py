@@ -38,3 +38,18 @@ def test_threads_on_the_tables(spark):
         rows = [(r.message_id, r.reply_to) for r in mails.select("message_id", "reply_to").collect()]
         got = {r.message_id: (r.thread_root, r.depth) for r in reply_threads(mails).collect()}
         assert got == brute_force(rows)
+
+
+def test_thread_sql_handles_cycles():
+    import duckdb
+    import pandas as pd
+
+    from letterpress.plans.threads import REPLY_THREADS_SQL
+
+    # Made up for the test: a chain, a self-reply and a two-mail cycle.
+    rows = [("r", "null"), ("a", "r"), ("b", "a"), ("s", "s"), ("t", "s"), ("x", "y"), ("y", "x"), ("v", "u"), ("v", "r")]
+    con = duckdb.connect()
+    mails = pd.DataFrame(rows, columns=["message_id", "reply_to"])
+    con.register("mails", mails)
+    got = {m: (root, depth) for m, root, depth in con.sql(REPLY_THREADS_SQL).fetchall()}
+    assert got == brute_force(rows)

@@ -106,3 +106,16 @@ def test_line_formats(spark):
     row = df.select(format_count_line("m", "e", "n"), tuple_line("m", "u", "n")).first()
     assert row[0] == "2014-09 a@x 3"
     assert row[1] == "(2014-09,null,3)"
+
+
+def test_timestamp_boundaries(spark):
+    values = ["0001-01-01-00:00:00", "1900-02-28-23:59:59", "1969-12-31-23:59:59", "1970-01-01-00:00:00",
+              "2000-02-29-12:00:00", "1900-02-29-00:00:00", "9999-12-31-23:59:59"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    # Text columns only: Python cannot hold every instant Spark can.
+    rows = df.select(format_mail_timestamp(parse_mail_timestamp("s")).alias("f"),
+                     format_month(parse_mail_timestamp("s")).alias("m"),
+                     F.unix_seconds(parse_mail_timestamp("s")).alias("e")).collect()
+    assert [r.f for r in rows] == values[:5] + [None, values[6]]
+    assert [r.m for r in rows] == [v[:7] for v in values[:5]] + [None, "9999-12"]
+    assert [rows[2].e, rows[3].e] == [-1, 0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ REASON_BAD_TIMESTAMP = "bad_timestamp"
 REASON_BAD_SENDER = "bad_sender"
 
 
-# Name of the observed metric that counts malformed rows while a job runs;
-# Spark reports it to query listeners and in streaming progress.
+# Prefix of the observed metric that counts malformed rows while a job runs;
+# Spark reports it to query listeners and in streaming progress. Each use
+# gets its own suffix, so two counts can meet in one plan.
 MALFORMED_METRIC = "malformed_mail_rows"
 
 
 def _keep_well_formed(df: DataFrame, ok, observation: Observation | None, on_malformed: str) -> DataFrame:
     counted = F.count_if(~ok).alias("malformed_rows")
-    df = df.observe(observation if observation is not None else MALFORMED_METRIC, counted)
+    name = f"{MALFORMED_METRIC}_{uuid.uuid4().hex[:12]}"
+    df = df.observe(observation if observation is not None else name, counted)
     if on_malformed == "drop":
         return df.where(ok)
     if on_malformed == "fail":
@@ -43,8 +47,8 @@ def project_month_sender(
 
     Rows without a seven-character ``sent_at`` or a sender address are
     malformed; they are dropped (or stop the job with ``fail``). They are
-    counted while the job runs, in the given ``Observation`` or else in the
-    observed metric ``malformed_mail_rows``.
+    counted while the job runs, in the given ``Observation`` or else in an
+    observed metric named ``malformed_mail_rows_<suffix>``.
     """
     projected = mails.select(
         month_prefix("sent_at").alias("month"), extract_sender_email("sender").alias("email")

@@ -105,3 +105,8 @@ def test_prefix_and_parsed_months_agree_on_valid_times(spark):
     by_parsed = {(r.month, r.email): r.n for r in mail_count_by_parsed_month(mails).collect()}
     assert by_prefix == by_parsed
     assert mails.where(F.col("sent_at").isNotNull()).count() > valid.count()
+
+
+def test_two_counts_in_one_plan(spark, mails):
+    both = mail_count(mails).unionByName(mail_count(mails.where("message_id <> 'm1'")))
+    assert both.count() == 10

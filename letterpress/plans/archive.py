@@ -2,8 +2,8 @@
 
 Each job selects its fields with the same masks the archive readers have
 always used and then runs the table job on them. Gzip files are one task
-each, so the records are spread over ``min_partitions`` tasks before the
-per-record work when the files alone give fewer.
+each; the parallelism guard spreads the records before the per-record work
+when the files keep too few cores busy (or fewer than ``min_partitions``).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from letterpress.plans.mail import mail_count, mail_count_lines, reply_graph
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.sinks.text import sink_lines, sink_tuple_text
+from letterpress.operators.partitioning import ensure_parallelism
 from letterpress.sources.delimited import scan_gzip
 
 # Archive field masks, rightmost digit is field 0 unless noted.
@@ -24,10 +25,6 @@ REPLY_MASK = "100101"  # message_id, sender, reply_to
 LINES_MASK_LEFT = "011000"  # sent_at, sender; first digit is field 0
 
 
-def _parallelism(spark: SparkSession, min_partitions: int | None) -> int:
-    return min_partitions or spark.sparkContext.defaultParallelism
-
-
 def mail_count_archive(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -37,9 +34,8 @@ def mail_count_archive(
     """``(month, email, mail_count)`` from archive files; malformed records are counted and left out."""
     mails = scan_gzip(
         spark, path, ["sent_at", "sender"], mask=COUNT_MASK, order="right",
-        min_partitions=_parallelism(spark, min_partitions),
     )
-    return mail_count(mails, observation=observation)
+    return mail_count(ensure_parallelism(mails, min_partitions), observation=observation)
 
 
 def mail_count_lines_archive(
@@ -54,9 +50,9 @@ def mail_count_lines_archive(
     """
     mails = scan_gzip(
         spark, path, ["sent_at", "sender"], mask=LINES_MASK_LEFT, order="left",
-        short_records="drop", min_partitions=_parallelism(spark, min_partitions),
+        short_records="drop",
     )
-    sink_lines(mail_count_lines(mails), out)
+    sink_lines(mail_count_lines(ensure_parallelism(mails, min_partitions)), out)
 
 
 def mail_tfidf_archive(
@@ -71,9 +67,8 @@ def mail_tfidf_archive(
     """
     mails = scan_gzip(
         spark, path, ["message_id", "body"], mask=TFIDF_MASK, order="right",
-        min_partitions=_parallelism(spark, min_partitions),
     )
-    sink_tuple_text(mail_tfidf(mails), out)
+    sink_tuple_text(mail_tfidf(mails, min_partitions=min_partitions), out)
 
 
 def reply_graph_archive(
@@ -84,6 +79,5 @@ def reply_graph_archive(
     """The weighted reply graph from archive files; a missing reply-to field is NULL."""
     mails = scan_gzip(
         spark, path, ["message_id", "sender", "reply_to"], mask=REPLY_MASK, order="right",
-        min_partitions=_parallelism(spark, min_partitions),
     )
-    return reply_graph(mails)
+    return reply_graph(ensure_parallelism(mails, min_partitions))

@@ -34,7 +34,7 @@ def read_records(
     ``path`` may be a file, a folder or a glob. When the files give fewer
     tasks than ``min_partitions`` (typical for a few large gzip files) the
     records are spread round-robin so that later per-record work runs in
-    parallel.
+    parallel; without it the records stay in their input splits.
     """
     if record_sep == "":
         raise ValueError("the record separator must not be empty")

@@ -11,8 +11,13 @@ def test_fresh_paths_live_in_the_shared_folder(spark):
 
 
 def test_parallelism_guard_spreads_only_small_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
     one = spark.range(100, numPartitions=1)
     assert ensure_parallelism(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(100, numPartitions=6)
     assert ensure_parallelism(many, 4) is many
     assert sorted(r.id for r in ensure_parallelism(one, 4).collect()) == list(range(100))
+    # By default only inputs that keep at most a quarter of the cores busy are spread.
+    assert ensure_parallelism(one).rdd.getNumPartitions() == cores
+    half = spark.range(100, numPartitions=cores // 2)
+    assert ensure_parallelism(half) is half

@@ -192,6 +192,12 @@ def read_mail_counts(spark: SparkSession, table: str) -> DataFrame | None:
     return None if stored is None else stored.select("month", "email", "mail_count")
 
 
+# Hash buckets of a stored per-URL summary; a batch rewrites only the buckets
+# its URLs fall into.
+URL_BUCKETS = 256
+_BUCKET = "url_bucket"
+
+
 def merge_url_summaries(
     spark: SparkSession,
     table: str,
@@ -200,19 +206,29 @@ def merge_url_summaries(
     pool: str = DEFAULT_POOL,
     report: str = DEFAULT_REPORT,
     metric: str = DEFAULT_METRIC,
+    buckets: int = URL_BUCKETS,
 ) -> bool:
-    """Merge a batch of report lines, filtered and summarised per URL, into a stored table."""
+    """Merge a batch of report lines, filtered and summarised per URL, into a stored table.
+
+    URLs have no natural partition, so the table is partitioned by a hash
+    bucket of the URL; a batch touching few URLs rewrites few buckets. Keep
+    ``buckets`` the same for the life of a table.
+    """
 
     def remerge(df: DataFrame) -> DataFrame:
-        return remerge_metric_summaries(df, ["url"])
+        return remerge_metric_summaries(df, [_BUCKET, "url"])
 
     summary = metrics_by_url(batch_reports, pool, report, metric)
-    return upsert_batch(spark, table, batch_id, summary, remerge)
+    bucketed = summary.withColumn(
+        _BUCKET, F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
+    ).select(_BUCKET, *summary.columns)
+    return upsert_batch(spark, table, batch_id, bucketed, remerge, partition_by=_BUCKET)
 
 
 def read_url_summaries(spark: SparkSession, table: str) -> DataFrame | None:
     """Current per-URL summaries of a stored table."""
-    return read_stored(spark, table)
+    stored = read_stored(spark, table, partition_by=_BUCKET)
+    return None if stored is None else stored.drop(_BUCKET)
 
 
 def apply_batches(

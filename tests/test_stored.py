@@ -48,6 +48,18 @@ def test_url_summaries_merge_with_null_urls(spark, scratch):
     assert read_stored(spark, os.path.join(scratch, "nothing-yet")) is None
 
 
+def test_small_url_batches_rewrite_few_buckets(spark, scratch):
+    reports = read_table(spark, tables_dir("odd"), "reports")
+    table = os.path.join(scratch, "urls")
+    merge_url_summaries(spark, table, reports, "all")
+    one_url = reports.where("url = '/cart/view'")
+    merge_url_summaries(spark, table, one_url, "one")
+    log = {r.batch_id: r for r in spark.read.parquet(os.path.join(table, "_log")).collect()}
+    assert len(log["one"].parts) == 1 and len(log["all"].parts) > 50
+    expected = metrics_by_url(reports.unionByName(one_url))
+    assert rows(read_url_summaries(spark, table)) == rows(expected)
+
+
 def test_batches_by_month_rewrite_only_their_months(spark, scratch):
     mails = read_table(spark, tables_dir("odd"), "mails")
     months = mail_count(mails)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 
 from letterpress.functions import (
@@ -98,3 +99,38 @@ def test_strict_timestamps(spark):
         assert r.p == strict_time(r.s), r.s
         assert r.f == (r.s if r.p is not None else None)
     assert sum(r.p is not None for r in rows) > 500
+
+
+def test_delimited_scan_round_trips_random_records(spark, scratch):
+    import os
+
+    from letterpress.sources.delimited import scan_delimited
+
+    rs, fs = "##//##", "#|#"
+    rng = random.Random(4)
+    alphabet = list("ab#|/ \n\ré") + ["\t"]
+    records = []
+    while len(records) < 400:
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+                  for _ in range(rng.randint(1, 6))]
+        text = fs.join(fields)
+        # Keep records whose text splits back into the same fields and records.
+        # Records ending in '##//' or '##//#' would form the separator with it.
+        if text.split(fs) == fields and rs not in text and not text.endswith(("##//", "##//#")):
+            records.append(fields)
+    body = rs.join(fs.join(r) for r in records) + rs
+    if any(part.split(fs) != rec for part, rec in zip(body.split(rs), records)):
+        raise AssertionError("generator produced an ambiguous archive")
+    path = os.path.join(scratch, "random.txt")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(body)
+    names = [f"f{i}" for i in range(6)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "257")  # above the longest record
+        df = scan_delimited(spark, path, names, rs, fs)
+        assert df.rdd.getNumPartitions() > 20
+        got = Counter(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == Counter(tuple((r + [None] * 6)[:6]) for r in records)

@@ -180,3 +180,23 @@ def test_typed_delimited_scan(spark, scratch):
     assert sorted(tuple(r) for r in df.collect()) == [("phx", "abc", 7, 124), ("slc", "abc", 5, 123)]
     with pytest.raises(Exception):
         scan_delimited_typed(spark, path, schema, ";", "|", "11011", "left", on_invalid="fail").collect()
+
+
+def test_records_ending_like_the_separator_survive_splits(spark, scratch):
+    import random
+    from collections import Counter
+
+    rng = random.Random(2)
+    records = ["".join(rng.choice("abc d\n") for _ in range(rng.randint(0, 60)))
+               + rng.choice(["", "#", "##", "##/", "#/", "###", "####"]) for _ in range(2000)]
+    path = os.path.join(scratch, "hashes.txt")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(RS.join(records) + RS)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("100", "333", "5000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = Counter(r.value for r in read_records(spark, path, RS).collect())
+            assert got == Counter(records), size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

@@ -11,3 +11,14 @@ def test_list_names_every_job(capsys):
     for name, fn in jobs.items():
         assert name in out
         assert fn.__doc__, name
+
+
+def test_run_writes_the_result(spark, scratch):
+    import os
+
+    from tests.conftest import tables_dir
+
+    out = os.path.join(scratch, "mail_count")
+    assert main(["mail_count", tables_dir("sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["month", "email", "mail_count"] and written.count() > 0

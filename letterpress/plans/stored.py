@@ -64,6 +64,18 @@ def merged_batches(spark: SparkSession, table: str) -> DataFrame:
     return log.select("version", "batch_id")
 
 
+def _owners(entries: list, only: Sequence[str] | None = None) -> dict[str, list[str]]:
+    """Version folder → the partition values it currently holds (newest writer wins)."""
+    owners: dict[str, list[str]] = {}
+    seen: set[str] = set()
+    for entry in entries:  # newest first
+        for value in entry["parts"] or []:
+            if value not in seen and (only is None or value in only):
+                seen.add(value)
+                owners.setdefault(entry["data_dir"], []).append(value)
+    return owners
+
+
 def _current(
     spark: SparkSession, entries: list, partition_by: str | None, only: Sequence[str] | None = None
 ) -> DataFrame | None:
@@ -75,16 +87,9 @@ def _current(
     schema = T.StructType.fromJson(json.loads(entries[0]["row_schema"]))
     if partition_by is None:
         return spark.read.schema(schema).parquet(entries[0]["data_dir"])
-    owners: dict[str, list[str]] = {}
-    seen: set[str] = set()
-    for entry in entries:  # newest first
-        for value in entry["parts"] or []:
-            if value not in seen and (only is None or value in only):
-                seen.add(value)
-                owners.setdefault(entry["data_dir"], []).append(value)
     frames = [
         spark.read.schema(schema).parquet(data_dir).where(F.col(partition_by).cast("string").isin(values))
-        for data_dir, values in owners.items()
+        for data_dir, values in _owners(entries, only).items()
     ]
     if not frames:
         return None
@@ -106,12 +111,15 @@ def upsert_batch(
     batch_summary: DataFrame,
     remerge: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
+    compact_after: int = 64,
 ) -> bool:
     """Merge ``batch_summary`` into the stored table; False when the batch was merged before.
 
     With ``partition_by`` only the partition values present in the batch
     are read, merged and written. Their list is collected to the driver, so
-    the column should have few values per batch (months, days).
+    the column should have few values per batch (months, days). Once the
+    current rows span more than ``compact_after`` version folders, they are
+    compacted into one, which keeps reads to a bounded number of scans.
     """
     entries = _entries(spark, table)
     if any(e["batch_id"] == batch_id for e in entries):
@@ -129,6 +137,8 @@ def upsert_batch(
     else:
         merged = batch_summary
     _commit(spark, table, version + 1, batch_id, merged, partition_by, parts)
+    if partition_by is not None and len(_owners(_entries(spark, table))) > compact_after:
+        compact_stored(spark, table, partition_by)
     return True
 
 

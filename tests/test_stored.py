@@ -100,3 +100,20 @@ def test_partition_values_keep_their_text(spark, scratch):
     merge_mail_counts(spark, table, mails, "two")
     got = sorted((r.month, r.email, r.mail_count) for r in read_mail_counts(spark, table).collect())
     assert got == [("0000123", "a@x", 2), ("2014-01", "c@x", 1), ("2014011", "b@x", 2)]
+
+
+def test_many_small_batches_are_compacted(spark, scratch):
+    from letterpress.plans.stored import upsert_batch
+
+    table = os.path.join(scratch, "many")
+
+    def remerge(df):
+        return df.groupBy("part", "k").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n")
+
+    for i in range(6):
+        batch = spark.createDataFrame([(f"p{i}", "k", 1)], "part string, k string, n long")
+        upsert_batch(spark, table, f"b{i}", batch, remerge, partition_by="part", compact_after=3)
+    log = spark.read.parquet(os.path.join(table, "_log")).collect()
+    assert any(r.batch_id.startswith("compaction-") for r in log)
+    got = sorted(tuple(r) for r in read_stored(spark, table, "part").select("part", "k", "n").collect())
+    assert got == [(f"p{i}", "k", 1) for i in range(6)]

@@ -36,7 +36,7 @@ def read_records(
     records are spread round-robin so that later per-record work runs in
     parallel; without it the records stay in their input splits.
 
-    With a separator of several characters, Hadoop's line reader can join
+    With a separator of several bytes, Hadoop's line reader can join
     two records into one when a file split ends just after a record that
     itself ends with the separator's first characters (a body ending in
     ``#`` before ``##//##``). Every value is therefore cut again at the
@@ -49,7 +49,7 @@ def read_records(
     paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read if record_sep is None else spark.read.option("lineSep", record_sep)
     df = reader.text(paths)
-    if record_sep is not None and len(record_sep) > 1:
+    if record_sep is not None and len(record_sep.encode("utf-8")) > 1:
         df = df.select(F.explode(F.split("value", literal_pattern(record_sep), -1)).alias("value"))
     if min_partitions and df.rdd.getNumPartitions() < min_partitions:
         df = df.repartition(min_partitions)

@@ -6,8 +6,9 @@ any language has seen, the log probability under each language is worked out
 beforehand, so scoring is one binary search per character for all languages.
 
 A text goes to the language with the lowest cross-entropy per character. Texts
-whose cross-entropy lies far above what the language's own texts show at that
-length are rejected; the bound comes from sample texts the model was not fitted on.
+that even this language's model finds as strange as texts of other languages are
+rejected, with an allowance for short texts. Both come from sample texts that the
+models were not fitted on.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ ORDER = 4
 SAMPLE_TEXTS = 400
 #: Every fifth sample text sets the rejection bound instead of the model.
 CALIBRATION_EVERY = 5
-#: The bound is so many times the largest deviation seen among these texts.
+#: Allowance for short texts, in largest deviations seen among these texts.
 REJECTION_MARGIN = 4.0
+#: Bits per character above its own texts at which a sole language's model rejects.
+SOLE_MARGIN = 3.0
 #: Probability is shared with this many characters that a language may never have shown.
 ALPHABET = 2000
 
@@ -149,13 +152,17 @@ class LanguageModels:
                 found, at = _find(model.weights[order - 1][0], contexts)
                 logs[found, column] = np.log2(model.weights[order - 1][1][at[found]])
             self.weights.append((contexts, logs))
-        self.usual = np.zeros(len(models))
+        self.strange = np.zeros(len(models))
         self.spread = np.zeros(len(models))
+        sizes = {lang: np.array([len(t) - ORDER + 1 for t in held[lang]]) for lang in self.languages}
+        seen = {lang: np.stack([self.bits(t) for t in held[lang]]) for lang in self.languages}
         for column, lang in enumerate(self.languages):
-            sizes = np.array([len(t) - ORDER + 1 for t in held[lang]])
-            seen = np.array([self.bits(t)[column] for t in held[lang]])
-            self.usual[column] = seen.sum() / sizes.sum()
-            self.spread[column] = np.max(np.abs(seen / sizes - self.usual[column]) * np.sqrt(sizes))
+            usual = seen[lang][:, column].sum() / sizes[lang].sum()
+            others = [o for o in self.languages if o != lang]
+            foreign = [seen[o][:, column].sum() / sizes[o].sum() for o in others]
+            self.strange[column] = max(np.mean(foreign), usual) if foreign else usual + SOLE_MARGIN
+            off = np.abs(seen[lang][:, column] / sizes[lang] - usual)
+            self.spread[column] = np.max(off * np.sqrt(sizes[lang]))
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
         """Bits that each language's model spends on a text."""
@@ -192,7 +199,7 @@ class LanguageModels:
         size = len(codes) - ORDER + 1
         best = int(np.argmin(bits))
         posterior = 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()
-        bound = self.usual[best] + REJECTION_MARGIN * self.spread[best] / np.sqrt(size)
+        bound = self.strange[best] + REJECTION_MARGIN * self.spread[best] / np.sqrt(size)
         return {
             "lang": self.languages[best],
             "score": float(min(1.0, posterior)),

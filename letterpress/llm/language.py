@@ -221,14 +221,15 @@ def fit_languages(
     so it is the same whatever the partitions. Rows without a label or without a
     letter take no part; with none left there are no models.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    sizes = labelled.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("_lang"))
-    share = sizes.agg((F.lit(float(sample_texts)) / F.count("*")).alias("_share"))
-    part = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(1 << 20))
+    named = labelled.where(F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text")
+    )
+    share = named.groupBy("_lang").agg((F.lit(float(sample_texts)) / F.count("*")).alias("_share"))
+    part = F.pmod(F.xxhash64(F.col("_id").cast("string"), F.lit("sample")), F.lit(1 << 20))
+    # One row per language, so the texts stay where they are read.
     sample = (
-        rows.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text"), part.alias("_part"))
-        .join(share, "_lang")
-        .where(F.col("_part") < F.col("_share") * (1 << 20))
+        named.join(F.broadcast(share), "_lang")
+        .where((part < F.col("_share") * (1 << 20)) & F.col("_text").rlike(r"\p{L}"))
         .select("_lang", "_id", "_text")
     )
     samples: dict[str, list[str]] = {}

@@ -27,7 +27,6 @@ from letterpress.operators.filters import (
     filter_geofence,
 )
 from letterpress.operators.joins import join_replies, join_tf_df
-from letterpress.operators.partitioning import ensure_parallelism
 from letterpress.operators.terms import (
     alphanumeric_tokens,
     corpus_size,
@@ -63,8 +62,8 @@ def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mail_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mail ids and bodies, spread over the cores when the files give few tasks."""
-    return ensure_parallelism(_mails(spark, tables_dir).select("message_id", "body"))
+    """Mail ids and bodies."""
+    return _mails(spark, tables_dir).select("message_id", "body")
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +86,11 @@ def mail_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail_plans.mail_count(_mails(spark, tables_dir))
 
 
+def mail_count_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mails per ISO week and sender address; malformed rows left out."""
+    return mail_plans.mail_count_by_week(_mails(spark, tables_dir))
+
+
 def project_month_sender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month prefix and sender address of every well-formed mail."""
     return mail_plans.project_month_sender(_mails(spark, tables_dir))
@@ -252,7 +256,7 @@ def corpus_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_tf_df_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF from separately computed term counts, document counts and N."""
     mails = _mails(spark, tables_dir)
-    terms = mail_terms(ensure_parallelism(mails.select("message_id", "body")))
+    terms = mail_terms(mails.select("message_id", "body"))
     return join_tf_df(term_frequency(terms), document_frequency(terms), corpus_size(mails))
 
 

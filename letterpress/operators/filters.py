@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ class Box(NamedTuple):
 CITY_BOX = Box(-74.25, -73.75, 40.5, 40.875)
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 
 
 def _text_equals(df: DataFrame, field: str, text: str) -> Column:
@@ -39,11 +40,13 @@ def _text_equals(df: DataFrame, field: str, text: str) -> Column:
     kind = df.schema[field].dataType
     if isinstance(kind, T.StringType):
         test = c == F.lit(text)
-    elif isinstance(kind, _INTEGRAL):
+    elif type(kind) in _BITS:
         # An integer's text form is its plain decimal, so compare numbers
         # (a filter Parquet can use) when the text is one, else nothing matches.
-        canonical = text.lstrip("-").isdigit() and str(int(text)) == text
-        test = c == F.lit(int(text)).cast(kind) if canonical else F.lit(False)
+        plain = re.fullmatch("0|-?[1-9][0-9]*", text)
+        limit = 1 << (_BITS[type(kind)] - 1)
+        fits = plain and -limit <= int(text) < limit
+        test = c == F.lit(int(text)).cast(kind) if fits else F.lit(False)
     else:
         test = c.cast("string") == F.lit(text)
     if text == "null":

@@ -1,35 +1,14 @@
-"""Parallelism guard for per-row heavy work on inputs with few splits."""
+"""Spreading rows over more tasks than their input splits give."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spread by default only when the input would keep at most this share of the
-# cores busy: below it the idle cores cost more than a shuffle of the input.
-DEFAULT_SHARE = 4
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows round-robin over ``partitions`` tasks; without a number they stay where they are.
 
-def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin when the input gives too few tasks.
-
-    A single gzip file or a Parquet file with one row group is read by one
-    task; tokenizing it there would leave the other cores idle. Without
-    ``min_partitions`` the rows are spread over all cores when the input
-    splits number at most a quarter of them; an input that already keeps
-    most cores busy is returned unchanged, since spreading it would shuffle
-    all of it for little gain. With ``min_partitions`` the rows are spread
-    whenever there are fewer splits. The check is made at planning time
-    from the input splits. Where the split count cannot be seen (a streaming
-    frame, or a client session without the RDD view) the frame is returned
-    unchanged.
+    A single gzip file is read by one task, and per-row work would then leave
+    the other cores idle. Only the caller knows whether that is worth a shuffle.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if min_partitions:
-        return df if splits >= min_partitions else df.repartition(min_partitions)
-    return df.repartition(cores) if splits * DEFAULT_SHARE <= cores else df
+    return df.repartition(partitions) if partitions else df

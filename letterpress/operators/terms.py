@@ -75,7 +75,8 @@ def document_frequency_approx(
     hash and the count is exact; above, the relative standard error is about
     ``1 / sqrt(2**lg_nom_entries)`` (1.6% for the default).
     """
-    sketch = F.theta_sketch_agg(F.col(id_col), lg_nom_entries)
+    # A sketch skips empty text, and an id may be empty.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("id:"), F.col(id_col)), lg_nom_entries)
     return terms.groupBy("term").agg(
         F.theta_sketch_estimate(sketch).cast("long").alias("df_estimate")
     )

@@ -2,7 +2,7 @@
 
 Each job selects its fields with the same masks the archive readers have
 always used and then runs the table job on them. Gzip files are one task
-each; the parallelism guard spreads the records before the per-record work
+each; ``min_partitions`` spreads the records before the per-record work
 when the files keep too few cores busy (or fewer than ``min_partitions``).
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from letterpress.plans.mail import mail_count, mail_count_lines, reply_graph
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.sinks.text import sink_lines, sink_tuple_text
-from letterpress.operators.partitioning import ensure_parallelism
+from letterpress.operators.partitioning import spread
 from letterpress.sources.delimited import scan_gzip
 
 # Archive field masks, rightmost digit is field 0 unless noted.
@@ -35,7 +35,7 @@ def mail_count_archive(
     mails = scan_gzip(
         spark, path, ["sent_at", "sender"], mask=COUNT_MASK, order="right",
     )
-    return mail_count(ensure_parallelism(mails, min_partitions), observation=observation)
+    return mail_count(spread(mails, min_partitions), observation=observation)
 
 
 def mail_count_lines_archive(
@@ -52,7 +52,7 @@ def mail_count_lines_archive(
         spark, path, ["sent_at", "sender"], mask=LINES_MASK_LEFT, order="left",
         short_records="drop",
     )
-    sink_lines(mail_count_lines(ensure_parallelism(mails, min_partitions)), out)
+    sink_lines(mail_count_lines(spread(mails, min_partitions)), out)
 
 
 def mail_tfidf_archive(
@@ -80,4 +80,4 @@ def reply_graph_archive(
     mails = scan_gzip(
         spark, path, ["message_id", "sender", "reply_to"], mask=REPLY_MASK, order="right",
     )
-    return reply_graph(ensure_parallelism(mails, min_partitions))
+    return reply_graph(spread(mails, min_partitions))

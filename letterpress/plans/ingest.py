@@ -91,15 +91,20 @@ def report_csv_ingest(
     schema: T.StructType = REPORT_SCHEMA,
     optional: Sequence[str] = ("value",),
     field_sep: str = ",",
+    crlf: bool = False,
 ) -> None:
     """Load headerless comma-separated report lines into a typed table.
 
     A line is valid with exactly as many fields as the schema and every
     number a valid integer of its type; fields named in ``optional`` may be
     empty (NULL). Text fields are kept exactly, empty as empty. Other lines
-    are quarantined with reason ``field_count`` or ``bad_number``.
+    are quarantined with reason ``field_count`` or ``bad_number``. Lines end
+    with LF, so text may hold CR; with ``crlf`` one CR before it is dropped.
     """
-    records = split_fields(read_records(spark, src, None), field_sep)
+    lines = read_records(spark, src, "\n")
+    if crlf:
+        lines = lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    records = split_fields(lines, field_sep)
     fields = F.col("fields")
     typed: list[tuple[str, Column]] = []
     bad_number: Column = F.lit(False)

@@ -96,6 +96,31 @@ def mail_count_by_parsed_month(
     return counts.withColumn("line", format_count_line("month", "email", "n"))
 
 
+def mail_count_by_week(
+    mails: DataFrame, on_malformed: str = "drop", observation: Observation | None = None
+) -> DataFrame:
+    """``(week, email, mail_count)`` per ISO week (``yyyy-Www``, week 1 holds the first Thursday).
+
+    Send times are parsed strictly, as for :func:`mail_count_lines`.
+    """
+    date = F.when(
+        parse_mail_timestamp("sent_at").isNotNull(), F.try_to_date(F.substring("sent_at", 1, 10), "yyyy-MM-dd")
+    )
+    # The year of a week is that of its Thursday.
+    year = F.year(F.date_add(F.date_trunc("week", date).cast("date"), 3))
+    projected = mails.select(
+        F.format_string("%04d-W%02d", year, F.weekofyear(date)).alias("week"),
+        extract_sender_email("sender").alias("email"),
+        date.isNotNull().alias("dated"),
+    )
+    ok = F.col("dated") & F.col("email").isNotNull()
+    return (
+        _keep_well_formed(projected, ok, observation, on_malformed)
+        .groupBy("week", "email")
+        .agg(F.count(F.lit(1)).alias("mail_count"))
+    )
+
+
 def mail_count_lines(
     mails: DataFrame, on_malformed: str = "drop", observation: Observation | None = None
 ) -> DataFrame:
@@ -234,3 +259,15 @@ FROM t p JOIN t r ON p.message_id = r.reply_to
 WHERE p.at IS NOT NULL AND r.at IS NOT NULL
 GROUP BY 1
 """
+
+MAIL_COUNT_BY_WEEK_SQL = r"""
+SELECT strftime(sent, '%G-W%V') AS week, email, count(*) AS mail_count
+FROM (SELECT CASE WHEN regexp_full_match(sent_at, '\d{4}-\d{2}-\d{2}-\d{2}:\d{2}:\d{2}')
+                  THEN try_strptime(sent_at, '%Y-%m-%d-%H:%M:%S') END AS sent,
+             nullif(regexp_extract(CASE WHEN contains(sender, '<') THEN substr(sender, instr(sender, '<') + 1)
+                                        ELSE sender END, '(?s)^([^>]*>)', 1), '') AS bracketed,
+             left(bracketed, length(bracketed) - 1) AS email
+      FROM mails)
+WHERE sent IS NOT NULL AND email IS NOT NULL
+GROUP BY ALL
+"""

@@ -40,6 +40,7 @@ from letterpress.plans.metrics import (
     DEFAULT_REPORT,
     metrics_by_url,
 )
+from letterpress.session import remove_folder
 
 LOG_SCHEMA = "version INT, batch_id STRING, data_dir STRING, parts ARRAY<STRING>, row_schema STRING"
 
@@ -111,20 +112,22 @@ def upsert_batch(
     batch_summary: DataFrame,
     remerge: Callable[[DataFrame], DataFrame],
     partition_by: str | None = None,
-    compact_after: int = 64,
 ) -> bool:
     """Merge ``batch_summary`` into the stored table; False when the batch was merged before.
 
     With ``partition_by`` only the partition values present in the batch
     are read, merged and written. Their list is collected to the driver, so
-    the column should have few values per batch (months, days). Once the
-    current rows span more than ``compact_after`` version folders, they are
-    compacted into one, which keeps reads to a bounded number of scans.
+    the column should have few values per batch (months, days). The batch is
+    summarised once, into a staging folder that is removed after the merge.
+    :func:`compact_stored` folds the version folders when they become many.
     """
     entries = _entries(spark, table)
     if any(e["batch_id"] == batch_id for e in entries):
         return False
     version = entries[0]["version"] if entries else 0
+    staged = f"{table}/_staged-{uuid.uuid4().hex}"
+    batch_summary.write.parquet(staged)
+    batch_summary = spark.read.schema(batch_summary.schema).parquet(staged)
     parts = None
     if partition_by is not None:
         touched = batch_summary.select(F.col(partition_by).cast("string")).distinct().collect()
@@ -137,8 +140,7 @@ def upsert_batch(
     else:
         merged = batch_summary
     _commit(spark, table, version + 1, batch_id, merged, partition_by, parts)
-    if partition_by is not None and len(_owners(_entries(spark, table))) > compact_after:
-        compact_stored(spark, table, partition_by)
+    remove_folder(spark, staged)
     return True
 
 
@@ -153,9 +155,8 @@ def _commit(
 ) -> None:
     """Write a version folder, then append its log row (the commit)."""
     new_dir = f"{table}/v{version:06d}-{uuid.uuid4().hex}"
-    writer = rows.write
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
+    # Grouped by partition value, so that each value is one file and not one per task.
+    writer = rows.repartition(partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     writer.parquet(new_dir)
     row_schema = json.dumps(rows.schema.jsonValue())
     entry = spark.createDataFrame([(version, batch_id, new_dir, parts, row_schema)], LOG_SCHEMA)
@@ -182,23 +183,30 @@ def compact_stored(spark: SparkSession, table: str, partition_by: str | None = N
     return True
 
 
+# Partition column of a stored mail-count table.
+MONTH_PART = "month_part"
+
+
 def merge_mail_counts(
     spark: SparkSession, table: str, batch_mails: DataFrame, batch_id: str
 ) -> bool:
     """Add a new archive batch's ``(month, email)`` counts to a stored count table.
 
     The table is partitioned by month, so a batch rewrites only its months.
+    Months are unchecked text; all that are not ``yyyy-MM`` share one partition.
     """
 
     def remerge(df: DataFrame) -> DataFrame:
-        return df.groupBy("month", "email").agg(F.sum("mail_count").alias("mail_count"))
+        return df.groupBy(MONTH_PART, "month", "email").agg(F.sum("mail_count").alias("mail_count"))
 
-    return upsert_batch(spark, table, batch_id, mail_count(batch_mails), remerge, partition_by="month")
+    real = F.col("month").rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z")
+    counts = mail_count(batch_mails).withColumn(MONTH_PART, F.when(real, F.col("month")).otherwise("other"))
+    return upsert_batch(spark, table, batch_id, counts, remerge, partition_by=MONTH_PART)
 
 
 def read_mail_counts(spark: SparkSession, table: str) -> DataFrame | None:
     """Current ``(month, email, mail_count)`` of a stored count table."""
-    stored = read_stored(spark, table, partition_by="month")
+    stored = read_stored(spark, table, partition_by=MONTH_PART)
     return None if stored is None else stored.select("month", "email", "mail_count")
 
 

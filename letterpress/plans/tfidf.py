@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from letterpress.functions.text import is_alphanumeric_token, token_array
 from letterpress.operators.filters import STOP_WORDS
 from letterpress.operators.joins import join_tf_df
-from letterpress.operators.partitioning import ensure_parallelism
+from letterpress.operators.partitioning import spread
 
 
 def mail_tfidf(
@@ -30,10 +30,10 @@ def mail_tfidf(
     or without terms) and the document counts leave the marker out through
     a condition on aggregated values, which the optimizer cannot push below
     the shared exchange. So even a gzip archive is decompressed a single
-    time. Inputs read by fewer tasks than ``min_partitions`` (default: the
-    cluster's cores) are spread before tokenizing.
+    time. With ``min_partitions`` the records are spread over so many tasks
+    before tokenizing.
     """
-    texts = ensure_parallelism(mails.select(id_col, text_col), min_partitions)
+    texts = spread(mails.select(id_col, text_col), min_partitions)
     tokens = texts.select(
         F.col(id_col),
         F.explode(F.concat(F.array(F.lit(_MARKER)), F.coalesce(token_array(text_col), F.array()))).alias("token"),
@@ -49,7 +49,9 @@ def mail_tfidf(
         .agg(F.count_if((F.col("tf") > 0) & (F.col("term") != _MARKER)).alias("df"))
         .where(F.col("df") > 0)
     )
-    return join_tf_df(counts, df, n, id_col)
+    # The markers match no term. A product with ``tf`` keeps the filter above the shared exchange.
+    scored = counts.where(F.length("term") * F.col("tf") > 0)
+    return join_tf_df(scored, df, n, id_col)
 
 
 # The term of the one marker row each record adds; no token is empty.

@@ -34,11 +34,11 @@ def _parents(mails: DataFrame) -> DataFrame:
     return ids.join(parent, "id", "left")
 
 
-def reply_threads(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_threads(mails: DataFrame) -> DataFrame:
     """``(message_id, thread_root, depth)`` per distinct mail id.
 
-    ``max_rounds`` bounds the rounds; 64 rounds resolve threads up to 2**63
-    replies deep.
+    Ids that reach a root are set aside in the round they do, and only the
+    others are joined again.
     """
     spark: SparkSession = mails.sparkSession
     start = _parents(mails).select(
@@ -47,35 +47,34 @@ def reply_threads(mails: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("dist"),
         F.col("parent").isNull().alias("done"),
     )
-    state = _write_round(spark, start, None)[0]
-    waiting = None
-    for _ in range(max_rounds):
-        a = state.alias("a")
-        b = state.alias("b")
-        jumped = a.join(b, F.col("a.anc") == F.col("b.id"), "inner").select(
+    state, waiting = _write_round(spark, start)
+    finished, jumping = state.where("done"), state.where("not done")
+    while waiting:
+        a, b = jumping.alias("a"), finished.union(jumping).alias("b")
+        jumped = a.join(b, F.col("a.anc") == F.col("b.id")).select(
             F.col("a.id").alias("id"),
             F.col("b.anc").alias("anc"),
             (F.col("a.dist") + F.col("b.dist")).alias("dist"),
             F.col("b.done").alias("done"),
         )
-        state, left = _write_round(spark, jumped, "jumping")
-        if left == 0 or (waiting is not None and left >= waiting):
+        state, left = _write_round(spark, jumped)
+        finished, jumping = finished.union(state.where("done")), state.where("not done")
+        if left == waiting:
             break
         waiting = left
-    return state.select(
+    return finished.union(jumping).select(
         F.col("id").alias("message_id"),
         F.when(F.col("done"), F.col("anc")).alias("thread_root"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
     )
 
 
-def _write_round(spark: SparkSession, df: DataFrame, label: str | None) -> tuple[DataFrame, int]:
-    seen = Observation(f"reply-thread-round-{label}") if label else None
+def _write_round(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, int]:
+    """Keep a round's ids in the shared folder; also how many are still jumping."""
+    seen = Observation()
     out = fresh_path(spark, "reply-threads-round")
-    observed = df.observe(seen, F.count_if(~F.col("done")).alias("jumping")) if seen else df
-    observed.write.parquet(out)
-    left = seen.get["jumping"] if seen else -1
-    return spark.read.parquet(out), left
+    df.observe(seen, F.count_if(~F.col("done")).alias("jumping")).write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out), seen.get["jumping"]
 
 
 # Check SQL (DuckDB) over a ``mails`` view, used by the tests: walk up from

@@ -19,8 +19,8 @@ def sink_lines(df: DataFrame, path: str, column: str = "line", compression: str
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of every text file under ``path``, as column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The LF-ended lines of every text file under ``path``, as column ``line``."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
 def tuple_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -37,20 +37,25 @@ def scan_csv(
 
     Fields bind by position; outer spaces are kept; an empty numeric field is
     NULL and an empty text field the empty string (``fill_empty``). Without
-    ``quote`` no quoting is recognised. In ``FAILFAST`` mode a line with
-    another field count or a bad number stops the read while all columns
-    are read.
+    ``quote`` no quoting is recognised. Lines end with LF alone, so text may
+    hold CR. In ``FAILFAST`` mode a line with another field count or a bad
+    number stops the read, whichever columns are used.
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = (
         spark.read.schema(schema)
         .option("header", "false")
+        .option("lineSep", "\n")
+        .option("columnPruning", "false")
         .option("mode", mode)
         .option("quote", quote if quote else "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(paths)
     )
+    if mode == "FAILFAST":
+        # Always true; it makes the reader convert every field, also those nobody asks for.
+        df = df.where(F.hash(*df.columns) >= -(2**31))
     return fill_empty_text(df, schema) if fill_empty else df
 
 

@@ -31,18 +31,18 @@ def read_records(
 
     ``record_sep=None`` means text lines ended by LF, CRLF or CR.
 
-    ``path`` may be a file, a folder or a glob. When the files give fewer
-    tasks than ``min_partitions`` (typical for a few large gzip files) the
-    records are spread round-robin so that later per-record work runs in
-    parallel; without it the records stay in their input splits.
+    ``path`` may be a file, a folder or a glob. With ``min_partitions`` the
+    records are spread round-robin over so many tasks (useful for a few large
+    gzip files); without it they stay in their input splits.
 
     With a separator of several bytes, Hadoop's line reader can join
     two records into one when a file split ends just after a record that
     itself ends with the separator's first characters (a body ending in
     ``#`` before ``##//##``). Every value is therefore cut again at the
     separator, which restores those records; this is exact as long as the
-    split size (``spark.sql.files.maxPartitionBytes``, 128 MB by default)
-    exceeds the longest record.
+    split size exceeds the longest record. Spark makes splits of 4 MB
+    (``spark.sql.files.openCostInBytes``) to 128 MB by default; raise the
+    former for longer records.
     """
     if record_sep == "":
         raise ValueError("the record separator must not be empty")
@@ -51,7 +51,7 @@ def read_records(
     df = reader.text(paths)
     if record_sep is not None and len(record_sep.encode("utf-8")) > 1:
         df = df.select(F.explode(F.split("value", literal_pattern(record_sep), -1)).alias("value"))
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+    if min_partitions:
         df = df.repartition(min_partitions)
     return df
 

@@ -103,7 +103,6 @@ def ride_stream_ingest(
     checkpoint: str,
     file_glob: str | None = None,
     available_now: bool = True,
-    copy_window: str | None = None,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -115,19 +114,12 @@ def ride_stream_ingest(
     when event time is not part of the key. The seen keys stay in the state
     store for the life of the query (a few bytes per event; use the RocksDB
     state store provider at scale).
-
-    ``copy_window`` (such as ``"2 hours"``) trades that guarantee for
-    bounded state: keys are kept only that long past the event-time
-    watermark, and events arriving later than the window are dropped.
     """
     rides = stream_event_source(
-        spark, source_folder, delay=copy_window, file_glob=file_glob,
+        spark, source_folder, delay=None, file_glob=file_glob,
         max_files_per_trigger=max_files_per_trigger,
     )
-    if copy_window:
-        unique = rides.dropDuplicatesWithinWatermark(["ride_id", "is_start"])
-    else:
-        unique = rides.dropDuplicates(["ride_id", "is_start"])
+    unique = rides.dropDuplicates(["ride_id", "is_start"])
     return stream_sink(unique, table, checkpoint, available_now, processing_time)
 
 

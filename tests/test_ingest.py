@@ -54,7 +54,7 @@ def test_report_csv_ingest_quarantines_bad_lines(spark, scratch):
     with open(src, "w", newline="") as f:
         f.write("\r\n".join(lines) + "\n")
     dest = os.path.join(scratch, "table")
-    report_csv_ingest(spark, src, dest)
+    report_csv_ingest(spark, src, dest, crlf=True)
     valid = sorted((tuple(r) for r in read_ingested_reports(spark, dest).collect()), key=lambda r: r[4])
     assert [r[4] for r in valid] == [1, 2]
     assert valid[1][3] == "" and valid[0][6] is None and valid[1][6] == 3

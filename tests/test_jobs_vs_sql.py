@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 
 CASES = {
+    "mail_count_by_week": (jobs.mail_count_by_week_job, mail_plans.MAIL_COUNT_BY_WEEK_SQL),
     "mail_count": (jobs.mail_count_job, mail_plans.MAIL_COUNT_SQL),
     "project_month_sender": (jobs.project_month_sender_job, mail_plans.PROJECT_MONTH_SENDER_SQL),
     "mail_count_lines": (jobs.mail_count_lines_job, mail_plans.MAIL_COUNT_LINES_SQL),

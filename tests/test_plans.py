@@ -52,7 +52,7 @@ def test_mail_count_reads_two_columns(spark, capsys):
 def test_tfidf_tokenizes_once(spark, capsys):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        df = mail_tfidf(read_table(spark, tables_dir("sf0.001"), "mails"), min_partitions=1)
+        df = mail_tfidf(read_table(spark, tables_dir("sf0.001"), "mails"))
         text = plan_text(df, capsys, "simple")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

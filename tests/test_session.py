@@ -1,6 +1,6 @@
-"""The shared folder and the parallelism guard."""
+"""The shared folder and spreading of rows."""
 
-from letterpress.operators.partitioning import ensure_parallelism
+from letterpress.operators.partitioning import spread
 from letterpress.session import fresh_path, shared_dir
 
 
@@ -10,14 +10,12 @@ def test_fresh_paths_live_in_the_shared_folder(spark):
     assert a != b and a.startswith(base + "/x-") and b.startswith(base + "/x-")
 
 
-def test_parallelism_guard_spreads_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100, numPartitions=1)
-    assert ensure_parallelism(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100, numPartitions=6)
-    assert ensure_parallelism(many, 4) is many
-    assert sorted(r.id for r in ensure_parallelism(one, 4).collect()) == list(range(100))
-    # By default only inputs that keep at most a quarter of the cores busy are spread.
-    assert ensure_parallelism(one).rdd.getNumPartitions() == cores
-    half = spark.range(100, numPartitions=cores // 2)
-    assert ensure_parallelism(half) is half
+def test_rows_are_spread_only_on_request_and_without_a_job(spark):
+    summed = spark.range(100, numPartitions=1).groupBy("id").count()
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup())
+    assert spread(summed) is summed
+    four = spread(summed, 4)
+    assert len(tracker.getJobIdsForGroup()) == before
+    assert four.rdd.getNumPartitions() == 4
+    assert four.count() == 100

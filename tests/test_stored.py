@@ -71,8 +71,8 @@ def test_batches_by_month_rewrite_only_their_months(spark, scratch):
     log = {r.batch_id: r for r in spark.read.parquet(os.path.join(table, "_log")).collect()}
     assert all(m < "2012-06" for m in log["early"].parts)
     assert all(m >= "2012-06" for m in log["late"].parts)
-    late_dir_months = {r.month for r in spark.read.parquet(log["late"].data_dir).select("month").distinct().collect()}
-    assert late_dir_months == set(log["late"].parts)
+    written = spark.read.parquet(log["late"].data_dir).select("month_part").distinct().collect()
+    assert {str(r.month_part) for r in written} == set(log["late"].parts)
     assert rows(read_mail_counts(spark, table)) == rows(months)
     # A batch that reaches back into an old month rewrites just that month.
     again = mails.where("substr(sent_at, 1, 7) = '2010-01'")
@@ -81,10 +81,11 @@ def test_batches_by_month_rewrite_only_their_months(spark, scratch):
     expected = months.where("month <> '2010-01'").unionByName(doubled)
     assert rows(read_mail_counts(spark, table)) == rows(expected)
     # Compaction keeps the rows and leaves one folder owning every month.
-    assert compact_stored(spark, table, "month")
+    assert compact_stored(spark, table, "month_part")
     assert rows(read_mail_counts(spark, table)) == rows(expected)
     newest = max(spark.read.parquet(os.path.join(table, "_log")).collect(), key=lambda r: r.version)
-    assert sorted(newest.parts) == sorted(r.month for r in expected.select("month").distinct().collect())
+    real = {r.month for r in expected.where(r"month rlike '^[0-9]{4}-(0[1-9]|1[0-2])$'").collect()}
+    assert set(newest.parts) == real | {"other"}
     assert merge_mail_counts(spark, table, again, "again") is False
 
 
@@ -102,7 +103,7 @@ def test_partition_values_keep_their_text(spark, scratch):
     assert got == [("0000123", "a@x", 2), ("2014-01", "c@x", 1), ("2014011", "b@x", 2)]
 
 
-def test_many_small_batches_are_compacted(spark, scratch):
+def test_many_small_batches_compact_on_request(spark, scratch):
     from letterpress.plans.stored import upsert_batch
 
     table = os.path.join(scratch, "many")
@@ -112,8 +113,24 @@ def test_many_small_batches_are_compacted(spark, scratch):
 
     for i in range(6):
         batch = spark.createDataFrame([(f"p{i}", "k", 1)], "part string, k string, n long")
-        upsert_batch(spark, table, f"b{i}", batch, remerge, partition_by="part", compact_after=3)
+        upsert_batch(spark, table, f"b{i}", batch, remerge, partition_by="part")
+    assert compact_stored(spark, table, "part")
     log = spark.read.parquet(os.path.join(table, "_log")).collect()
     assert any(r.batch_id.startswith("compaction-") for r in log)
     got = sorted(tuple(r) for r in read_stored(spark, table, "part").select("part", "k", "n").collect())
     assert got == [(f"p{i}", "k", 1) for i in range(6)]
+
+
+def test_garbage_months_share_one_partition(spark, scratch):
+    from letterpress.tables import MAIL_SCHEMA
+
+    # Made up for the test: send times that are no times.
+    made = [(f"m{i}", f"x{i:06d}", "A <a@x>", "s", "b", "r") for i in range(300)]
+    table = os.path.join(scratch, "garbage")
+    merge_mail_counts(spark, table, spark.createDataFrame(made, MAIL_SCHEMA), "one")
+    version = next(d for d in os.listdir(table) if d.startswith("v0"))
+    folders = [d for d in os.listdir(os.path.join(table, version)) if "=" in d]
+    assert folders == ["month_part=other"]
+    assert len([f for f in os.listdir(os.path.join(table, version, folders[0])) if f.endswith(".parquet")]) == 1
+    assert read_mail_counts(spark, table).count() == 300
+    assert not [d for d in os.listdir(table) if d.startswith("_staged")]

@@ -78,14 +78,3 @@ def test_running_mail_counts_survive_restarts(spark, scratch):
     assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))
     compact_stream_counts(spark, table)
     assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))
-
-
-def test_bounded_landing_keeps_in_order_events_once(spark, scratch):
-    rides = read_table(spark, tables_dir("odd"), "rides")
-    ordered = rides.where("event_time < timestamp'2013-01-05'")
-    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
-    drop_file(ordered, src, "a")
-    drop_file(ordered.limit(100), src, "b")
-    ride_stream_ingest(spark, src + "/*", out, ckpt, copy_window="30 days").awaitTermination()
-    landed = spark.read.parquet(out).select(*RIDE_FIELDS)
-    assert rows(landed) == rows(ordered.distinct())

@@ -55,12 +55,9 @@ def test_thread_sql_handles_cycles():
     assert got == brute_force(rows)
 
 
-def test_round_budget_leaves_deep_ids_unresolved(spark):
+def test_deep_chain_is_resolved(spark):
     # Made up for the test: a chain eight replies deep.
     rows = [("m0", None)] + [(f"m{i}", f"m{i - 1}") for i in range(1, 9)]
     mails = spark.createDataFrame(rows, "message_id string, reply_to string")
     full = {r.message_id: (r.thread_root, r.depth) for r in reply_threads(mails).collect()}
     assert full == {f"m{i}": ("m0", i) for i in range(9)}
-    short = {r.message_id: (r.thread_root, r.depth) for r in reply_threads(mails, max_rounds=1).collect()}
-    # One round resolves ids one reply deep; the rest stay open.
-    assert short == {f"m{i}": (("m0", i) if i <= 1 else (None, None)) for i in range(9)}

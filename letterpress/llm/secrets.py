@@ -90,7 +90,6 @@ def candidate_spans(text: str | None) -> list[dict]:
     return sorted(found, key=lambda s: (s["start"], s["rank"], s["stop"]))
 
 
-@arrow_udf(SPAN_DDL)
 def _candidates(texts: pa.Array) -> pa.Array:
     return pa.array([candidate_spans(t.as_py()) for t in texts], pa.list_(SPAN))
 
@@ -157,7 +156,7 @@ def scan_secrets(
             F.xxhash64(text_col).alias("text_key"),
             F.col(repository_col).cast("string").alias("repository"),
             F.col(owner_col).cast("string").alias("owner"),
-            _candidates(F.col(text_col)).alias("candidates"),
+            arrow_udf(_candidates, SPAN_DDL)(F.col(text_col)).alias("candidates"),
         ),
         "secret-candidates",
     )

@@ -9,8 +9,9 @@ within bands of set size, where the number of segments follows the largest set.
 Documents with the same set are folded into one class first. Candidates from
 segments are thinned by a small sketch of the whole set and then compared set by
 set, so the links are exact. Of a large group of near copies only links between
-parts that are still apart are looked for: first every set is compared with the
-smallest id of each segment it shares, and only then with the others.
+parts that are still apart are looked for: first every set is compared with one
+other, the smallest id that its segments and sketch allow, and only then with the
+sets that this has not joined to it.
 """
 
 from __future__ import annotations
@@ -178,36 +179,53 @@ def similar_groups(
     first = all_docs.join(
         classes.select(F.col("class_id").alias("id")), "id", "left_semi"
     )
-    # Where sets of many documents share a segment, the smallest id stands for it.
-    held = keep(first.where(F.size("segments") > 0).select("id", F.explode("segments").alias("segment")), "segments")
-    shared = held.groupBy("segment").agg(F.count("*").alias("c"), F.min("id").alias("pivot")).where("c > 1")
-    members = keep(held.join(shared.drop("c"), "segment"), "shared-segments")
+    held = first.select("id", F.explode("segments").alias("segment"))
+    # Near copies share many segments; of those held by the same sets, one is enough.
+    shared = (
+        held.groupBy("segment")
+        .agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("id")).alias("who"))
+        .where("c > 1")
+        .groupBy("c", "who")
+        .agg(F.min("segment").alias("segment"))
+        .select("segment")
+    )
     parts = [F.get("whole", F.lit(k)).alias(f"w{k}") for k in range(WHOLE_PARTS)]
-    wholes = all_docs.select("id", "n", *parts)
+    members = keep(
+        held.join(shared, "segment", "left_semi").join(first.select("id", "n", *parts), "id"), "shared-segments"
+    )
+    # Only sets with a partner that the sketches allow are built, whatever their number of partners.
+    allowed = keep(
+        members.alias("a").join(
+            members.alias("b"),
+            (F.col("a.segment") == F.col("b.segment")) & (F.col("a.id") != F.col("b.id")) & _near(percent),
+            "left_semi",
+        ),
+        "near-segments",
+    )
     sets = keep(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("t"))
-        .join(members.select("id").distinct(), "id", "left_semi")
+        .join(allowed.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
         .select("id", _shingles(words)("t").alias("set")),
         "shingle-sets",
     )
+    # Where many sets share a segment, the smallest id stands for it.
+    pivots = allowed.groupBy("segment").agg(F.min("id").alias("pivot"))
+    wholes = allowed.select("id", "n", *[f"w{k}" for k in range(WHOLE_PARTS)]).distinct()
     with_first = (
-        members.where("id <> pivot")
+        allowed.select("id", "segment")
+        .join(pivots, "segment")
+        .where("id <> pivot")
         .select("id", "pivot")
         .distinct()
         .join(wholes.alias("a"), "id")
         .join(wholes.alias("b"), F.col("pivot") == F.col("b.id"))
         .where(_near(percent))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .groupBy(F.col("a.id").alias("a"))
+        .agg(F.min("b.id").alias("b"))
     )
     links = keep(_similar(with_first, sets, percent), "links")
     joined = connected_components(links)
-    sided = keep(
-        members.drop("pivot")
-        .join(wholes, "id")
-        .join(joined, "id", "left")
-        .withColumn("component", F.coalesce("component", "id")),
-        "segment-members",
-    )
+    sided = allowed.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = (
         sided.alias("a")
         .join(

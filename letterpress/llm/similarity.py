@@ -16,8 +16,6 @@ sets that this has not joined to it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +28,9 @@ from letterpress.llm.words import WordHashes, mix, split_words
 
 #: Sizes within a band differ by this factor at most.
 BAND_GROWTH = 1.4
-#: 64-bit parts of the sketch of a whole set.
+#: Fewest 64-bit parts of the sketch of a whole set, and the most shingles for each part.
 WHOLE_PARTS = 8
+SHINGLES_PER_PART = 128
 
 SKETCH = "struct<n:long,high:long,low:long,whole:array<long>,segments:array<long>>"
 
@@ -81,10 +80,16 @@ def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def whole_sketch(shingles: np.ndarray) -> np.ndarray:
-    """A sketch of fixed size of a whole set."""
-    bits = WHOLE_PARTS * 64
-    place = (shingles >> np.uint64(6)) % np.uint64(bits)
-    flips = np.bincount(place.astype(np.int64), minlength=bits) & 1
+    """A sketch of a whole set, half a bit or more for each shingle.
+
+    Its length is a power of two, so the halves of a sketch, XORed, are the
+    sketch of half the length.
+    """
+    parts = WHOLE_PARTS
+    while parts * SHINGLES_PER_PART < len(shingles):
+        parts *= 2
+    place = (shingles >> np.uint64(6)) % np.uint64(parts * 64)
+    flips = np.bincount(place.astype(np.int64), minlength=parts * 64) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
@@ -129,13 +134,25 @@ def _shingles(words: int):
 
 
 def _near(percent: int):
-    """Whether the whole sketches of ``a`` and ``b`` allow the similarity."""
-    differing = reduce(
-        lambda x, y: x + y,
-        [F.bit_count(F.col(f"a.w{k}").bitwiseXOR(F.col(f"b.w{k}"))) for k in range(WHOLE_PARTS)],
+    """Whether the sizes and whole sketches of ``a`` and ``b`` allow the similarity."""
+    length = F.least(F.size("a.whole"), F.size("b.whole"))
+
+    def fold(sketch: str):
+        """The sketch at the shorter length of the two, if that is at least half its own."""
+        halves = F.zip_with(
+            F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y)
+        )
+        return F.when(F.size(sketch) > length, halves).otherwise(F.col(sketch))
+
+    differing = F.aggregate(
+        F.zip_with(fold("a.whole"), fold("b.whole"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, x: total + x,
+    )
+    a, b = F.col("a.n"), F.col("b.n")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (
+        differing * (100 + percent) <= (a + b) * (100 - percent)
     )
-    sizes = F.col("a.n") + F.col("b.n")
-    return differing * (100 + percent) <= sizes * (100 - percent)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,28 +188,30 @@ def similar_groups(
         ).select("id", "s.*"),
         "set-sketches",
     )
-    classes = (
-        all_docs.where("n > 0")
-        .groupBy("n", "high", "low")
-        .agg(F.min("id").alias("class_id"))
-    )
-    first = all_docs.join(
-        classes.select(F.col("class_id").alias("id")), "id", "left_semi"
+    exact = ["n", "high", "low"]
+    sketched = all_docs.where("n > 0")
+    classes = sketched.groupBy(*exact).agg(F.min("id").alias("class_id"), F.count("*").alias("c"))
+    copies = keep(
+        sketched.select("id", *exact)
+        .join(classes.where("c > 1"), exact)
+        .where("id <> class_id")
+        .select("id", "class_id"),
+        "set-copies",
     )
+    first = sketched.join(copies, "id", "left_anti")
     held = first.select("id", F.explode("segments").alias("segment"))
+    repeated = held.groupBy("segment").agg(F.count("*").alias("c")).where("c > 1")
+    holders = keep(held.join(repeated, "segment", "left_semi").select("id", "segment"), "shared-segments")
     # Near copies share many segments; of those held by the same sets, one is enough.
-    shared = (
-        held.groupBy("segment")
+    enough = (
+        holders.groupBy("segment")
         .agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("id")).alias("who"))
-        .where("c > 1")
         .groupBy("c", "who")
         .agg(F.min("segment").alias("segment"))
         .select("segment")
     )
-    parts = [F.get("whole", F.lit(k)).alias(f"w{k}") for k in range(WHOLE_PARTS)]
-    members = keep(
-        held.join(shared, "segment", "left_semi").join(first.select("id", "n", *parts), "id"), "shared-segments"
-    )
+    members = holders.join(enough, "segment", "left_semi").join(all_docs.select("id", "n", "whole"), "id")
+    members = keep(members, "sketched-segments")
     # Only sets with a partner that the sketches allow are built, whatever their number of partners.
     allowed = keep(
         members.alias("a").join(
@@ -210,7 +229,7 @@ def similar_groups(
     )
     # Where many sets share a segment, the smallest id stands for it.
     pivots = allowed.groupBy("segment").agg(F.min("id").alias("pivot"))
-    wholes = allowed.select("id", "n", *[f"w{k}" for k in range(WHOLE_PARTS)]).distinct()
+    wholes = allowed.select("id", "n", "whole").distinct()
     with_first = (
         allowed.select("id", "segment")
         .join(pivots, "segment")
@@ -223,7 +242,7 @@ def similar_groups(
         .groupBy(F.col("a.id").alias("a"))
         .agg(F.min("b.id").alias("b"))
     )
-    links = keep(_similar(with_first, sets, percent), "links")
+    links = keep(_similar(keep(with_first, "candidates"), sets, percent), "links")
     joined = connected_components(links)
     sided = allowed.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = (
@@ -238,18 +257,19 @@ def similar_groups(
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
     )
-    more = keep(_similar(apart, sets, percent), "links")
+    more = keep(_similar(keep(apart, "candidates"), sets, percent), "links")
     if not more.isEmpty():
         joined = connected_components(links.union(more))
     return (
-        all_docs.select("id", "n", "high", "low")
-        .join(classes, ["n", "high", "low"], "left")
+        all_docs.select("id", "n")
+        .join(copies, "id", "left")
+        .withColumn("class_id", F.coalesce("class_id", "id"))
         .join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
         .select(
             F.col("id").alias("doc_id"),
             F.col("n").alias("n_shingles"),
-            F.coalesce("class_id", "id").alias("class_id"),
-            F.coalesce("component", "class_id", "id").alias("component_id"),
+            "class_id",
+            F.coalesce("component", "class_id").alias("component_id"),
         )
     )
 

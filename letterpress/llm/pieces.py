@@ -83,9 +83,8 @@ def build_tokenizer(model: bytes):
     tokenizer.normalizer = normalizers.Sequence(steps)
     if not any(MARKER in piece.lstrip(MARKER) for piece in in_text):
         # No piece reaches across the start of a word, so words can be encoded (and remembered) singly.
-        words = Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(words, "isolated")
-    restore = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")
+    restore = [decoders.Metaspace(MARKER, "never"), decoders.ByteFallback(), decoders.Fuse()]
     if spec.add_dummy_prefix:
         restore.append(decoders.Strip(" ", 1, 0))
     tokenizer.decoder = decoders.Sequence(restore)

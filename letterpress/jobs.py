@@ -40,9 +40,11 @@ from letterpress.operators.terms import (
 )
 from letterpress.plans import mail as mail_plans
 from letterpress.plans import metrics as metric_plans
+from letterpress.plans.discussions import mail_thread_summary
 from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.plans.threads import reply_threads
+from letterpress.plans.trends import metric_change_by_url
 from letterpress.plans.xml import read_xml_records
 from letterpress.session import fresh_path
 from letterpress.sinks.text import read_lines, sink_lines, sink_tuple_text
@@ -176,6 +178,11 @@ def reply_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_threads(_mails(spark, tables_dir))
 
 
+def mail_thread_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, participants, first and last mail of every discussion thread."""
+    return mail_thread_summary(_mails(spark, tables_dir))
+
+
 def join_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One (parent author, replier) row per reply paired with its parent."""
     return join_replies(_mails(spark, tables_dir))
@@ -278,6 +285,11 @@ def metrics_by_url_and_colo_job(spark: SparkSession, tables_dir: str) -> DataFra
     return metric_plans.metrics_by_url_and_colo(_reports(spark, tables_dir))
 
 
+def metric_change_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean duration per URL and day against the seven days before."""
+    return metric_change_by_url(_reports(spark, tables_dir))
+
+
 def merge_metric_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric summaries merged per (colo, pool, report, metric), unfiltered."""
     return merge_metric_summaries(_reports(spark, tables_dir), ["colo", "pool", "report", "metric"])

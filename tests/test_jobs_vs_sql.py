@@ -8,7 +8,7 @@ from letterpress import jobs
 from letterpress.functions import mail as mail_fn
 from letterpress.operators import aggregates, terms
 from letterpress.plans import mail as mail_plans
-from letterpress.plans import metrics, rides, tfidf, threads
+from letterpress.plans import discussions, metrics, rides, tfidf, threads, trends
 from letterpress.streaming import rides as ride_streams
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -56,6 +56,8 @@ CASES = {
     "mail_count_stream": (jobs.mail_count_stream_job, mail_plans.MAIL_COUNT_SQL),
     "ride_trips": (jobs.ride_trips_job, rides.RIDE_TRIPS_SQL),
     "reply_threads": (jobs.reply_threads_job, threads.REPLY_THREADS_SQL),
+    "mail_thread_summary": (jobs.mail_thread_summary_job, discussions.MAIL_THREAD_SUMMARY_SQL),
+    "metric_change_by_url": (jobs.metric_change_by_url_job, trends.METRIC_CHANGE_BY_URL_SQL),
     "reply_latency_by_month": (jobs.reply_latency_by_month_job, mail_plans.REPLY_LATENCY_BY_MONTH_SQL),
 }
 

@@ -179,8 +179,9 @@ def similar_groups(
     ``percent`` hundredths of their union in common. ``class_id`` is the smallest
     id with an equal set, ``component_id`` the smallest id that links reach. A
     null text or one without words has an empty set and links with nothing; a
-    text shorter than a shingle counts whole. Ids must not be null. An empty
-    table gives an empty result.
+    text shorter than a shingle counts whole. Ids must not be null, and an id
+    stands for one text; rows may occur repeatedly. An empty table gives an empty
+    result.
     """
     all_docs = keep(
         docs.select(
@@ -200,8 +201,10 @@ def similar_groups(
     )
     first = sketched.join(copies, "id", "left_anti")
     held = first.select("id", F.explode("segments").alias("segment"))
-    repeated = held.groupBy("segment").agg(F.count("*").alias("c")).where("c > 1")
-    holders = keep(held.join(repeated, "segment", "left_semi").select("id", "segment"), "shared-segments")
+    repeated = held.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
+    # A row that occurs twice must not count twice: its id would cancel out below.
+    holders = held.join(repeated, "segment", "left_semi").select("id", "segment").distinct()
+    holders = keep(holders, "shared-segments")
     # Near copies share many segments; of those held by the same sets, one is enough.
     enough = (
         holders.groupBy("segment")
@@ -210,7 +213,9 @@ def similar_groups(
         .agg(F.min("segment").alias("segment"))
         .select("segment")
     )
-    members = holders.join(enough, "segment", "left_semi").join(all_docs.select("id", "n", "whole"), "id")
+    members = holders.join(enough, "segment", "left_semi").join(
+        all_docs.select("id", "n", "whole").dropDuplicates(["id"]), "id"
+    )
     members = keep(members, "sketched-segments")
     # Only sets with a partner that the sketches allow are built, whatever their number of partners.
     allowed = keep(

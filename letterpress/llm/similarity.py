@@ -8,14 +8,19 @@ within bands of set size, where the number of segments follows the largest set.
 
 Documents with the same set are folded into one class first. Candidates from
 segments are thinned by a small sketch of the whole set and then compared set by
-set, so the links are exact. Of a large group of near copies only links between
-parts that are still apart are looked for: first every set is compared with one
-other, the smallest id that its segments and sketch allow, and only then with the
-sets that this has not joined to it.
+set, so the links are exact. Groups come first, from links between parts that are
+still apart: every set is compared with one other, the smallest id that its
+segments and sketch allow, and then with the sets that this has not joined to it.
+
+All links lie within groups, so they are counted there, each set against every
+other of its group. Large groups are cut into blocks, and a task compares two
+blocks by a matrix product, so no row is made per pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,11 @@ BAND_GROWTH = 1.4
 #: Fewest 64-bit parts of the sketch of a whole set, and the most shingles for each part.
 WHOLE_PARTS = 8
 SHINGLES_PER_PART = 128
+#: Sets, and shingles in them, that a block of a group holds on average at most.
+BLOCK_SETS = 500
+BLOCK_SHINGLES = 2_000_000
+#: Shingles compared at once.
+COLUMNS = 4096
 
 SKETCH = "struct<n:long,high:long,low:long,whole:array<long>,segments:array<long>>"
 
@@ -166,6 +176,74 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    sizes = [len(x) for x in left + right]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, held = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    shared = held[column] > 1
+    row, column = row[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.unique(column[order], return_inverse=True)[1]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        holds = np.zeros((len(sizes), COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - first] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    return common.astype(np.int64)
+
+
+def _block_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts the links between two blocks of a group, or within one, for each set."""
+
+    def count(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        _, once = np.unique(ids, return_index=True)
+        table = table.take(pa.array(once))
+        sets = [x.values.to_numpy() for x in table["set"]]
+        copies, block = table["copies"].to_numpy(), table["block"].to_numpy()
+        n = np.array([len(x) for x in sets])
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        links = np.zeros(len(sets), np.int64)
+        if len(left) and len(right):
+            common = common_shingles([sets[i] for i in left], [sets[i] for i in right])
+            similar = common * (100 + percent) >= (n[left][:, None] + n[right]) * percent
+            if low == high:
+                np.fill_diagonal(similar, False)
+            else:
+                links[right] = copies[left] @ similar
+            links[left] = similar @ copies[right]
+        return pa.table({"id": table["id"], "component": table["component"], "links": pa.array(links)})
+
+    return count
+
+
+def _links_of_sets(joined: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """``(id, component, links)``: with how many records of other sets each set links.
+
+    A set stands for all records that hold it, as ``copies`` lists them.
+    """
+    held = joined.join(copies.select(F.col("class_id").alias("id"), "c").distinct(), "id", "left")
+    held = keep(
+        held.withColumn("copies", F.coalesce("c", F.lit(1)).cast("long")).join(sets, "id"), "grouped-sets"
+    )
+    blocks = held.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("set")) / BLOCK_SHINGLES)).alias("blocks")
+    )
+    dealt = (
+        held.join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("id", "component", "copies", "set", "block",
+                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    schema = dealt.select("id", "component", F.col("copies").alias("links")).schema
+    counted = dealt.groupBy("component", "low", "high").applyInArrow(_block_links(percent), schema)
+    return counted.groupBy("id", "component").agg(F.sum("links").alias("links"))
+
+
 def similar_groups(
     docs: DataFrame,
     words: int = 5,
@@ -173,12 +251,12 @@ def similar_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(doc_id, n_shingles, class_id, component_id)`` per record.
+    """``(doc_id, n_shingles, class_id, component_id, n_links)`` per record.
 
     Records link when their sets of ``words``-word shingles have at least
     ``percent`` hundredths of their union in common. ``class_id`` is the smallest
-    id with an equal set, ``component_id`` the smallest id that links reach. A
-    null text or one without words has an empty set and links with nothing; a
+    id with an equal set, ``component_id`` the smallest id that links reach,
+    and ``n_links`` the number of other ids that a record links with itself. A null text or one without words has an empty set and links with nothing; a
     text shorter than a shingle counts whole. Ids must not be null, and an id
     stands for one text; rows may occur repeatedly. An empty table gives an empty
     result.
@@ -191,12 +269,14 @@ def similar_groups(
     )
     exact = ["n", "high", "low"]
     sketched = all_docs.where("n > 0")
-    classes = sketched.groupBy(*exact).agg(F.min("id").alias("class_id"), F.count("*").alias("c"))
+    classes = sketched.groupBy(*exact).agg(
+        F.min("id").alias("class_id"), F.count_distinct("id").alias("c")
+    )
     copies = keep(
         sketched.select("id", *exact)
         .join(classes.where("c > 1"), exact)
         .where("id <> class_id")
-        .select("id", "class_id"),
+        .select("id", "class_id", "c"),
         "set-copies",
     )
     first = sketched.join(copies, "id", "left_anti")
@@ -265,16 +345,19 @@ def similar_groups(
     more = keep(_similar(keep(apart, "candidates"), sets, percent), "links")
     if not more.isEmpty():
         joined = connected_components(links.union(more))
+    classes = _links_of_sets(joined, sets, copies, percent).withColumnRenamed("id", "class_id")
+    classes = classes.join(copies.select("class_id", "c").distinct(), "class_id", "full")
     return (
         all_docs.select("id", "n")
-        .join(copies, "id", "left")
+        .join(copies.select("id", "class_id").distinct(), "id", "left")
         .withColumn("class_id", F.coalesce("class_id", "id"))
-        .join(joined.withColumnRenamed("id", "class_id"), "class_id", "left")
+        .join(classes, "class_id", "left")
         .select(
             F.col("id").alias("doc_id"),
             F.col("n").alias("n_shingles"),
             "class_id",
             F.coalesce("component", "class_id").alias("component_id"),
+            (F.coalesce("links", F.lit(0)) + F.coalesce("c", F.lit(1)) - 1).alias("n_links"),
         )
     )
 

@@ -6,9 +6,10 @@ any language has seen, the log probability under each language is worked out
 beforehand, so scoring is one binary search per character for all languages.
 
 A text goes to the language with the lowest cross-entropy per character. Texts
-that even this language's model finds as strange as texts of other languages are
-rejected, with an allowance for short texts. Both come from sample texts that the
-models were not fitted on.
+that this language's model finds stranger than the language's own texts are
+rejected, so a text in a language without a model is not taken for its nearest
+relative. What is usual, and how far short texts stray from it, comes from sample
+texts that the models were not fitted on.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ ORDER = 4
 SAMPLE_TEXTS = 400
 #: Every fifth sample text sets the rejection bound instead of the model.
 CALIBRATION_EVERY = 5
-#: Allowance for short texts, in largest deviations seen among these texts.
-REJECTION_MARGIN = 4.0
-#: Bits per character above its own texts at which a sole language's model rejects.
-SOLE_MARGIN = 3.0
+#: Allowance for short texts, in deviations that nine of ten of these texts keep to.
+REJECTION_MARGIN = 2.0
+#: Bits per character above the usual that a text may always have, however long it is.
+LEAST_ALLOWANCE = 1.25
 #: Probability is shared with this many characters that a language may never have shown.
 ALPHABET = 2000
 
@@ -152,17 +153,15 @@ class LanguageModels:
                 found, at = _find(model.weights[order - 1][0], contexts)
                 logs[found, column] = np.log2(model.weights[order - 1][1][at[found]])
             self.weights.append((contexts, logs))
-        self.strange = np.zeros(len(models))
+        self.usual = np.zeros(len(models))
         self.spread = np.zeros(len(models))
         sizes = {lang: np.array([len(t) - ORDER + 1 for t in held[lang]]) for lang in self.languages}
         seen = {lang: np.stack([self.bits(t) for t in held[lang]]) for lang in self.languages}
         for column, lang in enumerate(self.languages):
             usual = seen[lang][:, column].sum() / sizes[lang].sum()
-            others = [o for o in self.languages if o != lang]
-            foreign = [seen[o][:, column].sum() / sizes[o].sum() for o in others]
-            self.strange[column] = max(np.mean(foreign), usual) if foreign else usual + SOLE_MARGIN
             off = np.abs(seen[lang][:, column] / sizes[lang] - usual)
-            self.spread[column] = np.max(off * np.sqrt(sizes[lang]))
+            self.usual[column] = usual
+            self.spread[column] = np.quantile(off * np.sqrt(sizes[lang]), 0.9)
 
     def bits(self, codes: np.ndarray) -> np.ndarray:
         """Bits that each language's model spends on a text."""
@@ -199,12 +198,12 @@ class LanguageModels:
         size = len(codes) - ORDER + 1
         best = int(np.argmin(bits))
         posterior = 1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()
-        bound = self.strange[best] + REJECTION_MARGIN * self.spread[best] / np.sqrt(size)
+        allowance = max(LEAST_ALLOWANCE, REJECTION_MARGIN * self.spread[best] / np.sqrt(size))
         return {
             "lang": self.languages[best],
             "score": float(min(1.0, posterior)),
             "cross_entropy": float(bits[best] / size),
-            "accepted": bool(bits[best] / size <= bound),
+            "accepted": bool(bits[best] / size <= self.usual[best] + allowance),
         }
 
 

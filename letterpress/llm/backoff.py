@@ -1,33 +1,36 @@
 """Katz backoff language model over words, trained and applied at corpus scale.
 
-Words that make up more than a fixed share of the training tokens have an
-identity in n-grams; the others share one class there and are told apart by their
-own share of that class. Pair counts are discounted by Good-Turing, and each
-context's backoff weight gives what the discounts free exactly to the words not
-seen after it. Probabilities of a context sum to 1 over all words and one unknown.
-
-Counts are kept in tables partitioned by a hash of the n-gram. Texts are not
-joined with them token by token: a task packs the n-grams of a run of documents
-into one row per table partition, the partition answers with log probabilities
-summed per document, and these are added up. N-grams that are frequent, of
-which there can only be so many by their share of all tokens, are answered where
-the text is read, so no partition holds a hot one.
+Every word counts as itself in n-grams of up to three words. Counts are discounted
+by Good-Turing, and each context's backoff weight gives what the discounts free
+exactly to the words not seen after it, by their probability after the context one
+word shorter. Probabilities of a context sum to 1 over all words and one unknown.
+
+A text's log probability is a sum over its n-grams of all lengths: each adds what
+it changes against the shorter n-gram, and its backoff weight as a context. N-grams
+that were not seen add nothing. These values are kept in tables partitioned by a
+hash of the n-gram. Texts are not joined with them token by token: a task packs
+the n-grams of a run of documents into one row per table partition, the partition
+answers with values summed per document, and these are added up. N-grams that are
+frequent, of which there can only be so many by their share of all tokens, are
+answered where the text is read, so no partition holds a hot one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterpress.llm.tables import keep, read_table, received, shared_object
-from letterpress.llm.words import WordHashes, mix, split_words
+from letterpress.llm.words import WordHashes, split_words
 
-#: Share of the training tokens from which a word, or a pair, is frequent. At most 1 / share are.
+#: Words in the longest n-grams.
+ORDER = 3
+#: Share of the training tokens from which an n-gram is frequent. At most 1 / share of a length are.
 FREQUENT = 1 / 250_000
 #: Tokens per table partition, on average, and tokens packed at once.
 PART_TOKENS = 3_000_000
@@ -35,10 +38,11 @@ RUN_TOKENS = 2_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 
-#: No word holds white space, so this hash stands for the end of a text alone.
+#: No word holds white space, so this hash stands for the edge of a text alone: its end, and, as a
+#: context, its start.
 END = np.uint64(WordHashes()[b"\n"])
 
-COUNTS = "part int, keys binary, counts binary"
+COUNTS = "size int, context long, rest long, c long"
 PACKED = ("part int, run long, keys binary, owners binary, ids binary, tokens binary, "
           "known binary, base binary, score binary")
 SUMS = "run long, ids binary, tokens binary, owners binary, known binary, base binary, score binary"
@@ -57,7 +61,47 @@ def unpacked(data: bytes, count: int) -> np.ndarray:
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(parts)).astype(np.int64)
+    return ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+
+
+def part_column(key: str, parts: int) -> Column:
+    """:func:`part_of` as a column."""
+    return (F.shiftrightunsigned(key, 20) % parts).cast("int")
+
+
+def turn(size: int) -> int:
+    """Bits by which the context is rotated in the key of an n-gram."""
+    return 5 * size + 1
+
+
+def gram_keys(context: np.ndarray, rest: np.ndarray, size: int) -> np.ndarray:
+    """Keys of n-grams from those of all words but the last, and of all but the first."""
+    left, right = np.uint64(turn(size)), np.uint64(64 - turn(size))
+    return ((context << left) | (context >> right)) ^ rest
+
+
+def key_column(size: int) -> Column:
+    """:func:`gram_keys` as a column."""
+    left = F.shiftleft("context", turn(size))
+    return left.bitwiseOR(F.shiftrightunsigned("context", 64 - turn(size))).bitwiseXOR(F.col("rest"))
+
+
+def grams(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length: the tokens that end an n-gram, its context, the rest, and its key."""
+    place = np.arange(len(tokens))
+    into = place - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
+    yield 1, place, np.zeros_like(tokens), tokens, tokens
+    context = np.roll(tokens, 1)
+    context[starts] = END
+    keys = gram_keys(context, tokens, 2)
+    yield 2, place, context, tokens, keys
+    for size in range(3, ORDER + 1):
+        at = np.flatnonzero(into >= size - 2)
+        context, rest = keys[at - 1], keys[at]
+        longer = np.zeros_like(keys)
+        longer[at] = gram_keys(context, rest, size)
+        keys = longer
+        yield size, at, context, rest, keys[at]
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
@@ -76,29 +120,10 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return factors
 
 
-def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
-
-
-class Vocabulary:
-    """Frequent words by class id; 0 is the class of all others, ``start`` the start of a text."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.start = len(words) + 1
-        self.width = np.uint64(len(words) + 2)
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 1, 0).astype(np.uint64)
-
-    def pairs(self, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """One number per token for its class and that of the token before it."""
-        before = np.empty_like(classes)
-        before[1:] = classes[:-1]
-        before[starts] = self.start
-        return before * self.width + classes
+def discounted(factors: np.ndarray) -> Column:
+    """The count ``c`` less its discount."""
+    factor = F.get(F.array(*[F.lit(float(f)) for f in factors]), F.least("c", F.lit(DISCOUNTED)).cast("int"))
+    return F.col("c") * F.when(F.col("c") <= DISCOUNTED, factor).otherwise(1.0)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -123,178 +148,137 @@ def _run(rows: list, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray,
     return np.array(rows, np.int64), np.concatenate(tokens), np.cumsum(sizes) - sizes
 
 
-def counted(texts: DataFrame, keys_of: Callable, parts: int, label: str) -> DataFrame:
-    """Counts of the keys that ``keys_of(tokens, starts)`` gives: one row per partition."""
+def counted(texts: DataFrame) -> DataFrame:
+    """``(size, context, rest, c)``: every n-gram of the texts and how often it was seen."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, starts in _runs(batches):
-            keys, counts = np.unique(keys_of(tokens, starts), return_counts=True)
-            part = part_of(keys, parts)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
-            yield pa.record_batch(
-                [pa.array([p for p, _ in rows], pa.int32()),
-                 pa.array([packed(keys[at]) for _, at in rows], pa.binary()),
-                 pa.array([counts[at].astype(np.uint32).tobytes() for _, at in rows], pa.binary())],
-                names=["part", "keys", "counts"],
-            )
-
-    def merged(table: pa.Table) -> pa.Table:
-        counts = [np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]]
-        keys = [unpacked(k.as_py(), len(c)) for k, c in zip(table["keys"], counts, strict=True)]
-        found, at = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(at, np.concatenate(counts)).astype(np.uint64)
-        return pa.table(
-            {"part": table["part"][:1], "keys": pa.array([packed(found)], pa.binary()),
-             "counts": pa.array([total.tobytes()], pa.binary())}
-        )
-
-    return keep(texts.mapInArrow(local, COUNTS).groupBy("part").applyInArrow(merged, COUNTS), label)
-
-
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for keys, counts in zip(batch.column("keys"), batch.column("counts"), strict=True):
-            found = np.frombuffer(counts.as_py(), np.uint64).astype(np.int64)
-            yield unpacked(keys.as_py(), len(found)), found
+            for size, _, context, rest, keys in grams(tokens, starts):
+                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.record_batch(
+                    {"size": pa.array(np.full(len(first), size, np.int32)),
+                     "context": pa.array(context[first].view(np.int64)),
+                     "rest": pa.array(rest[first].view(np.int64)), "c": pa.array(counts)}
+                )
 
+    found = texts.mapInArrow(local, COUNTS).groupBy("size", "context", "rest").agg(F.sum("c").alias("c"))
+    return keep(found, "gram-counts")
+
+
+class Totals:
+    """What every task needs of the model besides its tables."""
+
+    def __init__(self, counts: DataFrame):
+        self.times = np.zeros((ORDER + 1, DISCOUNTED + 2), np.int64)
+        self.types = self.tokens = 0
+        seen = counts.groupBy("size", F.least("c", F.lit(DISCOUNTED + 2)).alias("r"))
+        for row in seen.agg(F.count("*").alias("n"), F.sum("c").alias("total")).collect():
+            if row["r"] < DISCOUNTED + 2:
+                self.times[row["size"], row["r"]] = row["n"]
+            if row["size"] == 1:
+                self.types += row["n"]
+                self.tokens += row["total"]
+        self.factors = [discounts(times) for times in self.times]
+        freed = sum(r * self.times[1, r] * (1 - self.factors[1][r]) for r in range(1, DISCOUNTED + 1))
+        # One more token than was seen is shared out, so unknown words never have nothing.
+        self.unknown = float(np.log10((freed + 1) / (self.tokens + 1)))
 
-def times_seen(table: DataFrame) -> tuple[np.ndarray, int, int]:
-    """How many n-grams were seen 0, 1, 2, ... times, their number, and the sum of their counts."""
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 1) / (self.tokens + self.types + 1))
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, counts in _entries(batches):
-            low = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-            yield pa.record_batch({"r": pa.array(np.arange(DISCOUNTED + 4)),
-                                   "n": pa.array(np.append(low, counts.sum()))})
 
-    seen = np.zeros(DISCOUNTED + 4, np.int64)
-    for r in table.mapInArrow(local, "r long, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
-        seen[r["r"]] = r["n"]
-    return seen[: DISCOUNTED + 2], int(seen[:-1].sum()), int(seen[-1])
+def fitted(counts: DataFrame, totals: Totals, parts: int) -> DataFrame:
+    """``(part, key, c, value)``: what each n-gram adds to the log probability of a text."""
+    shorter = counts.where("size = 1").select(
+        F.col("rest").alias("key"), "c", (discounted(totals.factors[1]) / (totals.tokens + 1)).alias("p")
+    ).withColumn("change", F.log10("p"))
+    tables = []
+    for size in range(2, ORDER + 1):
+        lower = shorter.select(F.col("key").alias("rest"), F.col("p").alias("lower"))
+        seen = counts.where(F.col("size") == size).join(lower, "rest")
+        seen = keep(
+            seen.select(key_column(size).alias("key"), "context", "c",
+                        discounted(totals.factors[size]).alias("kept"), "lower"),
+            "gram-discounts",
+        )
+        sums = seen.groupBy("context").agg(
+            F.sum("c").alias("total"), F.sum("kept").alias("kept_all"), F.sum("lower").alias("covered")
+        )
+        # A context whose counts are all too high for a discount still leaves one count to the rest.
+        whole = F.when(F.col("total") - F.col("kept_all") < 1e-9, 1).otherwise(0)
+        sums = sums.withColumn("total", F.col("total") + whole)
+        left = F.greatest(1 - F.col("covered"), F.lit(1e-15))
+        backoff = F.log10((1 - F.col("kept_all") / F.col("total")) / left)
+        contexts = keep(sums.select("context", "total", backoff.alias("backoff")), "gram-contexts")
+        weights = contexts.select(F.col("context").alias("key"), "backoff")
+        tables.append(shorter.join(weights, "key", "left").select(
+            "key", "c", (F.col("change") + F.coalesce("backoff", F.lit(0.0))).alias("value")
+        ))
+        p = F.col("kept") / F.col("total")
+        shorter = keep(
+            seen.join(contexts, "context").select(
+                "key", "c", p.alias("p"), (F.log10(p) - F.col("backoff") - F.log10("lower")).alias("change")
+            ),
+            "gram-changes",
+        )
+    tables.append(shorter.select("key", "c", F.col("change").alias("value")))
+    whole = None
+    for i, table in enumerate(tables):
+        table = table.select((part_column("key", parts) + i * parts).alias("part"), "key", "c", "value")
+        whole = table if whole is None else whole.union(table)
+    return keep(whole, "gram-values")
 
 
-def frequent(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams seen at least so often, in order, with their counts."""
+def frequent(table: DataFrame, least: float, parts: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the n-grams seen at least so often, in order, with counts and values."""
+    found = table.where(F.col("c") >= least).toArrow()
+    size = found["part"].to_numpy() // parts
+    return [_sorted(found.filter(pa.array(size == i))) for i in range(ORDER)]
 
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _entries(batches):
-            often = counts >= least
-            yield pa.record_batch({"key": pa.array(keys[often].view(np.int64)), "count": pa.array(counts[often])})
 
-    found = table.mapInArrow(local, "key long, count long").toArrow()
-    keys = found["key"].to_numpy().view(np.uint64)
+def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = table["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], found["count"].to_numpy()[order]
-
+    return keys[order], table["c"].to_numpy()[order], table["value"].to_numpy()[order]
 
-class Katz:
-    """What every task needs of the model: its totals, frequent n-grams and context weights."""
 
-    def __init__(self, vocabulary: Vocabulary, words: tuple[np.ndarray, int, int]):
-        times, self.types, self.tokens = words
-        self.vocabulary = vocabulary
-        self.rare_tokens = self.tokens - int(vocabulary.counts.sum())
-        often = np.bincount(np.minimum(vocabulary.counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-        times = np.maximum(times - often[: DISCOUNTED + 2], 0)
-        self.rare_factors = discounts(times)
-        freed = sum(r * times[r] * (1 - self.rare_factors[r]) for r in range(1, DISCOUNTED + 1))
-        # One more token than was seen is shared out, so unknown words never have nothing.
-        self.rare_total = self.rare_tokens + 1
-        self.unknown = np.log10((freed + 1) / self.rare_total)
-        classes = np.concatenate([[self.rare_tokens + 1], vocabulary.counts, [0]])
-        self.p_class = classes / (self.tokens + 1)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 1) / (self.tokens + self.types + 1))
-
-    def rare(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of words of the shared class, given that class."""
-        kept = discounted(counts, self.rare_factors)
-        return np.where(counts > 0, np.log10(np.maximum(kept, 1e-300) / self.rare_total), self.unknown)
-
-    def fit_contexts(self, pairs: DataFrame) -> None:
-        """Discounts of pair counts, and each context's total and backoff weight."""
-        times, _, _ = times_seen(pairs)
-        self.factors = discounts(times)
-        shared = shared_object(pairs.sparkSession, (self.vocabulary.width, self.factors, self.p_class))
-
-        def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            width, factors, p_class = received(shared)
-            for keys, counts in _entries(batches):
-                context, word = (keys // width).astype(np.int64), (keys % width).astype(np.int64)
-                held, at = np.unique(context, return_inverse=True)
-                yield pa.record_batch(
-                    {"context": pa.array(held), "total": pa.array(np.bincount(at, counts)),
-                     "kept": pa.array(np.bincount(at, discounted(counts, factors))),
-                     "covered": pa.array(np.bincount(at, p_class[word]))}
-                )
-
-        sums = (
-            pairs.mapInArrow(local, "context long, total double, kept double, covered double")
-            .groupBy("context")
-            .agg(F.sum("total").alias("total"), F.sum("kept").alias("kept"), F.sum("covered").alias("covered"))
-            .toArrow()
-        )
-        size = int(self.vocabulary.width)
-        total, kept, covered = np.zeros(size), np.zeros(size), np.zeros(size)
-        for values, name in ((total, "total"), (kept, "kept"), (covered, "covered")):
-            values[sums["context"].to_numpy()] = sums[name].to_numpy()
-        # A context whose counts are all too high for a discount still leaves one count to the rest.
-        total += (total > 0) & (total - kept < 1e-9)
-        left = 1 - covered
-        whole = left < 1e-12  # every class was seen here: nothing to back off to
-        with np.errstate(divide="ignore", invalid="ignore"):
-            self.per_count = np.where(whole, -np.log10(kept), -np.log10(total))
-            backoff = np.log10((1 - kept / total) / left)
-        self.backoff = np.where(total > 0, backoff, 0.0)
-
-    def pair(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Log probability of each pair's word class after its context; count 0 backs off."""
-        width = self.vocabulary.width
-        context, word = (keys // width).astype(np.int64), (keys % width).astype(np.int64)
-        with np.errstate(divide="ignore"):
-            seen = np.log10(discounted(counts, self.factors)) + self.per_count[context]
-            return np.where(counts > 0, seen, self.backoff[context] + np.log10(self.p_class[word]))
-
-
-def looked_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The count of each wanted key, 0 for those not there."""
+def looked_up(
+    held: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: np.ndarray, missing: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count and value of each wanted key; 0 and ``missing`` for those not there."""
+    keys, counts, values = held
     if not len(keys):
-        return np.zeros(len(wanted), np.int64)
+        return np.zeros(len(wanted), np.int64), np.full(len(wanted), missing)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, counts[at], 0)
+    there = keys[at] == wanted
+    return np.where(there, counts[at], 0), np.where(there, values[at], missing)
 
 
-def _scores(texts: DataFrame, words: DataFrame, pairs: DataFrame, model: Katz, parts: int) -> DataFrame:
+def _scores(texts: DataFrame, table: DataFrame, totals: Totals, parts: int) -> DataFrame:
     """``(row, n_tokens, n_known, base_score, score)`` of every text."""
-    often = frequent(pairs, max(1, FREQUENT * model.tokens))
-    shared = shared_object(texts.sparkSession, (model, often))
+    often = frequent(table, max(1, FREQUENT * totals.tokens), parts)
+    shared = shared_object(texts.sparkSession, (totals, often))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (hot, hot_counts) = received(shared)
-        vocabulary = model.vocabulary
+        totals, often = received(shared)
         run = TaskContext.get().partitionId() << 32
         for rows, tokens, starts in _runs(batches):
             run += 1
             sizes = np.diff(np.append(starts, len(tokens)))
             owner = np.repeat(np.arange(len(rows)), sizes)
-            classes = vocabulary.classes(tokens)
-            common = classes > 0
-            known = np.bincount(owner[common], minlength=len(rows))
-            counts = vocabulary.counts[classes[common].astype(np.int64) - 1]
-            base = np.bincount(owner[common], model.base(counts), len(rows))
-            keys = vocabulary.pairs(classes, starts)
-            found = looked_up(hot, hot_counts, keys)
-            here = found > 0
-            score = np.bincount(owner[here], model.pair(keys[here], found[here]), len(rows))
-            asked = []
-            for first, own, whose in ((0, tokens[~common], owner[~common]), (parts, keys[~here], owner[~here])):
+            score, asked = np.zeros(len(rows)), []
+            for size, at, _, _, keys in grams(tokens, starts):
+                counts, values = looked_up(often[size - 1], keys, 0.0)
+                here, whose = counts > 0, owner[at]
+                score += np.bincount(whose[here], values[here], len(rows))
+                if size == 1:
+                    known = np.bincount(whose[here], minlength=len(rows))
+                    base = np.bincount(whose[here], totals.base(counts[here]), len(rows))
+                own, whose = keys[~here], whose[~here]
                 part = part_of(own, parts)
                 order = np.lexsort((own, part))
                 edges = np.searchsorted(part[order], np.arange(parts + 1))
-                asked += [(first + p, own[order[a:b]], whose[order[a:b]])
+                asked += [((size - 1) * parts + p, own[order[a:b]], whose[order[a:b]])
                           for p, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
             # What is known already travels with the run's first row; a run always has one.
             asked = asked or [(0, tokens[:0], owner[:0])]
@@ -308,21 +292,20 @@ def _scores(texts: DataFrame, words: DataFrame, pairs: DataFrame, model: Katz, p
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        model, _ = received(shared)
-        keys, counts = next(_entries(iter(held.to_batches())), (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+        totals, _ = received(shared)
+        table = _sorted(held)
         out = []
         for r in asked.to_pylist():
             owners = np.frombuffer(r["owners"], np.uint32)
             wanted = unpacked(r["keys"], len(owners))
-            found = looked_up(keys, counts, wanted)
+            single = r["part"] < parts
+            found, values = looked_up(table, wanted, totals.unknown if single else 0.0)
             whose, at = np.unique(owners, return_inverse=True)
-            if r["part"] < parts:
+            score, kept = np.bincount(at, values, len(whose)), {}
+            if single:
                 known = np.bincount(at, found > 0, len(whose))
-                base = np.bincount(at, model.base(found), len(whose))
-                score = np.bincount(at, model.rare(found), len(whose))
+                base = np.bincount(at, totals.base(found), len(whose))
                 kept = {"known": known.astype(np.int64).tobytes(), "base": base.tobytes()}
-            else:
-                score, kept = np.bincount(at, model.pair(wanted, found), len(whose)), {}
             out.append({"run": r["run"], "owners": whose.astype(np.uint32).tobytes(), "score": score.tobytes(), **kept})
             if r["ids"] is not None:
                 out.append({k: r[k] for k in ("run", "ids", "tokens", "known", "base", "score")})
@@ -345,11 +328,10 @@ def _scores(texts: DataFrame, words: DataFrame, pairs: DataFrame, model: Katz, p
         names = ["row", "n_tokens", "n_known", "base_score", "score"]
         return pa.table(dict(zip(names, map(pa.array, columns.values()), strict=True)))
 
-    tables = words.union(pairs.withColumn("part", F.col("part") + parts))
     answers = (
         texts.mapInArrow(pack, PACKED)
         .groupBy("part")
-        .cogroup(tables.groupBy("part"))
+        .cogroup(table.groupBy("part"))
         .applyInArrow(answer, SUMS)
     )
     return answers.groupBy("run").applyInArrow(add, RESULT)
@@ -366,33 +348,18 @@ def score_texts(
     the tokens' add-one shares, ``score`` is the model's log10 probability of the
     text. Ids are whole numbers. Without training rows every word is unknown.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
     learned = docs.where(training).select(F.lit(0).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
     # White space is at least as frequent as words end, which bounds the tokens closely enough.
     size = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
     parts = 1 + int(((size[0] or 0) / 6 + size[1]) // PART_TOKENS)
-    words = counted(learned, lambda tokens, starts: tokens, parts, "word-counts")
-    seen = times_seen(words)
-    common, counts = frequent(words, max(1, FREQUENT * seen[2]))
-    if END not in common:
-        ends = docs.where(training).count()
-        common, counts = np.append(common, END), np.append(counts, ends)
-    vocabulary = Vocabulary(common, counts.astype(np.int64))
-    shared = shared_object(spark, vocabulary)
-
-    def pair_keys(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        vocabulary = received(shared)
-        return vocabulary.pairs(vocabulary.classes(tokens), starts)
-
-    pairs = counted(learned, pair_keys, parts, "pair-counts")
-    model = Katz(vocabulary, seen)
-    model.fit_contexts(pairs)
-    return _scores(texts, words, pairs, model, parts).select(
+    counts = counted(learned)
+    totals = Totals(counts)
+    return _scores(texts, fitted(counts, totals, parts), totals, parts).select(
         F.col("row").alias("doc_id"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(totals.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -179,7 +179,10 @@ def _search(texts: pa.Array) -> pa.Array:
 def as_graph(documents: list[list[dict]], fitting: bool) -> Words:
     """The words of several documents as one graph. When labelling, only the patterns' labels are given."""
     words = [(k, w) for k, document in enumerate(documents) for w in document]
-    column = lambda name, kind: np.array([w[name] for _, w in words], kind)
+
+    def column(name: str, kind: type) -> np.ndarray:
+        return np.array([w[name] for _, w in words], kind)
+
     traits = (column("traits", np.int64)[:, None] >> np.arange(TRAITS)) & 1
     after = np.flatnonzero(column("follows", bool))
     owner = np.array([k for k, _ in words], np.uint64) * np.uint64(0x9E3779B97F4A7C15)

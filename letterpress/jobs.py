@@ -41,14 +41,22 @@ from letterpress.operators.terms import (
 from letterpress.plans import mail as mail_plans
 from letterpress.plans import metrics as metric_plans
 from letterpress.plans.discussions import mail_thread_summary
+from letterpress.plans.fleet import ride_duration_forecast, taxi_idle_periods
+from letterpress.plans.people import mail_author_rank, reply_triangles
 from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.plans.threads import reply_threads
-from letterpress.plans.trends import metric_change_by_url
+from letterpress.plans.trends import metric_change_by_url, metric_shift_by_url
 from letterpress.plans.xml import read_xml_records
 from letterpress.session import fresh_path
 from letterpress.sinks.text import read_lines, sink_lines, sink_tuple_text
 from letterpress.sinks.xml import sink_xml
+from letterpress.streaming.dispatch import (
+    long_ride_alerts,
+    read_long_ride_alerts,
+    read_ride_demand,
+    ride_demand_by_area,
+)
 from letterpress.streaming.mail import mail_count_stream, read_stream_counts
 from letterpress.streaming.rides import (
     ride_cleansing,
@@ -183,6 +191,16 @@ def mail_thread_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mail_thread_summary(_mails(spark, tables_dir))
 
 
+def mail_author_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing of every address in the reply graph: whose mails draw replies, and from whom."""
+    return mail_author_rank(_mails(spark, tables_dir))
+
+
+def reply_triangles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each person's correspondents also write to each other."""
+    return reply_triangles(_mails(spark, tables_dir))
+
+
 def join_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One (parent author, replier) row per reply paired with its parent."""
     return join_replies(_mails(spark, tables_dir))
@@ -290,6 +308,11 @@ def metric_change_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_change_by_url(_reports(spark, tables_dir))
 
 
+def metric_shift_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day that best splits each URL's history into two levels of mean duration."""
+    return metric_shift_by_url(_reports(spark, tables_dir))
+
+
 def merge_metric_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric summaries merged per (colo, pool, report, metric), unfiltered."""
     return merge_metric_summaries(_reports(spark, tables_dir), ["colo", "pool", "report", "metric"])
@@ -350,6 +373,16 @@ def ride_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ride_trips(_rides(spark, tables_dir))
 
 
+def taxi_idle_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each taxi stood empty, with the rides before and after."""
+    return taxi_idle_periods(_rides(spark, tables_dir))
+
+
+def ride_duration_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ride's expected duration from earlier rides between the same areas, and the real one."""
+    return ride_duration_forecast(_rides(spark, tables_dir))
+
+
 def filter_geofence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride events starting or ending inside the city box."""
     return filter_geofence(_rides(spark, tables_dir))
@@ -381,6 +414,24 @@ def ride_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_sink(spark, table)
 
 
+def long_ride_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the overdue-ride stream over the ride table, then read its alerts."""
+    table = fresh_path(spark, "ride-times")
+    long_ride_alerts(
+        spark, tables_dir, table, fresh_path(spark, "ride-times-checkpoint"), file_glob="rides.parquet"
+    ).awaitTermination()
+    return read_long_ride_alerts(spark, table)
+
+
+def ride_demand_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the demand stream over the ride table, then read its counts."""
+    table = fresh_path(spark, "ride-demand")
+    ride_demand_by_area(
+        spark, tables_dir, table, fresh_path(spark, "ride-demand-checkpoint"), file_glob="rides.parquet"
+    ).awaitTermination()
+    return read_ride_demand(spark, table)
+
+
 def stream_event_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Everything the event-time source emits, landed by the plain stream sink."""
     return stream_sink_job(spark, tables_dir)

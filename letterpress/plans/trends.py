@@ -59,3 +59,84 @@ means AS (
   GROUP BY a.url, a.day, a.total, a.n)
 SELECT *, mean_value / nullif(previous_mean, 0) AS change FROM means
 """
+
+
+def metric_shift_by_url(
+    reports: DataFrame,
+    pool: str = DEFAULT_POOL,
+    report: str = DEFAULT_REPORT,
+    metric: str = DEFAULT_METRIC,
+    days: int = 7,
+) -> DataFrame:
+    """``(url, shift_day, mean_before, mean_after, strength)``: the day that best splits a URL's history.
+
+    A page that became slower for good has one mean up to some day and another from
+    then on. Of all days with lines that leave ``days`` days on each side, this is
+    the one where the two means explain most of the variance; ``strength`` is that
+    part. The earliest wins if several tie. URLs with a shorter history have no row.
+
+    Lines are summed per URL and day first, and running sums give both sides of every
+    split at once, so a URL costs one pass over its days.
+    """
+    daily = (
+        metric_slice(reports, pool, report, metric)
+        .groupBy("url", F.floor(F.col("ts") / MILLISECONDS_PER_DAY).cast("int").alias("number"))
+        .agg(F.sum("sum").alias("total"), F.sum("count").alias("n"))
+    )
+    whole = Window.partitionBy("url")
+    past = whole.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    sides = daily.select(
+        "url",
+        "number",
+        (F.min("number").over(whole) + days).alias("first"),
+        (F.max("number").over(whole) - days + 1).alias("last"),
+        F.sum("n").over(past).alias("n_before"),
+        F.sum("total").over(past).alias("total_before"),
+        F.sum("n").over(whole).alias("n"),
+        F.sum("total").over(whole).alias("total"),
+    ).where("number between first and last")
+    sides = sides.withColumns({"n_after": F.col("n") - F.col("n_before"), "total_after": F.col("total") - F.col("total_before")})
+    means = sides.where("n_before > 0 and n_after > 0").select(
+        "url",
+        "number",
+        F.col("n_before").cast("double").alias("a"),
+        F.col("n_after").cast("double").alias("b"),
+        (F.col("total_before") / F.col("n_before")).alias("mean_before"),
+        (F.col("total_after") / F.col("n_after")).alias("mean_after"),
+    )
+    apart = F.col("mean_before") - F.col("mean_after")
+    split = F.struct(
+        (F.col("a") * F.col("b") / (F.col("a") + F.col("b")) * apart * apart).alias("strength"),
+        (-F.col("number")).alias("earliest"),
+        "mean_before",
+        "mean_after",
+    )
+    return means.groupBy("url").agg(F.max(split).alias("best")).select(
+        "url",
+        F.date_from_unix_date(-F.col("best.earliest")).alias("shift_day"),
+        "best.mean_before",
+        "best.mean_after",
+        "best.strength",
+    )
+
+
+# Check SQL (DuckDB) over a ``reports`` view with the default slice, used by the tests: every split is summed anew.
+METRIC_SHIFT_BY_URL_SQL = """
+WITH lines AS (
+  SELECT coalesce('u' || url, 'none') AS key, url, CAST(epoch_ms(ts) AS DATE) AS day, count AS n, sum AS total
+  FROM reports WHERE pool = 'r1cart' AND report = 'URLTransaction' AND metric = 'Duration'),
+days AS (SELECT DISTINCT key, url, day FROM lines),
+spans AS (SELECT key, min(day) AS first, max(day) AS last FROM days GROUP BY key),
+sides AS (
+  SELECT d.url, d.day, CAST(sum(n) FILTER (l.day < d.day) AS DOUBLE) AS a, CAST(sum(n) FILTER (l.day >= d.day) AS DOUBLE) AS b,
+         sum(total) FILTER (l.day < d.day) / sum(n) FILTER (l.day < d.day) AS mean_before,
+         sum(total) FILTER (l.day >= d.day) / sum(n) FILTER (l.day >= d.day) AS mean_after
+  FROM days d JOIN spans s USING (key) JOIN lines l USING (key)
+  WHERE d.day >= s.first + 7 AND d.day <= s.last - 6
+  GROUP BY d.url, d.day),
+splits AS (
+  SELECT *, a * b / (a + b) * (mean_before - mean_after) * (mean_before - mean_after) AS strength
+  FROM sides WHERE a > 0 AND b > 0)
+SELECT url, day AS shift_day, mean_before, mean_after, strength FROM splits
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY strength DESC, day) = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,6 +45,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so nothing before it is computed again."""
+    out = fresh_path(df.sparkSession, label)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote itself in this run, wherever Spark keeps it."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

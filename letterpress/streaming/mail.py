@@ -1,35 +1,23 @@
 """Running mail counts per month and sender over an archive read as a stream.
 
 The stream keeps the running count of each (month, email) in the state
-store and emits the pairs that changed in each micro-batch. Those changes
-are appended to ``<table>/changes``, partitioned by micro-batch id; the
-current counts are the latest change of each pair. A micro-batch replayed
-after a failure carries the same id and the same counts, so the result is
-the same however often the query is stopped and restarted.
-
-``compact_stream_counts`` folds the changes into a snapshot
-(``<table>/snapshots/…``, recorded in ``<table>/_snapshots``); readers then
-take the latest snapshot plus only the changes of later micro-batches,
-which partition pruning finds without scanning the older ones. Nothing is
-deleted.
+store and emits the pairs that changed in each micro-batch. The current
+counts are the latest change of each pair.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from letterpress.plans.mail import project_month_sender
+from letterpress.streaming.changes import ChangeTable, compact_changes, current_rows, latest_of, start_changes
 from letterpress.tables import MAIL_SCHEMA
 
 KEYS = ["month", "email"]
-CHANGE_SCHEMA = "month STRING, email STRING, mail_count BIGINT, batch_id BIGINT"
-SNAPSHOT_LOG_SCHEMA = "upto BIGINT, data_dir STRING"
+MAIL_COUNTS = ChangeTable("month STRING, email STRING, mail_count BIGINT", latest_of(KEYS, ["mail_count"]))
 
 
 def mail_count_stream(
@@ -53,70 +41,14 @@ def mail_count_stream(
         .agg(F.count(F.lit(1)).alias("mail_count"))
     )
 
-    def append_changes(changes: DataFrame, batch_id: int) -> None:
-        (
-            changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("append")
-            .partitionBy("batch_id")
-            .parquet(f"{table}/changes")
-        )
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_changes)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    try:
-        log = spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{table}/_snapshots")
-    except AnalysisException:
-        return -1, None
-    last = log.orderBy(F.col("upto").desc()).limit(1).collect()
-    return (last[0]["upto"], last[0]["data_dir"]) if last else (-1, None)
-
-
-def _changes_after(spark: SparkSession, table: str, upto: int) -> DataFrame:
-    try:
-        changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/changes")
-    except AnalysisException:
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    return changes.where(F.col("batch_id") > upto)
+    return start_changes(counts.writeStream.outputMode("update"), table, checkpoint, available_now)
 
 
 def read_stream_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current ``(month, email, mail_count)``: the latest change of each pair."""
-    return _bounded_counts(spark, table, None)
+    return current_rows(spark, table, MAIL_COUNTS)
 
 
 def compact_stream_counts(spark: SparkSession, table: str) -> int:
-    """Fold all changes so far into a new snapshot; returns the last micro-batch it covers.
-
-    Safe beside a running stream: the snapshot covers micro-batches up to
-    the greatest id it read, and later ones stay in the change table.
-    """
-    upto, _ = _latest_snapshot(spark, table)
-    newest = _changes_after(spark, table, upto).agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return upto
-    bounded = _bounded_counts(spark, table, newest)
-    data_dir = f"{table}/snapshots/upto-{newest:09d}-{uuid.uuid4().hex}"
-    bounded.write.parquet(data_dir)
-    entry = spark.createDataFrame([(newest, data_dir)], SNAPSHOT_LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{table}/_snapshots")
-    return newest
-
-
-def _bounded_counts(spark: SparkSession, table: str, newest: int | None) -> DataFrame:
-    upto, snapshot_dir = _latest_snapshot(spark, table)
-    changes = _changes_after(spark, table, upto)
-    if newest is not None:
-        changes = changes.where(F.col("batch_id") <= newest)
-    if snapshot_dir:
-        snapshot = spark.read.parquet(snapshot_dir).withColumn("batch_id", F.lit(upto).cast("long"))
-        changes = snapshot.unionByName(changes)
-    return changes.groupBy(*KEYS).agg(F.max_by("mail_count", "batch_id").alias("mail_count"))
+    """Fold all changes so far into a new snapshot; returns the last micro-batch it covers."""
+    return compact_changes(spark, table, MAIL_COUNTS)

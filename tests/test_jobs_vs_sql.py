@@ -8,7 +8,8 @@ from letterpress import jobs
 from letterpress.functions import mail as mail_fn
 from letterpress.operators import aggregates, terms
 from letterpress.plans import mail as mail_plans
-from letterpress.plans import discussions, metrics, rides, tfidf, threads, trends
+from letterpress.plans import discussions, fleet, metrics, people, rides, tfidf, threads, trends
+from letterpress.streaming import dispatch
 from letterpress.streaming import rides as ride_streams
 from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
@@ -58,6 +59,12 @@ CASES = {
     "reply_threads": (jobs.reply_threads_job, threads.REPLY_THREADS_SQL),
     "mail_thread_summary": (jobs.mail_thread_summary_job, discussions.MAIL_THREAD_SUMMARY_SQL),
     "metric_change_by_url": (jobs.metric_change_by_url_job, trends.METRIC_CHANGE_BY_URL_SQL),
+    "metric_shift_by_url": (jobs.metric_shift_by_url_job, trends.METRIC_SHIFT_BY_URL_SQL),
+    "reply_triangles": (jobs.reply_triangles_job, people.REPLY_TRIANGLES_SQL),
+    "taxi_idle_periods": (jobs.taxi_idle_periods_job, fleet.TAXI_IDLE_PERIODS_SQL),
+    "ride_duration_forecast": (jobs.ride_duration_forecast_job, fleet.RIDE_DURATION_FORECAST_SQL),
+    "long_ride_alerts": (jobs.long_ride_alerts_job, dispatch.LONG_RIDE_ALERTS_SQL),
+    "ride_demand_by_area": (jobs.ride_demand_by_area_job, dispatch.RIDE_DEMAND_SQL),
     "reply_latency_by_month": (jobs.reply_latency_by_month_job, mail_plans.REPLY_LATENCY_BY_MONTH_SQL),
 }
 

@@ -47,6 +47,7 @@ from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
 from letterpress.plans.threads import reply_threads
 from letterpress.plans.trends import metric_change_by_url, metric_shift_by_url
+from letterpress.plans.word_sets import mail_word_sets
 from letterpress.plans.xml import read_xml_records
 from letterpress.session import fresh_path
 from letterpress.sinks.text import read_lines, sink_lines, sink_tuple_text
@@ -273,6 +274,11 @@ def document_frequency_approx_job(spark: SparkSession, tables_dir: str) -> DataF
     return document_frequency_approx(mail_terms(_mail_texts(spark, tables_dir)))
 
 
+def mail_word_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of words that at least a twentieth of all mails have in common."""
+    return mail_word_sets(_mails(spark, tables_dir))
+
+
 def corpus_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of mail rows, the N of TF-IDF."""
     return corpus_size(_mails(spark, tables_dir))

@@ -26,12 +26,15 @@ def mail_author_rank(mails: DataFrame, passed_on: float = PASSED_ON, tolerance:
     replied nor were replied to have no row.
 
     What is shared out equally is the same for all, so scores are in proportion to
-    the total of ``1 + p + p² + …`` over all chains of replies that lead to an
-    address. The terms are added round by round. Once a term is below ``tolerance``
-    for every address, all later ones together are below ``tolerance`` times the total, so
-    the rounds stop. Every few rounds are written to the shared folder and the ones before
-    removed. A round is one join with the reply pairs and one grouped sum with a
-    partial sum in each task, so an address that draws a third of all replies is folded first.
+    ``1 + p + p² + …``, summed over all chains of replies that lead to an address. The terms
+    are added round by round. Once a term is within ``tolerance`` of 0 for every
+    address, all later ones together are within ``tolerance`` times the total, so the
+    rounds stop. After the first few, terms shrink by about the same factor, so the
+    rest of the series is added at once and the next rounds correct what that left over.
+
+    Every few rounds are written to the shared folder and the ones before removed. A
+    round is one join with the reply pairs and one grouped sum with a partial sum in each
+    task, so an address that draws a third of all replies is folded first.
     """
     spark = mails.sparkSession
     pairs = keep(reply_pair_counts(mails), "reply-pairs")
@@ -46,25 +49,35 @@ def mail_author_rank(mails: DataFrame, passed_on: float = PASSED_ON, tolerance:
     )
     people = pairs.select(F.explode(F.array("parent_email", "reply_email")).alias("email")).distinct()
     one, none = F.lit(1.0), F.lit(0.0)
-    state, folder = people.select("email", one.alias("total"), one.alias("term")), None
+    state, folder = people.select("email", one.alias("total"), one.alias("term"), none.alias("last")), None
+    ahead, is_series = 0.0, True
     while True:
         for _ in range(ROUNDS_PER_WRITE):
-            passed = (F.col("term") * F.col("share")).alias("term")
-            moved = state.join(shares, "email").select(F.col("to").alias("email"), passed)
+            moved = state.join(shares, "email").select(
+                F.col("to").alias("email"), (F.lit(1 + ahead) * F.col("term") * F.col("share")).alias("term")
+            )
             state = (
-                state.select("email", "total", none.alias("term"))
-                .union(moved.select("email", F.col("term").alias("total"), "term"))
+                state.select("email", "total", (F.lit(-ahead) * F.col("term")).alias("term"), F.col("term").alias("last"))
+                .union(moved.select("email", "term", "term", none))
                 .groupBy("email")
-                .agg(F.sum("total").alias("total"), F.sum("term").alias("term"))
+                .agg(F.sum("total").alias("total"), F.sum("term").alias("term"), F.sum("last").alias("last"))
             )
+            ahead = 0.0
         seen, before, folder = Observation(), folder, fresh_path(spark, "author-rank")
         schema = state.schema
-        state.observe(seen, F.max("term").alias("term"), F.sum("total").alias("total")).write.parquet(folder)
+        state.observe(
+            seen,
+            F.max(F.abs("term")).alias("largest"),
+            *[F.sum(c).alias(c) for c in ("total", "term", "last")],
+        ).write.parquet(folder)
         state = spark.read.schema(schema).parquet(folder)
         if before:
             remove_folder(spark, before)
-        if (seen.get["term"] or 0) < tolerance:
-            return state.select("email", (F.col("total") / F.lit(seen.get["total"])).alias("score"))
+        found = seen.get
+        if (found["largest"] or 0) < tolerance:
+            return state.select("email", (F.col("total") / F.lit(found["total"])).alias("score"))
+        if is_series:
+            ahead, is_series = found["term"] / (found["last"] - found["term"]), False
 
 
 def reply_triangles(mails: DataFrame) -> DataFrame:

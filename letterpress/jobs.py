@@ -42,6 +42,7 @@ from letterpress.plans import mail as mail_plans
 from letterpress.plans import metrics as metric_plans
 from letterpress.plans.discussions import mail_thread_summary
 from letterpress.plans.fleet import ride_duration_forecast, taxi_idle_periods
+from letterpress.plans.hot_spots import pickup_hot_spots
 from letterpress.plans.people import mail_author_rank, reply_triangles
 from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
@@ -384,6 +385,11 @@ def taxi_idle_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi_idle_periods(_rides(spark, tables_dir))
 
 
+def pickup_hot_spots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas of the city where taxi pickups crowd together."""
+    return pickup_hot_spots(_rides(spark, tables_dir))
+
+
 def ride_duration_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride's expected duration from earlier rides between the same areas, and the real one."""
     return ride_duration_forecast(_rides(spark, tables_dir))

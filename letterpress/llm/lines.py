@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letterpress.llm.tables import keep, read_table
+from letterpress.llm.tables import keep, read_table, settled
 
 #: Edits by which a near line may differ.
 MAX_EDITS = 1
@@ -116,17 +116,8 @@ def without(lines: str, drops: str) -> Column:
     return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(drops)), run)), "\n")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``docs`` with repeated lines taken out of the text, and ``lines_dropped``.
-
-    Lines of fewer than 20 characters count as repeated only within their own
-    text, and blank lines never do. A text whose every line was repeated becomes
-    empty. Null and empty texts stay as they are. Rows that repeat an id and its
-    text count as one and keep the same lines. An existing column
-    ``lines_dropped`` is replaced.
-    """
+def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str) -> DataFrame:
+    """``(_id, _text_key, _drops)``: the positions of repeated lines in each text that has any."""
     rows = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
@@ -149,7 +140,7 @@ def drop_repeated_lines(
         .where("times > 1 or near")
         .select("line_key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     )
-    drops = (
+    return (
         lines.select("id", "text_key", "pos", "line_key")
         .join(repeated, "line_key")
         .where(F.col("near") | (F.struct("id", "text_key", "pos") != F.col("first")))
@@ -157,6 +148,22 @@ def drop_repeated_lines(
         .agg(F.array_sort(F.collect_set("pos")).alias("_drops"))
         .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), "_drops")
     )
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with repeated lines taken out of the text, and ``lines_dropped``.
+
+    Lines of fewer than 20 characters count as repeated only within their own
+    text, and blank lines never do. A text whose every line was repeated becomes
+    empty. Null and empty texts stay as they are. Rows that repeat an id and its
+    text count as one and keep the same lines. An existing column
+    ``lines_dropped`` is replaced.
+    """
+    drops = settled(
+        docs.sparkSession, lambda: _repeated_places(docs, max_edits, id_col, text_col), "repeated-lines"
+    )
     joined = docs.join(
         drops.hint("shuffle_hash"),
         F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key")),

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from letterpress.llm.tables import keep, read_table
+from letterpress.llm.tables import keep, read_table, settled
 from letterpress.llm.words import WordHashes, mix, split_words
 from letterpress.operators.components import connected_components
 
@@ -36,6 +36,8 @@ BAND_GROWTH = 1.4
 #: Fewest 64-bit parts of the sketch of a whole set, and the most shingles for each part.
 WHOLE_PARTS = 8
 SHINGLES_PER_PART = 128
+#: In how many passes segments with several holders are found.
+SEGMENT_PASSES = 4
 #: Sets, and shingles in them, that a block of a group holds on average at most.
 BLOCK_SETS = 500
 BLOCK_SHINGLES = 2_000_000
@@ -244,23 +246,28 @@ def _links_of_sets(joined: DataFrame, sets: DataFrame, copies: DataFrame, percen
     return counted.groupBy("id", "component").agg(F.sum("links").alias("links"))
 
 
-def similar_groups(
-    docs: DataFrame,
-    words: int = 5,
-    percent: int = 80,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """``(doc_id, n_shingles, class_id, component_id, n_links)`` per record.
+def _shared_segments(sets: DataFrame) -> DataFrame:
+    """``(id, segment)`` for each segment that at least two sets hold.
 
-    Records link when their sets of ``words``-word shingles have at least
-    ``percent`` hundredths of their union in common. ``class_id`` is the smallest
-    id with an equal set, ``component_id`` the smallest id that links reach,
-    and ``n_links`` the number of other ids that a record links with itself. A null text or one without words has an empty set and links with nothing; a
-    text shorter than a shingle counts whole. Ids must not be null, and an id
-    stands for one text; rows may occur repeatedly. An empty table gives an empty
-    result.
+    Most segments have one holder only. They are found out in several passes, each over
+    its own share of all segments, so the shuffle files of a pass take as much less disk.
     """
+    found = None
+    for k in range(SEGMENT_PASSES):
+        held = sets.select("id", F.explode("segments").alias("segment"))
+        held = held.where(F.pmod("segment", F.lit(SEGMENT_PASSES)) == k)
+        repeated = held.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
+        # A row that occurs twice must not count twice: its id would cancel out later.
+        shared = held.join(repeated, "segment", "left_semi").select("id", "segment").distinct()
+        shared = keep(shared, "shared-segments-pass")
+        found = shared if found is None else found.union(shared)
+    return found
+
+
+def _grouped(
+    docs: DataFrame, words: int, percent: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All records with their set sizes, copies of equal sets, sets with a near one, and their groups."""
     all_docs = keep(
         docs.select(
             F.col(id_col).alias("id"), _sketches(words, percent)(F.col(text_col).cast("binary")).alias("s")
@@ -280,11 +287,8 @@ def similar_groups(
         "set-copies",
     )
     first = sketched.join(copies, "id", "left_anti")
-    held = first.select("id", F.explode("segments").alias("segment"))
-    repeated = held.groupBy("segment").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b")
-    # A row that occurs twice must not count twice: its id would cancel out below.
-    holders = held.join(repeated, "segment", "left_semi").select("id", "segment").distinct()
-    holders = keep(holders, "shared-segments")
+    holders = _shared_segments(first)
+    all_docs = keep(all_docs.drop("segments"), "set-sizes")
     # Near copies share many segments; of those held by the same sets, one is enough.
     enough = (
         holders.groupBy("segment")
@@ -345,6 +349,44 @@ def similar_groups(
     more = keep(_similar(keep(apart, "candidates"), sets, percent), "links")
     if not more.isEmpty():
         joined = connected_components(links.union(more))
+    return all_docs, copies, sets, joined
+
+
+def near_copies(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(doc_id)`` of all records that links connect with a smaller id, as :func:`similar_groups` has them.
+
+    Links are not counted, so sets within a group are not compared with each other.
+    """
+
+    def build() -> DataFrame:
+        _, copies, _, joined = _grouped(docs, words, percent, id_col, text_col)
+        # A copy has a smaller id with an equal set.
+        others = joined.where("id <> component").select("id")
+        return copies.select("id").union(others).distinct().select(F.col("id").alias("doc_id"))
+
+    return settled(docs.sparkSession, build, "near-copies")
+
+
+def similar_groups(
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``(doc_id, n_shingles, class_id, component_id, n_links)`` per record.
+
+    Records link when their sets of ``words``-word shingles have at least
+    ``percent`` hundredths of their union in common. ``class_id`` is the smallest
+    id with an equal set, ``component_id`` the smallest id that links reach,
+    and ``n_links`` the number of other ids that a record links with itself. A null text or one without words has an empty set and links with nothing; a
+    text shorter than a shingle counts whole. Ids must not be null, and an id
+    stands for one text; rows may occur repeatedly. An empty table gives an empty
+    result.
+    """
+    all_docs, copies, sets, joined = _grouped(docs, words, percent, id_col, text_col)
     classes = _links_of_sets(joined, sets, copies, percent).withColumnRenamed("id", "class_id")
     classes = classes.join(copies.select("class_id", "c").distinct(), "class_id", "full")
     return (

@@ -3,26 +3,64 @@
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from letterpress.session import fresh_path
+from letterpress.session import fresh_path, remove_folder
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Has Spark remove a query's shuffle files as soon as the query is done.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders written by :func:`keep`, by the calls of :func:`settled` they belong to.
+_written: list[list[str]] = []
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The result has no lineage to recompute: a lost executor costs the tasks it
     was running, not the work that led to this table.
     """
-    out = fresh_path(df.sparkSession, label)
-    df.write.parquet(out)
-    return df.sparkSession.read.schema(df.schema).parquet(out)
+    spark = df.sparkSession
+    out = fresh_path(spark, label)
+    if _written:
+        _written[-1].append(out)
+    with _setting(spark, SHUFFLE_CLEANUP, "true"):
+        df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Keep what ``build`` returns, and remove the tables that it kept on the way there."""
+    _written.append([])
+    try:
+        result = build()
+    finally:
+        steps = _written.pop()
+    result = keep(result, label)
+    for folder in steps:
+        remove_folder(spark, folder)
+    return result
 
 
 def shared_object(spark: SparkSession, value):

@@ -13,7 +13,7 @@ from letterpress.llm.contamination import contamination, is_contaminated
 from letterpress.llm.language import fit_languages, identified
 from letterpress.llm.lines import drop_repeated_lines
 from letterpress.llm.pieces import encode_documents
-from letterpress.llm.similarity import similar_groups
+from letterpress.llm.similarity import near_copies
 from letterpress.llm.tables import keep, read_table
 
 
@@ -44,8 +44,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(near_copies(docs), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

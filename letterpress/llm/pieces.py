@@ -2,13 +2,19 @@
 
 The model file is parsed, and its normaliser, white-space marker, scores, merges
 and byte fallback are rebuilt as a ``tokenizers`` pipeline, which encodes batches
-on several threads. Every text can be encoded by the original library as well,
-to show that both give the same ids.
+on several threads. The original library can encode everything as well, to show
+that both give the same ids.
+
+Where no piece of the model reaches across the start of a word, the ids of a text
+are those of its words in a row. Then each distinct word is encoded, compared and
+decoded once, and every text is put together from its words.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,9 @@ MARKER = "▁"
 CALL_CHARACTERS = 500_000
 #: Threads of one Python worker.
 THREADS = 2
+#: Most words, and characters in them, that one task remembers besides those of the texts at hand.
+REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARACTERS = 20_000_000
 
 ENCODED = "struct<ids:array<int>,same_ids:boolean,restored:boolean>"
 
@@ -43,13 +52,36 @@ def merges_of(pieces: dict[str, int], scores: dict[str, float]) -> list[tuple[st
     return [(left, right) for *_, left, right in sorted(ranked)]
 
 
+def parsed(model: bytes):
+    from sentencepiece import sentencepiece_model_pb2
+
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.ParseFromString(model)
+    return proto
+
+
+def crosses_words(proto) -> bool:
+    """Whether a piece of the model reaches across the start of a word."""
+    return any(MARKER in p.piece.lstrip(MARKER) for p in proto.pieces)
+
+
+def takes_words_singly(proto) -> bool:
+    """Whether the ids of a text are always those of its words in a row.
+
+    The text must also reach the model as it is: normalisation can join words, and
+    without byte fallback unknown characters next to each other become one piece.
+    """
+    spec, trainer = proto.normalizer_spec, proto.trainer_spec
+    as_is = spec.add_dummy_prefix and not spec.precompiled_charsmap and not spec.remove_extra_whitespaces
+    return as_is and trainer.byte_fallback and trainer.model_type == trainer.BPE and not crosses_words(proto)
+
+
 def build_tokenizer(model: bytes):
     """A ``tokenizers`` pipeline equal to a serialised SentencePiece model (BPE or unigram)."""
     from sentencepiece import sentencepiece_model_pb2
     from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-    proto = sentencepiece_model_pb2.ModelProto()
-    proto.ParseFromString(model)
+    proto = parsed(model)
     kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
     ids = {p.piece: i for i, p in enumerate(proto.pieces)}
     in_text = {p.piece: p.score for p in proto.pieces if p.type in (kinds.NORMAL, kinds.USER_DEFINED)}
@@ -81,8 +113,7 @@ def build_tokenizer(model: bytes):
         steps.append(normalizers.Prepend(MARKER))
     steps.append(normalizers.Replace(" ", MARKER))
     tokenizer.normalizer = normalizers.Sequence(steps)
-    if not any(MARKER in piece.lstrip(MARKER) for piece in in_text):
-        # No piece reaches across the start of a word, so words can be encoded (and remembered) singly.
+    if not crosses_words(proto):
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")
     restore = [decoders.Metaspace(MARKER, "never"), decoders.ByteFallback(), decoders.Fuse()]
     if spec.add_dummy_prefix:
@@ -104,6 +135,68 @@ def in_calls(texts: list[str]):
         yield run
 
 
+class TextEncoder:
+    """Encodes whole texts, and compares and decodes each of them."""
+
+    def __init__(self, model: bytes, compare: bool, threads: int):
+        self.tokenizer, self.original, self.threads = build_tokenizer(model), None, threads
+        if compare:
+            import sentencepiece
+
+            self.original = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool | None], list[bool]]:
+        """For each text its ids (4 bytes each), whether both libraries agree, and whether it is restored."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [i if t else [] for i, t in zip(found, texts, strict=True)]
+        back = self.tokenizer.decode_batch(found, skip_special_tokens=False)
+        same: list[bool | None] = [None] * len(texts)
+        if self.original:
+            expected = self.original.encode(texts, num_threads=self.threads)
+            same = [a == b for a, b in zip(found, expected, strict=True)]
+        restored = [a == b for a, b in zip(back, texts, strict=True)]
+        return [np.array(i, np.int32).tobytes() for i in found], same, restored
+
+
+class WordEncoder(TextEncoder):
+    """The same results from words that are encoded, compared and decoded once each."""
+
+    #: Stands before a word while it is encoded, since white space that starts a text is a case of its own.
+    LEAD = "a"
+    WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
+
+    def __init__(self, model: bytes, compare: bool, threads: int):
+        super().__init__(model, compare, threads)
+        self.lead = len(super().encode([self.LEAD])[0][0])
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids: dict[str, bytes] = {}
+        self.differing: set[str] = set()
+        self.lost: set[str] = set()
+        self.characters = 0
+
+    def learn(self, words: list[str]) -> None:
+        texts = [self.LEAD + w.replace(MARKER, " ") for w in words]
+        for word, ids, same, restored in zip(words, *super().encode(texts), strict=True):
+            self.ids[word] = ids[self.lead :]
+            self.characters += len(word)
+            if same is False:
+                self.differing.add(word)
+            if not restored:
+                self.lost.add(word)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool | None], list[bool]]:
+        split = [self.WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
+        words = set().union(*split)
+        if len(self.ids) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+            self.forget()
+        self.learn([w for w in words if w not in self.ids])
+        same = [self.differing.isdisjoint(s) if self.original else None for s in split]
+        restored = [MARKER not in t and self.lost.isdisjoint(s) for t, s in zip(texts, split, strict=True)]
+        return [b"".join(map(self.ids.__getitem__, s)) for s in split], same, restored
+
+
 def encoded(spark: SparkSession, text_col: str = "text", model_path: str | None = None,
             compare: bool = True, threads: int = THREADS):
     """A column with the piece ids of each whole text: ``ids, same_ids, restored``.
@@ -117,32 +210,22 @@ def encoded(spark: SparkSession, text_col: str = "text", model_path: str | None
         shared = spark.sparkContext.broadcast(file.read())
 
     @arrow_udf(ENCODED)
-    def encode(batches: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        tokenizer = build_tokenizer(shared.value)
-        if compare:
-            import sentencepiece
-
-            original = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        ids, same, restored = [], [], []
-        for texts in in_calls([t or "" for t in batches.to_pylist()]):
-            found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            found = [i if t else [] for i, t in zip(found, texts, strict=True)]
-            back = tokenizer.decode_batch(found, skip_special_tokens=False)
-            restored += [a == b for a, b in zip(back, texts, strict=True)]
-            if compare:
-                expected = original.encode(texts, num_threads=threads)
-                same += [a == b for a, b in zip(found, expected, strict=True)]
-            else:
-                same += [None] * len(texts)
-            ids += [np.array(i, np.int32) for i in found]
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-        values = np.concatenate([*ids, np.zeros(0, np.int32)])
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-             pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())],
-            names=["ids", "same_ids", "restored"],
-        )
+        kind = WordEncoder if takes_words_singly(parsed(shared.value)) else TextEncoder
+        encoder = kind(shared.value, compare, threads)
+        for batch in batches:
+            ids, same, restored = [], [], []
+            for texts in in_calls([t or "" for t in batch.to_pylist()]):
+                for column, found in zip((ids, same, restored), encoder.encode(texts), strict=True):
+                    column += found
+            offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+            values = np.frombuffer(b"".join(ids), np.int32)
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                 pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())],
+                names=["ids", "same_ids", "restored"],
+            )
 
     return encode(F.col(text_col))
 
@@ -163,10 +246,15 @@ def decoded(spark: SparkSession, ids_col: str = "ids", model_path: str | None =
 
 
 def encode_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the columns ``piece_ids``, ``same_ids`` and ``restored`` of each text."""
-    new = {"piece_ids": "ids", "same_ids": "same_ids", "restored": "restored"}
-    found = docs.select("*", encoded(docs.sparkSession, text_col).alias("_encoded"))
-    return found.withColumns({c: F.col(f"_encoded.{f}") for c, f in new.items()}).drop("_encoded")
+    """``docs`` with the columns ``piece_ids``, ``same_ids`` and ``restored`` of each text.
+
+    Columns that have these names already are replaced; all others stay.
+    """
+    found = docs.withColumn("piece_ids", encoded(docs.sparkSession, text_col))
+    return found.withColumns(
+        {c: F.col(f"piece_ids.{f}") for c, f in
+         (("same_ids", "same_ids"), ("restored", "restored"), ("piece_ids", "ids"))}
+    )
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:

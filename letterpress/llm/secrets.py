@@ -81,12 +81,15 @@ def candidate_spans(text: str | None) -> list[dict]:
     ]
     found += [_span(m.start(), "access", m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [_span(m.start(), "hex", m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(s["start"], s["stop"]) for s in found]
-    found += [
-        _span(m.start(), "value", m.end(), m[0])
-        for m in BARE.finditer(text)
-        if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)
-    ]
+    # Both lists rise, so one pass over them tells which bare values touch a span.
+    taken = sorted((s["start"], s["stop"]) for s in found)
+    passed = reached = 0
+    for m in BARE.finditer(text):
+        while passed < len(taken) and taken[passed][0] < m.end():
+            reached = max(reached, taken[passed][1])
+            passed += 1
+        if reached <= m.start() and DIGIT.search(m[0]):
+            found.append(_span(m.start(), "value", m.end(), m[0]))
     return sorted(found, key=lambda s: (s["start"], s["rank"], s["stop"]))
 
 

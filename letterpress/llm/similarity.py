@@ -70,13 +70,12 @@ def band_start(size: int) -> tuple[int, int]:
 
 
 def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the sketch segments of a set, in its own band and, if it can match there, the next."""
+    """Keys of the sketch segments of a set, in its own band and all higher ones where it can match."""
     n = len(shingles)
     keys = []
-    first, after = band_start(n)
-    bands = [(first, after)]
-    if n * 100 // percent >= after:
-        bands.append(band_start(after))
+    bands = [band_start(n)]
+    while n * 100 // percent >= bands[-1][1]:
+        bands.append(band_start(bands[-1][1]))
     for first, after in bands:
         # Sets a and b with intersection i are similar from i >= p (a + b) / (100 + p) on.
         segments = 2 * (after - 1) * (100 - percent) // (100 + percent) + 1
@@ -268,6 +267,8 @@ def _grouped(
     docs: DataFrame, words: int, percent: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """All records with their set sizes, copies of equal sets, sets with a near one, and their groups."""
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100: sketches of sets further apart in size are not compared")
     all_docs = keep(
         docs.select(
             F.col(id_col).alias("id"), _sketches(words, percent)(F.col(text_col).cast("binary")).alias("s")
@@ -381,8 +382,9 @@ def similar_groups(
     Records link when their sets of ``words``-word shingles have at least
     ``percent`` hundredths of their union in common. ``class_id`` is the smallest
     id with an equal set, ``component_id`` the smallest id that links reach,
-    and ``n_links`` the number of other ids that a record links with itself. A null text or one without words has an empty set and links with nothing; a
-    text shorter than a shingle counts whole. Ids must not be null, and an id
+    and ``n_links`` the number of other ids that a record links with itself.
+    ``percent`` is 50 at least. A null text or one without words has an empty set
+    and links with nothing; a text shorter than a shingle counts whole. Ids must not be null, and an id
     stands for one text; rows may occur repeatedly. An empty table gives an empty
     result.
     """

@@ -1,11 +1,12 @@
 """Exact top-k inner products by MaxScore.
 
 Every component of a vector is a term with a weight. In each shard of the
-vectors, the largest contribution of every query term is known. Terms whose
-contributions together cannot lift a vector into the current top k are not
-essential: the others are added up for all vectors of the shard, and only
-vectors that can still compete are probed for the rest. The shards' best are
-merged at the end. The result is exact.
+vectors, the least and the largest contribution of every query term are known.
+The weakest terms, which together cannot lift a vector to the k-th best score
+so far, are not essential: only the others are added up for all vectors, and the
+weak ones are probed, strongest first, for the vectors that can still compete.
+The bar rises as results come in, so ever more terms are not essential. The
+shards' best are merged at the end. The result is exact.
 
 Queries and vectors are dealt into blocks by hash; each task scores one block of
 queries against one shard, so memory is bounded whatever the number of vectors.
@@ -36,34 +37,52 @@ class Shard:
         self.postings = np.ascontiguousarray(vectors[order].T)
         self.most = self.postings.max(axis=1)
         self.least = self.postings.min(axis=1)
+        self.weights_read = 0
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k vectors that score highest, equal scores by smaller id."""
-        bounds = np.maximum(query * self.most, query * self.least)
-        terms = np.argsort(-np.abs(query) * (self.most - self.least), kind="stable")
-        # What the terms from each place on can add at most.
-        rest = np.concatenate([np.cumsum(bounds[terms][::-1])[::-1], [0]])
-        # Fully scored vectors, a few times k of them, set the bar.
-        few = query @ self.postings[:, : 8 * k + 1]
-        few = few[self.ids[: 8 * k + 1] != query_id]
-        bar = np.partition(few, len(few) - k)[len(few) - k] if len(few) >= k else None
-        rows, scores, done = np.flatnonzero(self.ids != query_id), None, 0
-        for until in (len(terms) // 2, 3 * len(terms) // 4, len(terms)):
-            if until == done:
-                continue
-            part = terms[done:until]
-            weights = self.postings[part]
-            if scores is None:
-                scores = (query[part] @ weights)[rows]
-            else:
-                scores = scores + query[part] @ weights[:, rows]
-            done = until
-            if bar is not None:
-                able = scores + rest[done] >= bar
-                rows, scores = rows[able], scores[able]
-        scores = np.zeros(len(rows)) if scores is None else scores
-        first = np.lexsort((rows, -scores))[:k]
-        return self.ids[rows[first]], scores[first]
+        sides = query * self.least, query * self.most
+        low = np.minimum(*sides)
+        bounds = np.maximum(*sides) - low
+        terms = np.argsort(bounds, kind="stable")
+        # What the weakest terms, by their number, add at most to the least score a vector can have.
+        reach = np.concatenate([[0], np.cumsum(bounds[terms])])
+        least = low.sum()
+        rows, scores = np.zeros(0, np.int64), np.zeros(0, self.postings.dtype)
+        first, size = 0, 8 * k
+        while first < len(self.ids):
+            bar = scores[-1] - least if len(scores) == k else 0
+            weak = max(0, int(np.searchsorted(reach, bar)) - 1)
+            if weak == len(terms) > 0:
+                break  # all terms together stay below the bar
+            found, sums = self._competing(query, low, terms, reach, weak, bar, slice(first, first + size))
+            own = self.ids[found] != query_id
+            rows, scores = np.concatenate([rows, found[own]]), np.concatenate([scores, sums[own] + least])
+            order = np.lexsort((rows, -scores))[:k]
+            rows, scores = rows[order], scores[order]
+            first, size = first + size, 2 * size
+        return self.ids[rows], scores
+
+    def _competing(
+        self, query: np.ndarray, low: np.ndarray, terms: np.ndarray, reach: np.ndarray, weak: int, bar: float, run: slice
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Vectors of a run that reach the bar, with their scores above the least possible one."""
+        strong = terms[weak:]
+        weights = self.postings[strong, run]
+        self.weights_read += weights.size
+        scores = query[strong] @ weights - low[strong].sum()
+        rows = np.arange(run.start, run.start + len(scores))
+        while True:
+            able = scores + reach[weak] >= bar
+            rows, scores = rows[able], scores[able]
+            if not weak or not len(rows):
+                return rows, scores
+            # Half of the terms that are left, the stronger ones, then those that still compete.
+            part = terms[weak // 2 : weak]
+            weights = self.postings[part[:, None], rows]
+            self.weights_read += weights.size
+            scores = scores + query[part] @ weights - low[part].sum()
+            weak //= 2
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
@@ -110,7 +129,7 @@ def top_products(
             )
             questions, known = _matrix(asked, width), _matrix(held, width)
             largest = float(np.abs(questions).max(initial=0)) * float(np.abs(known).max(initial=0))
-            if largest * max(1, width) < 2**53:
+            if 4 * largest * max(1, width) < 2**53:
                 questions, known = questions.astype(float), known.astype(float)
             shard = Shard(held.column("vec_id").to_numpy(), known)
             for query_id, query in zip(asked.column("vec_id").to_pylist(), questions, strict=True):

@@ -13,10 +13,14 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from xxhash import xxh3_64_hexdigest
+
 from letterpress.llm.tables import keep, read_table
+from letterpress.session import shared_dir
 
 SLOTS = 8192
 
@@ -98,6 +102,30 @@ def read_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return {r["virtual_slot"]: r["shard"] for r in rows}
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of a slot map stored below ``path``; 0 if there is none yet."""
+    try:
+        return spark.read.parquet(path).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
+def maintained_map(spark: SparkSession, path: str, loads: dict[int, int], shards: int) -> dict[int, int]:
+    """The stored slot map below ``path``, edited where today's bytes per slot ask for it.
+
+    The first call deals the slots out. Later ones move only the slots that bring
+    the shards back to near-equal sizes, and store each edit as the next version.
+    """
+    version = newest_version(spark, path)
+    stored = read_slot_map(spark, path, version) if version else {}
+    placed = rebalanced_map(stored, loads, shards) if stored else balanced_map(loads, shards)
+    if placed != stored:
+        write_slot_map(spark, path, version + 1, placed)
+    return placed
+
+
 def slot_loads(sized: DataFrame) -> dict[int, tuple[int, int]]:
     """Bytes and records of each virtual slot of a table with ``virtual_slot`` and ``size``."""
     found = sized.groupBy("virtual_slot").agg(F.sum("size").alias("b"), F.count("*").alias("n"))
@@ -111,13 +139,15 @@ def shard_documents(
     slot_map: dict[int, int] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    map_path: str | None = None,
 ) -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot, virtual_slot)`` per record.
 
     ``size`` is the text's UTF-8 bytes plus one, ``slot`` the record's place in
     its shard, counted from 0 without gaps by virtual slot and id. Without
     ``slot_map`` the slots are dealt out for near-equal bytes; with one, its
-    slots keep their shards and only unknown slots are placed. A null text
+    slots keep their shards and only unknown slots are placed. With ``map_path`` the
+    map is the one that :func:`maintained_map` keeps there. A null text
     counts no bytes and has the checksum of an empty text. An empty table gives
     an empty result; columns other than the two named take no part.
 
@@ -136,7 +166,9 @@ def shard_documents(
     )
     loads = slot_loads(sized)
     bytes_of = {slot: held for slot, (held, _) in loads.items()}
-    if slot_map is None:
+    if map_path is not None:
+        placed = maintained_map(docs.sparkSession, map_path, bytes_of, shards)
+    elif slot_map is None:
         placed = balanced_map(bytes_of, shards)
     else:
         placed = rebalanced_map(slot_map, bytes_of, shards, tolerance=float("inf"))
@@ -179,8 +211,13 @@ def write_shards(docs: DataFrame, placed: dict[int, int], path: str, slots: int
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in 16 shards of near-equal bytes."""
-    placed = shard_documents(read_table(spark, tables_dir, "documents"), shards=16)
+    """Every document's place in 16 shards of near-equal bytes.
+
+    The slot map of each folder of tables is kept in the shared folder, so when the
+    table has grown, most documents stay in their shards.
+    """
+    map_path = f"{shared_dir(spark)}/slot-map-{xxh3_64_hexdigest(tables_dir.rstrip('/'))}"
+    placed = shard_documents(read_table(spark, tables_dir, "documents"), shards=16, map_path=map_path)
     return placed.select(
         "doc_id",
         "size",

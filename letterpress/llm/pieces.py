@@ -32,6 +32,8 @@ THREADS = 2
 #: Most words, and characters in them, that one task remembers besides those of the texts at hand.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_CHARACTERS = 20_000_000
+#: New words that are encoded in one text.
+WORDS_AT_ONCE = 1000
 
 ENCODED = "struct<ids:array<int>,same_ids:boolean,restored:boolean>"
 
@@ -168,6 +170,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, model: bytes, compare: bool, threads: int):
         super().__init__(model, compare, threads)
         self.lead = len(super().encode([self.LEAD])[0][0])
+        self.starts = np.array([p.piece.startswith(MARKER) for p in parsed(model).pieces])
         self.forget()
 
     def forget(self) -> None:
@@ -177,10 +180,22 @@ class WordEncoder(TextEncoder):
         self.characters = 0
 
     def learn(self, words: list[str]) -> None:
-        texts = [self.LEAD + w.replace(MARKER, " ") for w in words]
-        for word, ids, same, restored in zip(words, *super().encode(texts), strict=True):
+        """Remember new words, many in one text; those of a text with any difference are looked at singly."""
+        self.characters += sum(map(len, words))
+        # Behind a single marker, only the first piece of a word starts with one.
+        plain = [w for w in words if len(w) > 1 and w[1] != MARKER]
+        single = [w for w in words if len(w) == 1 or w[1] == MARKER]
+        runs = [plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        texts = ["".join(run)[1:].replace(MARKER, " ") for run in runs]
+        for run, ids, same, restored in zip(runs, *super().encode(texts), strict=True):
+            edges = np.append(4 * np.flatnonzero(self.starts[np.frombuffer(ids, np.int32)]), len(ids)).tolist()
+            if same is False or not restored or len(edges) != len(run) + 1:
+                single += run
+            else:
+                self.ids.update(zip(run, map(ids.__getitem__, map(slice, edges, edges[1:])), strict=True))
+        texts = [self.LEAD + w.replace(MARKER, " ") for w in single]
+        for word, ids, same, restored in zip(single, *super().encode(texts), strict=True):
             self.ids[word] = ids[self.lead :]
-            self.characters += len(word)
             if same is False:
                 self.differing.add(word)
             if not restored:

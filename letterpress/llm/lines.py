@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letterpress.llm.tables import keep, read_table, settled
+from letterpress.llm.tables import free_name, keep, read_table, settled
 
 #: Edits by which a near line may differ.
 MAX_EDITS = 1
@@ -117,7 +117,7 @@ def without(lines: str, drops: str) -> Column:
 
 
 def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str) -> DataFrame:
-    """``(_id, _text_key, _drops)``: the positions of repeated lines in each text that has any."""
+    """``(id, text_key, drops)``: the positions of repeated lines in each text that has any."""
     rows = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
@@ -145,8 +145,7 @@ def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str
         .join(repeated, "line_key")
         .where(F.col("near") | (F.struct("id", "text_key", "pos") != F.col("first")))
         .groupBy("id", "text_key")
-        .agg(F.array_sort(F.collect_set("pos")).alias("_drops"))
-        .select(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"), "_drops")
+        .agg(F.array_sort(F.collect_set("pos")).alias("drops"))
     )
 
 
@@ -164,20 +163,17 @@ def drop_repeated_lines(
     drops = settled(
         docs.sparkSession, lambda: _repeated_places(docs, max_edits, id_col, text_col), "repeated-lines"
     )
+    row_id, key, dropped, lines = (free_name(docs, n) for n in ("_id", "_text_key", "_drops", "_lines"))
     joined = docs.join(
-        drops.hint("shuffle_hash"),
-        F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key")),
+        drops.toDF(row_id, key, dropped).hint("shuffle_hash"),
+        F.col(id_col).eqNullSafe(F.col(row_id)) & (F.xxhash64(text_col) == F.col(key)),
         "left",
-    ).withColumn("_lines", F.when(F.col("_drops").isNotNull(), F.split(text_col, "\n")))
+    ).withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split(text_col, "\n")))
+    left = F.when(F.col(dropped).isNull(), F.col(text_col)).otherwise(without(lines, dropped))
     return (
-        joined.withColumn(
-            text_col,
-            F.when(F.col("_drops").isNull(), F.col(text_col)).otherwise(
-                without("_lines", "_drops")
-            ),
-        )
-        .withColumn("lines_dropped", F.coalesce(F.size("_drops"), F.lit(0)))
-        .drop("_id", "_text_key", "_drops", "_lines")
+        joined.withColumn(text_col, left)
+        .withColumn("lines_dropped", F.coalesce(F.size(dropped), F.lit(0)))
+        .drop(row_id, key, dropped, lines)
     )
 
 

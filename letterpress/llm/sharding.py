@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from xxhash import xxh3_64_hexdigest
 
-from letterpress.llm.tables import keep, read_table
+from letterpress.llm.tables import free_name, keep, read_table
 from letterpress.session import shared_dir
 
 SLOTS = 8192
@@ -199,12 +199,13 @@ def write_shards(docs: DataFrame, placed: dict[int, int], path: str, slots: int
 
     Tasks are dealt by virtual slot, so a shard is written by many tasks.
     """
-    where = docs.sparkSession.createDataFrame(sorted(placed.items()), "_slot int, shard int")
+    slot = free_name(docs, "_slot")
+    where = docs.sparkSession.createDataFrame(sorted(placed.items()), "slot int, shard int").toDF(slot, "shard")
     (
-        docs.withColumn("_slot", virtual_slot(id_col, slots))
-        .join(F.broadcast(where), "_slot")
-        .repartition("_slot")
-        .drop("_slot")
+        docs.withColumn(slot, virtual_slot(id_col, slots))
+        .join(F.broadcast(where), slot)
+        .repartition(slot)
+        .drop(slot)
         .write.partitionBy("shard")
         .parquet(path)
     )

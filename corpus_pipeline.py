@@ -14,7 +14,7 @@ from letterpress.llm.language import fit_languages, identified
 from letterpress.llm.lines import drop_repeated_lines
 from letterpress.llm.pieces import encode_documents
 from letterpress.llm.similarity import near_copies
-from letterpress.llm.tables import keep, read_table
+from letterpress.llm.tables import free_name, keep, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     models = fit_languages(docs)
     if models is None:
         return docs
-    found = docs.withColumn("_language", identified(spark, models, "text"))
-    return found.where("_language.accepted").drop("_language")
+    name = free_name(docs, "_language")
+    found = docs.withColumn(name, identified(spark, models, "text"))
+    return found.where(F.col(name)["accepted"]).drop(name)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than one word in twenty comes from the benchmark."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.withColumn("_found", found).where(~is_contaminated(F.col("_found"))).drop("_found")
+    name = free_name(docs, "_found")
+    return docs.withColumn(name, found).where(~is_contaminated(F.col(name))).drop(name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ are split into byte ranges and each record is read whole by exactly one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +41,12 @@ def read_records(
     two records into one when a file split ends just after a record that
     itself ends with the separator's first characters (a body ending in
     ``#`` before ``##//##``). Every value is therefore cut again at the
-    separator, which restores those records; this is exact as long as the
-    split size exceeds the longest record. Spark makes splits of 4 MB
-    (``spark.sql.files.openCostInBytes``) to 128 MB by default; raise the
-    former for longer records.
+    separator, which restores those records.
+
+    Where such a record also fills a whole split, the reader can lose the
+    record behind it, so the job stops with an error there. Spark makes splits
+    of 4 MB (``spark.sql.files.openCostInBytes``) to 128 MB by default; raise
+    the former for longer records. Gzip files are never split.
     """
     if record_sep == "":
         raise ValueError("the record separator must not be empty")
@@ -50,12 +54,28 @@ def read_records(
     reader = spark.read if record_sep is None else spark.read.option("lineSep", record_sep)
     df = reader.text(paths)
     if record_sep is not None and len(record_sep.encode("utf-8")) > 1:
-        df = df.select(F.explode(F.split("value", literal_pattern(record_sep), -1)).alias("value"))
+        df = _recut(df, record_sep)
     if min_partitions:
         df = df.repartition(min_partitions)
     return df
 
 
+def _recut(df: DataFrame, record_sep: str) -> DataFrame:
+    """Values cut again at the separator; fails where the reader may have lost a record."""
+    size = len(record_sep.encode("utf-8"))
+    split = F.col("_metadata.file_block_length")
+    behind = F.col("_metadata.file_size") - F.col("_metadata.file_block_start") - split
+    found = F.split("value", literal_pattern(record_sep), -1)
+    # A split that ends inside the file's last separator may return it as text; no record follows it.
+    at_end = (behind > 0) & (behind < size) & (F.size(found) > 1) & F.col("value").endswith(record_sep)
+    found = F.when(at_end, F.slice(found, 1, F.size(found) - 1)).otherwise(found)
+    records = df.select(F.explode(found).alias("value"), F.when(behind > 0, split).alias("split"))
+    unsafe = F.octet_length("value") + size >= F.col("split")
+    unsafe &= reduce(or_, [F.col("value").endswith(record_sep[:n]) for n in range(1, len(record_sep))])
+    message = "a record fills a whole file split; raise spark.sql.files.openCostInBytes above the longest record"
+    return records.where(F.when(unsafe, F.raise_error(F.lit(message))).otherwise(True)).select("value")
+
+
 def split_fields(df: DataFrame, field_sep: str = MAIL_FIELD_SEP, value_col: str = "value") -> DataFrame:
     """Add ``fields``: the record cut at every literal field separator.
 

@@ -200,3 +200,36 @@ def test_records_ending_like_the_separator_survive_splits(spark, scratch):
             assert got == Counter(records), size
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_records_longer_than_a_split_are_never_lost_in_silence(spark, scratch):
+    import random
+    from collections import Counter
+
+    # Made up for the test: short records around one that may be longer than a split of 40 bytes.
+    rng = random.Random(5)
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    outcomes = Counter()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+        spark.conf.set("spark.sql.files.openCostInBytes", "40")
+        for i in range(60):
+            records = ["".join(rng.choice("abc") for _ in range(rng.randint(0, 12))) + rng.choice(["", "#", "##"])
+                       for _ in range(rng.randint(1, 9))]
+            records.insert(rng.randint(0, len(records)), "L" * rng.randint(20, 60) + rng.choice(["", "#"]))
+            path = os.path.join(scratch, f"{i}.txt")
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write(RS.join(records) + RS)
+            try:
+                got = Counter(r.value for r in read_records(spark, path, RS).collect())
+            except Exception as error:
+                assert "fills a whole file split" in str(error)
+                assert max(map(len, records)) + len(RS) >= 40
+                outcomes["stopped"] += 1
+            else:
+                assert got == Counter(records)
+                outcomes["whole"] += 1
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert outcomes["stopped"] and outcomes["whole"]

@@ -46,6 +46,7 @@ from letterpress.plans.hot_spots import pickup_hot_spots
 from letterpress.plans.people import mail_author_rank, reply_triangles
 from letterpress.plans.rides import ride_cleansing_batch, ride_trips
 from letterpress.plans.tfidf import mail_tfidf
+from letterpress.plans.thread_view import mail_thread_view
 from letterpress.plans.threads import reply_threads
 from letterpress.plans.trends import metric_change_by_url, metric_shift_by_url
 from letterpress.plans.word_sets import mail_word_sets
@@ -188,6 +189,11 @@ def reply_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_threads(_mails(spark, tables_dir))
 
 
+def mail_thread_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every discussion in reading order, each reply below the mail it answers."""
+    return mail_thread_view(_mails(spark, tables_dir))
+
+
 def mail_thread_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, participants, first and last mail of every discussion thread."""
     return mail_thread_summary(_mails(spark, tables_dir))

@@ -3,6 +3,9 @@
 The first occurrence of a line, by document id and position, stays. Later ones go,
 and so does every line that lies within the edit threshold of an earlier one.
 
+How many edits two lines may be apart grows with the length of the shorter one; the
+shortest lines repeat only when equal.
+
 Near lines are found by segments: a line is cut into one segment more than the
 threshold allows edits, so at least one segment is unchanged in a near line. Each
 line is filed under its own segments and under the substrings that could be a
@@ -17,15 +20,20 @@ joined, so a line that a third of all documents hold is folded in each task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterpress.llm.tables import free_name, keep, read_table, settled
 
-#: Edits by which a near line may differ.
-MAX_EDITS = 1
-#: Shorter lines are compared within their own document only, and only when equal.
-MIN_CHARACTERS = 20
+#: Edits by which near lines may differ, by the characters from which so many are allowed.
+EDITS = {20: 1, 100: 2}
+
+
+def allowed_edits(length: Column, edits: Mapping[int, int]) -> Column:
+    """The threshold for a line of this length; it never falls as lines grow."""
+    return F.greatest(F.lit(0), F.lit(0), *[F.when(length >= start, F.lit(n)) for start, n in edits.items()])
 
 
 def segment_start(length: Column, segment: int, segments: int) -> Column:
@@ -35,27 +43,35 @@ def segment_start(length: Column, segment: int, segments: int) -> Column:
     return base * segment + F.greatest(F.lit(0), longer - (segments - segment))
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
-    """Keys of a line: its segments, and substrings that may be segments of shorter lines."""
-    segments = max_edits + 1
+def _keys_for(length: Column, line: Column, shorter: int, edits: int) -> Column:
+    """Keys under which a line finds those ``shorter`` characters shorter, of the given length."""
     keys = []
-    for shorter in range(max_edits + 1):
+    for segment in range(edits + 1):
+        start = segment_start(length, segment, edits + 1)
+        size = segment_start(length, segment + 1, edits + 1) - start
+        left = max(-segment, shorter - (edits - segment))
+        right = min(segment, shorter + (edits - segment))
+        for shift in range(left, right + 1):
+            piece = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
+            keys.append(F.xxhash64(length, F.lit(segment), piece))
+    return F.array(*keys)
+
+
+def segment_keys(line: Column, edits: Mapping[int, int]) -> Column:
+    """Keys of a line: its segments, and substrings that may be segments of shorter lines."""
+    found = []
+    for shorter in range(max(edits.values(), default=0) + 1):
         length = F.char_length(line) - shorter
-        for segment in range(segments):
-            start = segment_start(length, segment, segments)
-            size = segment_start(length, segment + 1, segments) - start
-            left = max(-segment, shorter - (max_edits - segment))
-            right = min(segment, shorter + (max_edits - segment))
-            for shift in range(left, right + 1):
-                piece = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                keys.append(F.xxhash64(length, F.lit(segment), piece))
-    return F.array_distinct(F.array(*keys))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
+        for n in sorted({n for n in edits.values() if n >= max(shorter, 1)}):
+            keys = _keys_for(length, line, shorter, n)
+            found.append(F.when(allowed_edits(length, edits) == n, keys).otherwise(F.array().cast("array<bigint>")))
+    return F.array_distinct(F.concat(F.array().cast("array<bigint>"), *found))
+
+
+def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
     """Every line that is not blank: ``id, text_key, pos, line, line_key``."""
     lines = docs.select("id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    short = F.char_length("line") < MIN_CHARACTERS
+    short = F.char_length("line") < min_characters
     # Two hashes and a length: lines are equal when all agree.
     own = [F.when(short, F.col("id")), F.when(short, F.col("text_key"))]
     return lines.where(F.trim("line") != "").withColumn(
@@ -63,10 +79,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) -> DataFrame:
     """Keys of the lines that are near an earlier, different line."""
     keyed = firsts.where(F.size("segments") > 0).select("line_key", "first", F.explode("segments").alias("segment"))
     shared = keyed.groupBy("segment").agg(F.count("*").alias("c")).where("c > 1").select("segment")
+    # Once written, their size is known, and a small table spares the lines a shuffle.
+    shared = keep(shared, "shared-segments")
     members = keep(keyed.join(shared, "segment", "left_semi"), "lines-sharing-segments")
     wanted = (
         members.select("first", "line_key")
@@ -91,13 +109,16 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame
     )
     sided = keep(members.join(texts.distinct(), "line_key"), "near-line-texts")
     later, earlier = sided.alias("later"), sided.alias("earlier")
-    edits = F.levenshtein(F.col("earlier.line"), F.col("later.line"), max_edits)
+    shorter = F.least(F.char_length("earlier.line"), F.char_length("later.line"))
+    apart = F.call_function(
+        "levenshtein", F.col("earlier.line"), F.col("later.line"), allowed_edits(shorter, edits)
+    )
     return (
         later.join(
             earlier,
             (F.col("later.segment") == F.col("earlier.segment"))
             & (F.col("earlier.first") < F.col("later.first"))
-            & (edits >= 0),
+            & (apart >= 0),
             "left_semi",
         )
         .select("line_key")
@@ -116,15 +137,17 @@ def without(lines: str, drops: str) -> Column:
     return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(drops)), run)), "\n")
 
 
-def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str) -> DataFrame:
+def _repeated_places(
+    docs: DataFrame, edits: Mapping[int, int], min_characters: int, id_col: str, text_col: str
+) -> DataFrame:
     """``(id, text_key, drops)``: the positions of repeated lines in each text that has any."""
     rows = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
-    lines = _lines(rows.where("text is not null"))
-    long = F.char_length("line") >= MIN_CHARACTERS
+    lines = _lines(rows.where("text is not null"), min_characters)
+    long = F.char_length("line") >= min_characters
     firsts = keep(
-        lines.withColumn("segments", F.when(long, segment_keys(F.col("line"), max_edits)))
+        lines.withColumn("segments", F.when(long, segment_keys(F.col("line"), edits)))
         .groupBy("line_key")
         .agg(
             F.min(F.struct("id", "text_key", "pos")).alias("first"),
@@ -133,7 +156,7 @@ def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str
         ),
         "first-lines",
     )
-    near = _near_lines(rows, firsts, max_edits).withColumn("near", F.lit(True))
+    near = _near_lines(rows, firsts, edits).withColumn("near", F.lit(True))
     repeated = (
         firsts.select("line_key", "first", "times")
         .join(near, "line_key", "left")
@@ -150,18 +173,24 @@ def _repeated_places(docs: DataFrame, max_edits: int, id_col: str, text_col: str
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    edits: Mapping[int, int] = EDITS,
+    min_characters: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``lines_dropped``.
 
-    Lines of fewer than 20 characters count as repeated only within their own
-    text, and blank lines never do. A text whose every line was repeated becomes
+    A line is repeated when an earlier one is equal or near: ``edits`` gives the edits
+    allowed from so many characters on, and the shorter line decides. Lines of fewer
+    than ``min_characters`` count as repeated only within their own text and when
+    equal; by default no length is treated so. Blank lines never count. A text whose every line was repeated becomes
     empty. Null and empty texts stay as they are. Rows that repeat an id and its
     text count as one and keep the same lines. An existing column
     ``lines_dropped`` is replaced.
     """
     drops = settled(
-        docs.sparkSession, lambda: _repeated_places(docs, max_edits, id_col, text_col), "repeated-lines"
+        docs.sparkSession, lambda: _repeated_places(docs, edits, min_characters, id_col, text_col), "repeated-lines"
     )
     row_id, key, dropped, lines = (free_name(docs, n) for n in ("_id", "_text_key", "_drops", "_lines"))
     joined = docs.join(

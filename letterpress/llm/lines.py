@@ -44,8 +44,11 @@ def segment_start(length: Column, segment: int, segments: int) -> Column:
 
 
 def _keys_for(length: Column, line: Column, shorter: int, edits: int) -> Column:
-    """Keys under which a line finds those ``shorter`` characters shorter, of the given length."""
-    keys = []
+    """Keys under which a line finds those ``shorter`` characters shorter, of the given length.
+
+    The line's own segments come first; only ``shorter=0`` has them.
+    """
+    own, moved = [], []
     for segment in range(edits + 1):
         start = segment_start(length, segment, edits + 1)
         size = segment_start(length, segment + 1, edits + 1) - start
@@ -53,8 +56,8 @@ def _keys_for(length: Column, line: Column, shorter: int, edits: int) -> Column:
         right = min(segment, shorter + (edits - segment))
         for shift in range(left, right + 1):
             piece = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-            keys.append(F.xxhash64(length, F.lit(segment), piece))
-    return F.array(*keys)
+            (moved if shift else own).append(F.xxhash64(length, F.lit(segment), piece))
+    return F.array(*own, *moved)
 
 
 def segment_keys(line: Column, edits: Mapping[int, int]) -> Column:
@@ -81,14 +84,16 @@ def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) -> DataFrame:
     """Keys of the lines that are near an earlier, different line."""
-    keyed = firsts.where(F.size("segments") > 0).select("line_key", "first", F.explode("segments").alias("segment"))
-    shared = keyed.groupBy("segment").agg(F.count("*").alias("c")).where("c > 1").select("segment")
+    keyed = firsts.where(F.size("segments") > 0).select("line_key", "own", F.posexplode("segments").alias("n", "segment"))
+    keyed = keyed.select("line_key", "segment", (F.col("n") < F.col("own")).alias("own"))
+    # Of two near lines, the shorter one has the key as its own segment.
+    shared = keyed.groupBy("segment").agg(F.count("*").alias("c"), F.max("own").alias("own"))
     # Once written, their size is known, and a small table spares the lines a shuffle.
-    shared = keep(shared, "shared-segments")
+    shared = keep(shared.where("c > 1 and own").select("segment"), "shared-segments")
     members = keep(keyed.join(shared, "segment", "left_semi"), "lines-sharing-segments")
     wanted = (
-        members.select("first", "line_key")
-        .distinct()
+        firsts.select("first", "line_key")
+        .join(members.select("line_key").distinct(), "line_key", "left_semi")
         .groupBy("first.id", "first.text_key")
         .agg(F.collect_list(F.struct("first.pos", "line_key")).alias("wanted"))
     )
@@ -100,7 +105,9 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) ->
                 F.transform(
                     "wanted",
                     lambda w: F.struct(
-                        w["line_key"].alias("line_key"), F.get("lines", w["pos"]).alias("line")
+                        w["line_key"].alias("line_key"),
+                        F.struct("id", "text_key", w["pos"].alias("pos")).alias("first"),
+                        F.get("lines", w["pos"]).alias("line"),
                     ),
                 )
             ).alias("w")
@@ -117,6 +124,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) ->
         later.join(
             earlier,
             (F.col("later.segment") == F.col("earlier.segment"))
+            & (F.col("earlier.own") | F.col("later.own"))
             & (F.col("earlier.first") < F.col("later.first"))
             & (apart >= 0),
             "left_semi",
@@ -148,10 +156,12 @@ def _repeated_places(
     long = F.char_length("line") >= min_characters
     firsts = keep(
         lines.withColumn("segments", F.when(long, segment_keys(F.col("line"), edits)))
+        .withColumn("own", allowed_edits(F.char_length("line"), edits) + 1)
         .groupBy("line_key")
         .agg(
             F.min(F.struct("id", "text_key", "pos")).alias("first"),
             F.max("segments").alias("segments"),
+            F.max("own").alias("own"),
             F.count("*").alias("times"),
         ),
         "first-lines",

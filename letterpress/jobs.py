@@ -67,7 +67,7 @@ from letterpress.streaming.rides import (
     stream_event_source,
     stream_sink,
 )
-from letterpress.tables import RIDE_FIELDS, USER_XML_FIELDS, read_table
+from letterpress.tables import RIDE_FIELDS, USER_XML_FIELDS, read_table, stream_path
 
 
 def _mails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,11 +411,10 @@ def _read_sink(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ride_cleansing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the cleansing stream over the ride table's folder, then read the landed rows."""
+    """Run the cleansing stream over the ride table, then read the landed rows."""
     table = fresh_path(spark, "ride-cleansing")
     query = ride_cleansing(
-        spark, tables_dir, table, fresh_path(spark, "ride-cleansing-checkpoint"),
-        file_glob="rides.parquet",
+        spark, stream_path(tables_dir, "rides"), table, fresh_path(spark, "ride-cleansing-checkpoint")
     )
     query.awaitTermination()
     return _read_sink(spark, table)

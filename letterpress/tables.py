@@ -75,3 +75,11 @@ RIDE_FIELDS = [f.name for f in RIDE_SCHEMA.fields]
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a file stream finds the table ``name``, stored as one Parquet file or as a folder of them.
+
+    A stream takes a plain path for a folder, so the name is given as a pattern that only it matches.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"

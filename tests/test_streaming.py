@@ -1,7 +1,9 @@
 """Streams over folders the tests fill file by file, with stops and restarts."""
 
 import os
+from datetime import datetime, timedelta
 
+from letterpress import jobs
 from letterpress.plans.mail import mail_count
 from letterpress.plans.rides import ride_cleansing_batch
 from letterpress.streaming.mail import compact_stream_counts, mail_count_stream, read_stream_counts
@@ -78,3 +80,21 @@ def test_running_mail_counts_survive_restarts(spark, scratch):
     assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))
     compact_stream_counts(spark, table)
     assert rows(read_stream_counts(spark, table)) == rows(mail_count(mails))
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    noon = datetime(2024, 5, 1, 12)
+    events = [
+        (ride, ride % 3, start, noon + timedelta(hours=ride + (0 if start else 3)), noon, None,
+         -73.9, 40.7, -73.8, 40.6, 1)
+        for ride in range(6) for start in (True, False)
+    ]
+    rides = spark.createDataFrame(events, RIDE_SCHEMA)
+    mails = spark.createDataFrame(
+        [(str(i), "2024-05-01-12:00:00", f"A <a{i % 2}@example.org>", "", "", None) for i in range(4)], MAIL_SCHEMA
+    )
+    # Another table, and one with a longer name, must not get into the streams.
+    for name, table in (("rides", rides), ("mails", mails), ("old_rides", rides), ("rides.parquet.old", rides)):
+        table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (jobs.ride_cleansing_job,):
+        assert rows(job(spark, scratch)) == rows(rides)

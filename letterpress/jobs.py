@@ -424,8 +424,7 @@ def ride_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the ride table read as a stream, once per event, then read the landed rows."""
     table = fresh_path(spark, "ride-ingest")
     query = ride_stream_ingest(
-        spark, tables_dir, table, fresh_path(spark, "ride-ingest-checkpoint"),
-        file_glob="rides.parquet",
+        spark, stream_path(tables_dir, "rides"), table, fresh_path(spark, "ride-ingest-checkpoint")
     )
     query.awaitTermination()
     return _read_sink(spark, table)

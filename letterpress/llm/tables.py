@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from letterpress.session import fresh_path, remove_folder
+from letterpress.session import fresh_path, remove_folder, setting
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,19 +29,6 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written: list[list[str]] = []
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
@@ -53,7 +39,7 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     out = fresh_path(spark, label)
     if _written:
         _written[-1].append(out)
-    with _setting(spark, SHUFFLE_CLEANUP, "true"):
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
         df.write.parquet(out)
     return spark.read.schema(df.schema).parquet(out)
 

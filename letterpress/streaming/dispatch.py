@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from letterpress.operators.filters import CITY_BOX, Box, point_inside
+from letterpress.session import setting
 from letterpress.streaming.changes import ChangeTable, current_rows, latest_of, start_changes
-from letterpress.streaming.rides import stream_event_source
+from letterpress.streaming.rides import STATE_ON_DISK, stream_event_source
 
 #: A ride that lasts longer than this is reported.
 RIDE_LIMIT = timedelta(hours=2)
@@ -98,8 +99,8 @@ def ride_demand_by_area(
 
     A START counts at its start point, an END at its end point, once each however
     many copies arrive and however late. So there is no watermark, and the
-    state holds a key per event and a count per window and cell (use the RocksDB
-    provider at scale). Events outside the box are dropped before they reach it.
+    state, kept on disk, holds a key per event and a count per window and cell. Events
+    outside the box are dropped before they reach it.
     Only counts that a micro-batch changed are written.
     """
     rides = stream_event_source(
@@ -119,7 +120,8 @@ def ride_demand_by_area(
         .agg(F.count(F.lit(1)).alias("event_count"))
         .select(F.col("window.start").alias("window_start"), "cell_lon", "cell_lat", "is_start", "event_count")
     )
-    return start_changes(counts.writeStream.outputMode("update"), table, checkpoint, available_now, processing_time)
+    with setting(spark, *STATE_ON_DISK):
+        return start_changes(counts.writeStream.outputMode("update"), table, checkpoint, available_now, processing_time)
 
 
 def read_ride_demand(spark: SparkSession, table: str) -> DataFrame:

@@ -13,11 +13,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from letterpress.operators.filters import CITY_BOX, Box, filter_geofence
+from letterpress.session import setting
 from letterpress.tables import RIDE_SCHEMA
 
 # Allowed disorder of ride events.
 RIDE_DELAY = "60 seconds"
 
+# For streams that remember every event: keeps what they remember on disk, not in the executors' memory.
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 def stream_event_source(
     spark: SparkSession,
@@ -112,15 +119,15 @@ def ride_stream_ingest(
     kept and late copies caught however late, so the stream carries no
     watermark: Spark's deduplication drops rows behind a watermark even
     when event time is not part of the key. The seen keys stay in the state
-    store for the life of the query (a few bytes per event; use the RocksDB
-    state store provider at scale).
+    store, on disk, for the life of the query.
     """
     rides = stream_event_source(
         spark, source_folder, delay=None, file_glob=file_glob,
         max_files_per_trigger=max_files_per_trigger,
     )
     unique = rides.dropDuplicates(["ride_id", "is_start"])
-    return stream_sink(unique, table, checkpoint, available_now, processing_time)
+    with setting(spark, *STATE_ON_DISK):
+        return stream_sink(unique, table, checkpoint, available_now, processing_time)
 
 
 # Check SQL (DuckDB) over a ``rides`` view for the final tables of the

@@ -96,5 +96,5 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     # Another table, and one with a longer name, must not get into the streams.
     for name, table in (("rides", rides), ("mails", mails), ("old_rides", rides), ("rides.parquet.old", rides)):
         table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
-    for job in (jobs.ride_cleansing_job,):
+    for job in (jobs.ride_cleansing_job, jobs.ride_stream_ingest_job):
         assert rows(job(spark, scratch)) == rows(rides)

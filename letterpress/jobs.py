@@ -456,7 +456,7 @@ def stream_event_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every ride event of the stream to a checkpointed table, then read it back."""
     table = fresh_path(spark, "ride-events")
-    rides = stream_event_source(spark, tables_dir, file_glob="rides.parquet")
+    rides = stream_event_source(spark, stream_path(tables_dir, "rides"))
     query = stream_sink(rides, table, fresh_path(spark, "ride-events-checkpoint"))
     query.awaitTermination()
     return _read_sink(spark, table)

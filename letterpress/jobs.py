@@ -164,8 +164,7 @@ def mail_count_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the running count over the mail table read as a stream, then read the counts."""
     table = fresh_path(spark, "mail-count-stream")
     query = mail_count_stream(
-        spark, tables_dir, table, fresh_path(spark, "mail-count-stream-checkpoint"),
-        file_glob="mails.parquet",
+        spark, stream_path(tables_dir, "mails"), table, fresh_path(spark, "mail-count-stream-checkpoint")
     )
     query.awaitTermination()
     return read_stream_counts(spark, table)
@@ -434,7 +433,7 @@ def long_ride_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the overdue-ride stream over the ride table, then read its alerts."""
     table = fresh_path(spark, "ride-times")
     long_ride_alerts(
-        spark, tables_dir, table, fresh_path(spark, "ride-times-checkpoint"), file_glob="rides.parquet"
+        spark, stream_path(tables_dir, "rides"), table, fresh_path(spark, "ride-times-checkpoint")
     ).awaitTermination()
     return read_long_ride_alerts(spark, table)
 
@@ -443,7 +442,7 @@ def ride_demand_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the demand stream over the ride table, then read its counts."""
     table = fresh_path(spark, "ride-demand")
     ride_demand_by_area(
-        spark, tables_dir, table, fresh_path(spark, "ride-demand-checkpoint"), file_glob="rides.parquet"
+        spark, stream_path(tables_dir, "rides"), table, fresh_path(spark, "ride-demand-checkpoint")
     ).awaitTermination()
     return read_ride_demand(spark, table)
 

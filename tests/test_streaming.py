@@ -96,5 +96,8 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     # Another table, and one with a longer name, must not get into the streams.
     for name, table in (("rides", rides), ("mails", mails), ("old_rides", rides), ("rides.parquet.old", rides)):
         table.repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
-    for job in (jobs.ride_cleansing_job, jobs.ride_stream_ingest_job, jobs.stream_event_source_job):
+    for job in (jobs.ride_cleansing_job, jobs.ride_stream_ingest_job, jobs.stream_event_source_job, jobs.stream_sink_job):
         assert rows(job(spark, scratch)) == rows(rides)
+    assert jobs.long_ride_alerts_job(spark, scratch).count() == 6
+    assert jobs.ride_demand_by_area_job(spark, scratch).count() > 0
+    assert rows(jobs.mail_count_stream_job(spark, scratch)) == rows(mail_count(mails))

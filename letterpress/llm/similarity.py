@@ -5,6 +5,9 @@ sketches therefore differ in at most as many bits as their sets differ in
 n-grams. Similar sets differ in few n-grams; if a sketch has one segment more
 than that, a pair has at least one segment in common. Segments are compared only
 within bands of set size, where the number of segments follows the largest set.
+A segment into which no n-gram falls looks the same in unrelated documents. There
+are enough segments that similar sets nearly always share one that is not empty;
+empty ones are compared only where that is not certain.
 
 Documents with the same set are folded into one class first. Candidates from
 segments are thinned by a small sketch of the whole set and then compared set by
@@ -19,7 +22,9 @@ blocks by a matrix product, so no row is made per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,24 +74,47 @@ def band_start(size: int) -> tuple[int, int]:
         first = after
 
 
+def most_differing(total: int, percent: int) -> int:
+    """In how many shingles two similar sets differ at most, by their sizes added up."""
+    # Sets a and b with intersection i are similar from i >= p (a + b) / (100 + p) on.
+    return total * (100 - percent) // (100 + percent)
+
+
+@cache
+def segment_count(largest: int, percent: int) -> int:
+    """Segments for sets up to this size: more than can differ, even without those that no shingle falls into."""
+    differing = most_differing(2 * largest, percent)
+    count = differing + 1
+    while count < 2 * largest and -count * math.expm1(-largest / count) < differing + 2:
+        count += 1 + count // 16
+    return count
+
+
 def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the sketch segments of a set, in its own band and all higher ones where it can match."""
+    """Keys of the sketch segments of a set, in its own band and all higher ones where it can match.
+
+    A segment is so wide that each shingle has a bit of its own, and is kept as the XOR of its shingles.
+    """
     n = len(shingles)
     keys = []
     bands = [band_start(n)]
     while n * 100 // percent >= bands[-1][1]:
         bands.append(band_start(bands[-1][1]))
     for first, after in bands:
-        # Sets a and b with intersection i are similar from i >= p (a + b) / (100 + p) on.
-        segments = 2 * (after - 1) * (100 - percent) // (100 + percent) + 1
-        if segments == 1:
+        if not most_differing(2 * (after - 1), percent):
             continue  # only equal sets are similar here
+        segments = segment_count(after - 1, percent)
+        # Shingles are in order, so those of a segment follow each other.
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        bit = segment * np.uint64(64) + (shingles & np.uint64(63))
-        flips = np.bincount(bit.astype(np.int64), minlength=segments * 64) & 1
-        parity = np.packbits(flips.astype(np.uint8)).view(np.uint64)
+        filled, start = np.unique(segment, return_index=True)
         place = np.arange(segments, dtype=np.uint64) + np.uint64(first << 32)
-        keys.append(mix(parity ^ mix(place)))
+        content = np.zeros(segments, np.uint64)
+        content[filled.astype(np.int64)] = np.bitwise_xor.reduceat(shingles, start)
+        found = mix(content ^ mix(place))
+        # With more filled segments than shingles can differ, a similar set has one of them as well.
+        if len(filled) > most_differing(n + min(after - 1, n * 100 // percent), percent):
+            found = found[filled.astype(np.int64)]
+        keys.append(found)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from letterpress.llm.tables import free_name, keep, read_table, settled
 
+#: In how many passes lines are matched with the segments that others share.
+SEGMENT_PASSES = 2
 #: Edits by which near lines may differ, by the characters from which so many are allowed.
 EDITS = {20: 1, 100: 2}
 
@@ -84,16 +86,23 @@ def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) -> DataFrame:
     """Keys of the lines that are near an earlier, different line."""
-    keyed = firsts.where(F.size("segments") > 0).select("line_key", "own", F.posexplode("segments").alias("n", "segment"))
-    keyed = keyed.select("line_key", "segment", (F.col("n") < F.col("own")).alias("own"))
+    # One hash is enough to carry: lines that have it in common are compared as texts.
+    firsts = firsts.withColumn("h", F.col("line_key.h"))
+    keyed = firsts.where(F.size("segments") > 0).select("h", "own", F.posexplode("segments").alias("n", "segment"))
+    keyed = keyed.select("h", "segment", (F.col("n") < F.col("own")).alias("own"))
     # Of two near lines, the shorter one has the key as its own segment.
     shared = keyed.groupBy("segment").agg(F.count("*").alias("c"), F.max("own").alias("own"))
     # Once written, their size is known, and a small table spares the lines a shuffle.
     shared = keep(shared.where("c > 1 and own").select("segment"), "shared-segments")
-    members = keep(keyed.join(shared, "segment", "left_semi"), "lines-sharing-segments")
+    members = None
+    for k in range(SEGMENT_PASSES):
+        # Each pass has its own share of the segments, so its shuffle files take as much less disk.
+        share = F.pmod("segment", F.lit(SEGMENT_PASSES)) == k
+        found = keep(keyed.where(share).join(shared.where(share), "segment", "left_semi"), "lines-sharing-segments")
+        members = found if members is None else members.union(found)
     wanted = (
-        firsts.select("first", "line_key")
-        .join(members.select("line_key").distinct(), "line_key", "left_semi")
+        firsts.select("first", "line_key", "h")
+        .join(members.select("h").distinct(), "h", "left_semi")
         .groupBy("first.id", "first.text_key")
         .agg(F.collect_list(F.struct("first.pos", "line_key")).alias("wanted"))
     )
@@ -114,7 +123,8 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) ->
         )
         .select("w.*")
     )
-    sided = keep(members.join(texts.distinct(), "line_key"), "near-line-texts")
+    texts = texts.distinct().withColumn("h", F.col("line_key.h"))
+    sided = keep(members.join(texts, "h").drop("h"), "near-line-texts")
     later, earlier = sided.alias("later"), sided.alias("earlier")
     shorter = F.least(F.char_length("earlier.line"), F.char_length("later.line"))
     apart = F.call_function(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +124,7 @@ def build_tokenizer(model: bytes):
     return tokenizer
 
 
-def in_calls(texts: list[str]):
+def in_calls(texts: Iterable[str]):
     """The texts in runs of about ``CALL_CHARACTERS``."""
     run, size = [], 0
     for text in texts:
@@ -212,6 +212,20 @@ class WordEncoder(TextEncoder):
         return [b"".join(map(self.ids.__getitem__, s)) for s in split], same, restored
 
 
+def encoded_arrays(encoder: TextEncoder, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The results for all texts, one array for each call, so no more than its texts are in memory with their ids."""
+    for batch in batches:
+        for texts in in_calls(t.as_py() or "" for t in batch):
+            ids, same, restored = encoder.encode(texts)
+            offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+            values = np.frombuffer(b"".join(ids), np.int32)
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
+                 pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())],
+                names=["ids", "same_ids", "restored"],
+            )
+
+
 def encoded(spark: SparkSession, text_col: str = "text", model_path: str | None = None,
             compare: bool = True, threads: int = THREADS):
     """A column with the piece ids of each whole text: ``ids, same_ids, restored``.
@@ -229,18 +243,7 @@ def encoded(spark: SparkSession, text_col: str = "text", model_path: str | None
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         kind = WordEncoder if takes_words_singly(parsed(shared.value)) else TextEncoder
         encoder = kind(shared.value, compare, threads)
-        for batch in batches:
-            ids, same, restored = [], [], []
-            for texts in in_calls([t or "" for t in batch.to_pylist()]):
-                for column, found in zip((ids, same, restored), encoder.encode(texts), strict=True):
-                    column += found
-            offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-            values = np.frombuffer(b"".join(ids), np.int32)
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)),
-                 pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())],
-                names=["ids", "same_ids", "restored"],
-            )
+        return encoded_arrays(encoder, batches)
 
     return encode(F.col(text_col))
 

@@ -29,6 +29,8 @@ from letterpress.llm.tables import free_name, keep, read_table, settled
 
 #: In how many passes lines are matched with the segments that others share.
 SEGMENT_PASSES = 2
+#: In how many passes the texts of those lines are fetched, each from its share of the documents.
+TEXT_PASSES = 2
 #: Edits by which near lines may differ, by the characters from which so many are allowed.
 EDITS = {20: 1, 100: 2}
 
@@ -84,6 +86,27 @@ def _lines(docs: DataFrame, min_characters: int) -> DataFrame:
     )
 
 
+def _lines_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines of the documents: ``line_key, first, line``."""
+    return (
+        docs.join(wanted.hint("shuffle_hash"), ["id", "text_key"])
+        .withColumn("lines", F.split("text", "\n"))
+        .select(
+            F.explode(
+                F.transform(
+                    "wanted",
+                    lambda w: F.struct(
+                        w["line_key"].alias("line_key"),
+                        F.struct("id", "text_key", w["pos"].alias("pos")).alias("first"),
+                        F.get("lines", w["pos"]).alias("line"),
+                    ),
+                )
+            ).alias("w")
+        )
+        .select("w.*")
+    )
+
+
 def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) -> DataFrame:
     """Keys of the lines that are near an earlier, different line."""
     # One hash is enough to carry: lines that have it in common are compared as texts.
@@ -106,23 +129,13 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, edits: Mapping[int, int]) ->
         .groupBy("first.id", "first.text_key")
         .agg(F.collect_list(F.struct("first.pos", "line_key")).alias("wanted"))
     )
-    texts = (
-        docs.join(wanted.hint("shuffle_hash"), ["id", "text_key"])
-        .withColumn("lines", F.split("text", "\n"))
-        .select(
-            F.explode(
-                F.transform(
-                    "wanted",
-                    lambda w: F.struct(
-                        w["line_key"].alias("line_key"),
-                        F.struct("id", "text_key", w["pos"].alias("pos")).alias("first"),
-                        F.get("lines", w["pos"]).alias("line"),
-                    ),
-                )
-            ).alias("w")
-        )
-        .select("w.*")
-    )
+    # Once written, the shuffle files behind it are gone before those of the texts come.
+    wanted = keep(wanted, "wanted-lines")
+    texts = None
+    for k in range(TEXT_PASSES):
+        share = F.pmod(F.xxhash64("id"), F.lit(TEXT_PASSES)) == k
+        found = keep(_lines_at(docs.where(share), wanted.where(share)), "wanted-texts")
+        texts = found if texts is None else texts.union(found)
     texts = texts.distinct().withColumn("h", F.col("line_key.h"))
     sided = keep(members.join(texts, "h").drop("h"), "near-line-texts")
     later, earlier = sided.alias("later"), sided.alias("earlier")

@@ -2,7 +2,9 @@
 
 import random
 
+from letterpress.llm import lines
 from letterpress.llm.lines import EDITS, drop_repeated_lines
+from letterpress.llm.tables import keep
 
 
 def apart(a, b):
@@ -59,3 +61,17 @@ def test_short_lines_can_be_left_to_their_own_text(spark):
     assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == ["yes\nno", "no more"]
     alone = drop_repeated_lines(docs, min_characters=20).orderBy("doc_id").collect()
     assert [r.text for r in alone] == ["yes\nno", "yes\nno more"]
+
+
+def test_texts_are_fetched_after_the_search_for_shared_segments(spark, monkeypatch):
+    read = {}
+
+    def kept(df, label):
+        read[label] = {name for f in df.inputFiles() for name in ("first-lines", "wanted-lines") if name in f}
+        return keep(df, label)
+
+    monkeypatch.setattr(lines, "keep", kept)
+    near = ["a line that is long enough", "a line that is long enough!"]
+    docs = spark.createDataFrame(list(enumerate(near)), "doc_id long, text string")
+    assert [r.text for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [near[0], ""]
+    assert read["wanted-texts"] == {"wanted-lines"}

@@ -5,105 +5,74 @@ by Good-Turing, and each context's backoff weight gives what the discounts free
 exactly to the words not seen after it, by their probability after the context one
 word shorter. Probabilities of a context sum to 1 over all words and one unknown.
 
-A text's log probability is a sum over its n-grams of all lengths: each adds what
-it changes against the shorter n-gram, and its backoff weight as a context. N-grams
-that were not seen add nothing. These values are kept in tables partitioned by a
-hash of the n-gram. Texts are not joined with them token by token: a task packs
-the n-grams of a run of documents into one row per table partition, the partition
-answers with values summed per document, and these are added up. N-grams that are
-frequent, of which there can only be so many by their share of all tokens, are
-answered where the text is read, so no partition holds a hot one.
+No table of n-grams is written. Texts are packed once in runs of many texts, a few
+bytes a word. A run sends each of its distinct n-grams once, with its own count, to
+the partition of the n-gram's hash and gets the count in all runs back. What the
+discounts free after a context is added up in the same way, where texts need it that
+the model does not learn from. So a partition gets a frequent n-gram once a run at most.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from letterpress.llm.tables import keep, read_table, received, shared_object
+from letterpress.llm.tables import keep, read_table, settled
 from letterpress.llm.words import WordHashes, split_words
 
-#: Words in the longest n-grams.
-ORDER = 3
-#: Share of the training tokens from which an n-gram is frequent. At most 1 / share of a length are.
-FREQUENT = 1 / 250_000
-#: Tokens per table partition, on average, and tokens packed at once.
+#: Share of a run's tokens from which a word is frequent. At most 1 / share words are, so that
+#: their places in the list of words take two bytes.
+FREQUENT = 1 / 65_535
+#: Tokens per partition of the n-grams, on average, and tokens packed in one run.
 PART_TOKENS = 3_000_000
-RUN_TOKENS = 2_000_000
+RUN_TOKENS = 1_000_000
+#: Runs are joined with their answers in so many shares, which bounds the disk that the shuffles take.
+SHARES = 4
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+#: Sums below this one are rounding errors.
+NOTHING = 1e-9
 
 #: No word holds white space, so this hash stands for the edge of a text alone: its end, and, as a
 #: context, its start.
 END = np.uint64(WordHashes()[b"\n"])
 
-COUNTS = "size int, context long, rest long, c long"
-PACKED = ("part int, run long, keys binary, owners binary, ids binary, tokens binary, "
-          "known binary, base binary, score binary")
-SUMS = "run long, ids binary, tokens binary, owners binary, known binary, base binary, score binary"
+RUNS = "run long, data binary"
+#: ``brief``: the run only needs to know which sums are above zero.
+ASKED = "part int, run long, brief boolean, keys binary, sums binary"
+#: ``times``: how many keys of the partition add up to 0, 1 and so on; ``total``: the sum over all keys.
+ANSWERS = "part int, run long, sums binary, times array<long>, total double"
 RESULT = "row long, n_tokens long, n_known long, base_score double, score double"
+#: What is added up by key: counts of n-grams by length, then sums by context of one and of two words.
+AFTER_WORD, AFTER_PAIR = 4, 5
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Rising whole numbers as their differences, in 4 bytes each where those fit."""
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return steps.astype(np.uint32 if steps.max(initial=0) < 2**32 else np.uint64).tobytes()
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays in few bytes: the first bytes of all values, then the second ones and so on, compressed."""
+    data = pickle.dumps([(a.dtype.str, a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes()) for a in arrays])
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, count: int) -> np.ndarray:
-    kind = np.uint32 if len(data) == 4 * count else np.uint64
-    return np.cumsum(np.frombuffer(data, kind), dtype=np.uint64)
-
-
-def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-
-
-def part_column(key: str, parts: int) -> Column:
-    """:func:`part_of` as a column."""
-    return (F.shiftrightunsigned(key, 20) % parts).cast("int")
-
-
-def turn(size: int) -> int:
-    """Bits by which the context is rotated in the key of an n-gram."""
-    return 5 * size + 1
+def unpacked(data: bytes) -> list[np.ndarray]:
+    arrays = pickle.loads(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True))
+    return [np.frombuffer(a, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+            for kind, a in arrays]
 
 
 def gram_keys(context: np.ndarray, rest: np.ndarray, size: int) -> np.ndarray:
     """Keys of n-grams from those of all words but the last, and of all but the first."""
-    left, right = np.uint64(turn(size)), np.uint64(64 - turn(size))
+    left, right = np.uint64(5 * size + 1), np.uint64(63 - 5 * size)
     return ((context << left) | (context >> right)) ^ rest
 
 
-def key_column(size: int) -> Column:
-    """:func:`gram_keys` as a column."""
-    left = F.shiftleft("context", turn(size))
-    return left.bitwiseOR(F.shiftrightunsigned("context", 64 - turn(size))).bitwiseXOR(F.col("rest"))
-
-
-def grams(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: the tokens that end an n-gram, its context, the rest, and its key."""
-    place = np.arange(len(tokens))
-    into = place - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
-    yield 1, place, np.zeros_like(tokens), tokens, tokens
-    context = np.roll(tokens, 1)
-    context[starts] = END
-    keys = gram_keys(context, tokens, 2)
-    yield 2, place, context, tokens, keys
-    for size in range(3, ORDER + 1):
-        at = np.flatnonzero(into >= size - 2)
-        context, rest = keys[at - 1], keys[at]
-        longer = np.zeros_like(keys)
-        longer[at] = gram_keys(context, rest, size)
-        keys = longer
-        yield size, at, context, rest, keys[at]
-
-
 def discounts(times: np.ndarray) -> np.ndarray:
     """Factor per count from 0 to ``DISCOUNTED``; ``times[r]`` n-grams were seen r times.
 
@@ -120,221 +89,290 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return factors
 
 
-def discounted(factors: np.ndarray) -> Column:
-    """The count ``c`` less its discount."""
-    factor = F.get(F.array(*[F.lit(float(f)) for f in factors]), F.least("c", F.lit(DISCOUNTED)).cast("int"))
-    return F.col("c") * F.when(F.col("c") <= DISCOUNTED, factor).otherwise(1.0)
+class Run(NamedTuple):
+    """Texts that are packed together; all of them are learned from, or none."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    learned: bool
+    words: np.ndarray
+    tokens: np.ndarray
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the pairs that end at each token, the tokens that end triples, and the triples' keys."""
+        words = self.words[self.tokens]
+        context = np.roll(words, 1)
+        context[self.starts] = END
+        pairs = gram_keys(context, words, 2)
+        at = np.delete(np.arange(len(words)), self.starts)
+        return pairs, at, gram_keys(pairs[at - 1], pairs[at], 3)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row numbers, token hashes and each text's first token, for runs of texts."""
-    hashes = WordHashes()
-    rows, tokens, size = [], [], 0
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time, as a run takes megabytes."""
     for batch in batches:
-        for row, text in zip(batch.column(0), batch.column(1), strict=True):
-            found = hashes.of(split_words(text.as_py() or b""))
-            rows.append(row.as_py())
-            tokens += [found, np.array([END])]
-            size += len(found) + 1
-            if size >= RUN_TOKENS:
-                yield _run(rows, tokens)
-                rows, tokens, size = [], [], 0
-    if rows:
-        yield _run(rows, tokens)
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def packed_run(rows: list[int], found: list[np.ndarray], learned: bool, share: float) -> bytes:
+    """A run's words by falling frequency, and each token as its word's place among them."""
+    words, tokens, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    tokens = place[tokens]
+    frequent = np.count_nonzero(counts >= share * len(tokens))
+    return packed(
+        np.array(rows, np.int64), np.array([len(f) for f in found], np.uint32), np.array([learned, frequent]),
+        words[order], np.minimum(tokens, frequent).astype(np.uint16), tokens[tokens >= frequent],
+    )
+
 
+def unpacked_run(data: bytes) -> Run:
+    rows, sizes, (learned, frequent), words, short, others = unpacked(data)
+    tokens = short.astype(np.int64)
+    tokens[short == frequent] = others
+    return Run(rows, np.cumsum(sizes, dtype=np.int64) - sizes, bool(learned), words, tokens)
 
-def _run(rows: list, tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes = np.array([len(a) + 1 for a in tokens[::2]])
-    return np.array(rows, np.int64), np.concatenate(tokens), np.cumsum(sizes) - sizes
 
+def packed_runs(texts: DataFrame) -> DataFrame:
+    """The texts ``(row, text, learned)`` in runs."""
+    share = FREQUENT
 
-def counted(texts: DataFrame) -> DataFrame:
-    """``(size, context, rest, c)``: every n-gram of the texts and how often it was seen."""
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        task, done = TaskContext.get().partitionId() << 32, 0
+        rows, found, sizes = {True: [], False: []}, {True: [], False: []}, {True: 0, False: 0}
+
+        def finished(learned: bool) -> pa.RecordBatch:
+            nonlocal done
+            done += 1
+            data = packed_run(rows[learned], found[learned], learned, share)
+            rows[learned], found[learned], sizes[learned] = [], [], 0
+            return pa.record_batch({"run": pa.array([task + done], pa.int64()), "data": pa.array([data], pa.binary())})
+
+        for batch in batches:
+            for row, text, learned in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                rows[learned].append(row)
+                found[learned].append(np.append(hashes.of(split_words(text or b"")), END))
+                sizes[learned] += len(found[learned][-1])
+                if sizes[learned] >= RUN_TOKENS:
+                    yield finished(learned)
+        for learned in (True, False):
+            if rows[learned]:
+                yield finished(learned)
+
+    return texts.mapInArrow(local, RUNS)
+
+
+def asked(
+    run: int, kind: int, keys: np.ndarray, sums: list[np.ndarray], parts: int, brief: bool = False
+) -> pa.RecordBatch:
+    """What a run adds to each of its keys, which rise, in one row per partition of the keys."""
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    edges = [0, *np.searchsorted(keys, bounds), len(keys)]
+    slices = [(kind * parts + p, slice(a, b)) for p, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
+    return pa.record_batch({
+        "part": pa.array([part for part, _ in slices], pa.int32()),
+        "run": pa.array([run] * len(slices), pa.int64()),
+        "brief": pa.array([brief] * len(slices), pa.bool_()),
+        "keys": pa.array([packed(np.diff(keys[s], prepend=np.uint64(0))) for _, s in slices], pa.binary()),
+        "sums": pa.array([packed(*(values[s] for values in sums)) for _, s in slices], pa.binary()),
+    })
+
+
+def added_up(table: pa.Table) -> pa.Table:
+    """The sums of all runs for each key of a partition, in the order in which each run asked."""
+    keys = [np.cumsum(unpacked(data)[0], dtype=np.uint64) for data in table["keys"].to_pylist()]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    brief = table["brief"].to_pylist()
+    answers, first = [], None
+    for values in zip(*map(unpacked, table["sums"].to_pylist()), strict=True):
+        total = np.bincount(at, np.concatenate(values), len(distinct)).astype(values[0].dtype)
+        first = total if first is None else first
+        split = np.split(total[at], cuts)
+        answers.append([(t > NOTHING).astype(t.dtype) if b else t for b, t in zip(brief, split, strict=True)])
+    times = np.bincount(np.minimum(first, DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
+    others = [None] * (len(keys) - 1)
+    return pa.table({
+        "part": table["part"], "run": table["run"],
+        "sums": pa.array([packed(*values) for values in zip(*answers, strict=True)], pa.binary()),
+        "times": pa.array([times.tolist(), *others], pa.list_(pa.int64())),
+        "total": pa.array([float(first.sum()), *others], pa.float64()),
+    })
+
+
+def counted(runs: DataFrame, size: int, parts: int) -> DataFrame:
+    """How often n-grams of one length were seen in the texts learned from.
+
+    For words and pairs, which can be contexts, also how many runs of other texts hold them.
+    """
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, starts in _runs(batches):
-            for size, _, context, rest, keys in grams(tokens, starts):
-                _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.record_batch(
-                    {"size": pa.array(np.full(len(first), size, np.int32)),
-                     "context": pa.array(context[first].view(np.int64)),
-                     "rest": pa.array(rest[first].view(np.int64)), "c": pa.array(counts)}
-                )
-
-    found = texts.mapInArrow(local, COUNTS).groupBy("size", "context", "rest").agg(F.sum("c").alias("c"))
-    return keep(found, "gram-counts")
-
-
-class Totals:
-    """What every task needs of the model besides its tables."""
-
-    def __init__(self, counts: DataFrame):
-        self.times = np.zeros((ORDER + 1, DISCOUNTED + 2), np.int64)
-        self.types = self.tokens = 0
-        seen = counts.groupBy("size", F.least("c", F.lit(DISCOUNTED + 2)).alias("r"))
-        for row in seen.agg(F.count("*").alias("n"), F.sum("c").alias("total")).collect():
-            if row["r"] < DISCOUNTED + 2:
-                self.times[row["size"], row["r"]] = row["n"]
-            if row["size"] == 1:
-                self.types += row["n"]
-                self.tokens += row["total"]
-        self.factors = [discounts(times) for times in self.times]
-        freed = sum(r * self.times[1, r] * (1 - self.factors[1][r]) for r in range(1, DISCOUNTED + 1))
+        for row in single_rows(batches):
+            run = unpacked_run(row["data"])
+            pairs, _, triples = run.keys()
+            keys = (run.words[run.tokens], pairs, triples)[size - 1]
+            distinct, counts = np.unique(keys, return_counts=True)
+            sums = [counts * run.learned, np.full(len(distinct), not run.learned, np.int32)]
+            yield asked(row["run"], size, distinct, sums if size < 3 else sums[:1], parts)
+
+    return keep(runs.mapInArrow(local, ASKED).groupBy("part").applyInArrow(added_up, ANSWERS), "gram-counts")
+
+
+class Model:
+    """What every run needs of the model besides the counts of its own n-grams."""
+
+    def __init__(self, counts: list[DataFrame]):
+        self.factors, columns = [], [F.sum(F.get("times", F.lit(r))) for r in range(DISCOUNTED + 3)]
+        for size, table in enumerate(counts, 1):
+            *times, total = table.agg(*columns, F.sum("total")).first()
+            times = np.array([n or 0 for n in times])
+            self.factors.append(np.append(discounts(times), 1.0))
+            if size == 1:
+                self.types, self.tokens = int(times[1:].sum()), int(total or 0)
+                seen = np.arange(DISCOUNTED + 1)
+                freed = float((seen * times[seen] * (1 - self.factors[0][seen])).sum())
         # One more token than was seen is shared out, so unknown words never have nothing.
-        self.unknown = float(np.log10((freed + 1) / (self.tokens + 1)))
+        self.unknown = (freed + 1) / (self.tokens + 1)
+
+    def factor(self, size: int, counts: np.ndarray) -> np.ndarray:
+        """What discounts leave of each count, as a share."""
+        return self.factors[size - 1][np.minimum(counts, DISCOUNTED + 1)]
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (self.tokens + self.types + 1))
 
 
-def fitted(counts: DataFrame, totals: Totals, parts: int) -> DataFrame:
-    """``(part, key, c, value)``: what each n-gram adds to the log probability of a text."""
-    shorter = counts.where("size = 1").select(
-        F.col("rest").alias("key"), "c", (discounted(totals.factors[1]) / (totals.tokens + 1)).alias("p")
-    ).withColumn("change", F.log10("p"))
-    tables = []
-    for size in range(2, ORDER + 1):
-        lower = shorter.select(F.col("key").alias("rest"), F.col("p").alias("lower"))
-        seen = counts.where(F.col("size") == size).join(lower, "rest")
-        seen = keep(
-            seen.select(key_column(size).alias("key"), "context", "c",
-                        discounted(totals.factors[size]).alias("kept"), "lower"),
-            "gram-discounts",
-        )
-        sums = seen.groupBy("context").agg(
-            F.sum("c").alias("total"), F.sum("kept").alias("kept_all"), F.sum("lower").alias("covered")
-        )
-        # A context whose counts are all too high for a discount still leaves one count to the rest.
-        whole = F.when(F.col("total") - F.col("kept_all") < 1e-9, 1).otherwise(0)
-        sums = sums.withColumn("total", F.col("total") + whole)
-        left = F.greatest(1 - F.col("covered"), F.lit(1e-15))
-        backoff = F.log10((1 - F.col("kept_all") / F.col("total")) / left)
-        contexts = keep(sums.select("context", "total", backoff.alias("backoff")), "gram-contexts")
-        weights = contexts.select(F.col("context").alias("key"), "backoff")
-        tables.append(shorter.join(weights, "key", "left").select(
-            "key", "c", (F.col("change") + F.coalesce("backoff", F.lit(0.0))).alias("value")
-        ))
-        p = F.col("kept") / F.col("total")
-        shorter = keep(
-            seen.join(contexts, "context").select(
-                "key", "c", p.alias("p"), (F.log10(p) - F.col("backoff") - F.log10("lower")).alias("change")
-            ),
-            "gram-changes",
+def joined(runs: DataFrame, answers: list[DataFrame], name: str) -> Iterator[DataFrame]:
+    """Shares of the runs, each run with all its answers in one column."""
+    for share in range(SHARES):
+        chosen = F.pmod(F.xxhash64("run"), F.lit(SHARES)) == share
+        found = reduce(DataFrame.union, [a.where(chosen).select("run", "part", "sums") for a in answers])
+        found = found.groupBy("run").agg(F.collect_list(F.struct("part", "sums")).alias(name))
+        yield runs.where(chosen).join(found, "run", "left")
+
+
+def received_sums(answers: list[dict], parts: int) -> dict[int, list[np.ndarray]]:
+    """A run's answers by kind, in the order of the keys that it asked for."""
+    found = {}
+    for answer in sorted(answers, key=lambda a: a["part"]):
+        found.setdefault(answer["part"] // parts, []).append(unpacked(answer["sums"]))
+    return {kind: [np.concatenate(c) for c in zip(*rows, strict=True)] for kind, rows in found.items()}
+
+
+class Contexts:
+    """The distinct n-grams of a run with their counts, and what is known of them as contexts.
+
+    ``words``, ``pairs`` and ``triples`` count n-grams in all runs. ``freed`` and ``covered`` hold,
+    for words and for pairs as contexts, what discounts free after them and what the words seen
+    after them have by the shorter context. Where it matters, both are complete once the sums of
+    all runs are in: every n-gram of a text that is learned from was seen, so such texts never back
+    off and only need to know whether anything is freed, which is certain after a rare context.
+    """
+
+    def __init__(self, run: Run, model: Model, answers: dict[int, list[np.ndarray]]):
+        pair_keys, self.at, triple_keys = run.keys()
+        self.pair_keys, self.pair_of = np.unique(pair_keys, return_inverse=True)
+        distinct, self.triple_of = np.unique(triple_keys, return_inverse=True)
+        self.order = np.argsort(run.words)
+        self.words, words_elsewhere = np.empty((2, len(run.words)), np.int64)
+        self.words[self.order], words_elsewhere[self.order] = answers[1]
+        self.pairs, pairs_elsewhere = answers[2]
+        self.triples = answers[3][0] if 3 in answers else np.zeros(0, np.int64)
+
+        # For each distinct n-gram: its context, and the n-gram without its first word.
+        before = np.roll(run.tokens, 1)
+        before[run.starts] = np.flatnonzero(run.words == END)[0]
+        self.pair_context, self.pair_rest = np.empty((2, len(self.pairs)), np.int64)
+        self.pair_context[self.pair_of], self.pair_rest[self.pair_of] = before, run.tokens
+        self.triple_context, self.triple_rest = np.empty((2, len(distinct)), np.int64)
+        self.triple_context[self.triple_of] = self.pair_of[self.at - 1]
+        self.triple_rest[self.triple_of] = self.pair_of[self.at]
+
+        self.single = np.where(
+            self.words > 0, self.words * model.factor(1, self.words) / (model.tokens + 1), model.unknown
         )
-    tables.append(shorter.select("key", "c", F.col("change").alias("value")))
-    whole = None
-    for i, table in enumerate(tables):
-        table = table.select((part_column("key", parts) + i * parts).alias("part"), "key", "c", "value")
-        whole = table if whole is None else whole.union(table)
-    return keep(whole, "gram-values")
-
-
-def frequent(table: DataFrame, least: float, parts: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length, the n-grams seen at least so often, in order, with counts and values."""
-    found = table.where(F.col("c") >= least).toArrow()
-    size = found["part"].to_numpy() // parts
-    return [_sorted(found.filter(pa.array(size == i))) for i in range(ORDER)]
-
-
-def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table["c"].to_numpy()[order], table["value"].to_numpy()[order]
-
-
-def looked_up(
-    held: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: np.ndarray, missing: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count and value of each wanted key; 0 and ``missing`` for those not there."""
-    keys, counts, values = held
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    there = keys[at] == wanted
-    return np.where(there, counts[at], 0), np.where(there, values[at], missing)
-
-
-def _scores(texts: DataFrame, table: DataFrame, totals: Totals, parts: int) -> DataFrame:
-    """``(row, n_tokens, n_known, base_score, score)`` of every text."""
-    often = frequent(table, max(1, FREQUENT * totals.tokens), parts)
-    shared = shared_object(texts.sparkSession, (totals, often))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, often = received(shared)
-        run = TaskContext.get().partitionId() << 32
-        for rows, tokens, starts in _runs(batches):
-            run += 1
-            sizes = np.diff(np.append(starts, len(tokens)))
-            owner = np.repeat(np.arange(len(rows)), sizes)
-            score, asked = np.zeros(len(rows)), []
-            for size, at, _, _, keys in grams(tokens, starts):
-                counts, values = looked_up(often[size - 1], keys, 0.0)
-                here, whose = counts > 0, owner[at]
-                score += np.bincount(whose[here], values[here], len(rows))
-                if size == 1:
-                    known = np.bincount(whose[here], minlength=len(rows))
-                    base = np.bincount(whose[here], totals.base(counts[here]), len(rows))
-                own, whose = keys[~here], whose[~here]
-                part = part_of(own, parts)
-                order = np.lexsort((own, part))
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                asked += [((size - 1) * parts + p, own[order[a:b]], whose[order[a:b]])
-                          for p, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if a < b]
-            # What is known already travels with the run's first row; a run always has one.
-            asked = asked or [(0, tokens[:0], owner[:0])]
-            sums = [rows.tobytes(), sizes.astype(np.int64).tobytes(), known.astype(np.int64).tobytes(),
-                    base.tobytes(), score.tobytes()]
-            columns = [[p for p, _, _ in asked], [run] * len(asked), [packed(k) for _, k, _ in asked],
-                       [o.astype(np.uint32).tobytes() for _, _, o in asked]]
-            columns += [[value] + [None] * (len(asked) - 1) for value in sums]
-            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 7
-            names = ["part", "run", "keys", "owners", "ids", "tokens", "known", "base", "score"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
-
-    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-        totals, _ = received(shared)
-        table = _sorted(held)
-        out = []
-        for r in asked.to_pylist():
-            owners = np.frombuffer(r["owners"], np.uint32)
-            wanted = unpacked(r["keys"], len(owners))
-            single = r["part"] < parts
-            found, values = looked_up(table, wanted, totals.unknown if single else 0.0)
-            whose, at = np.unique(owners, return_inverse=True)
-            score, kept = np.bincount(at, values, len(whose)), {}
-            if single:
-                known = np.bincount(at, found > 0, len(whose))
-                base = np.bincount(at, totals.base(found), len(whose))
-                kept = {"known": known.astype(np.int64).tobytes(), "base": base.tobytes()}
-            out.append({"run": r["run"], "owners": whose.astype(np.uint32).tobytes(), "score": score.tobytes(), **kept})
-            if r["ids"] is not None:
-                out.append({k: r[k] for k in ("run", "ids", "tokens", "known", "base", "score")})
-        kinds = [("run", pa.int64())] + [
-            (n, pa.binary()) for n in ("ids", "tokens", "owners", "known", "base", "score")
-        ]
-        return pa.Table.from_pylist(out, pa.schema(kinds))
-
-    def add(table: pa.Table) -> pa.Table:
-        parts_of_run = table.to_pylist()
-        first = next(r for r in parts_of_run if r["ids"] is not None)
-        columns = {k: np.frombuffer(first[k], kind).copy() for k, kind in
-                   (("ids", np.int64), ("tokens", np.int64), ("known", np.int64), ("base", float), ("score", float))}
-        for r in parts_of_run:
-            if r["ids"] is None:
-                owners = np.frombuffer(r["owners"], np.uint32)
-                for name, kind in (("known", np.int64), ("base", float), ("score", float)):
-                    if r[name] is not None:
-                        columns[name][owners] += np.frombuffer(r[name], kind)
-        names = ["row", "n_tokens", "n_known", "base_score", "score"]
-        return pa.table(dict(zip(names, map(pa.array, columns.values()), strict=True)))
-
-    answers = (
-        texts.mapInArrow(pack, PACKED)
-        .groupBy("part")
-        .cogroup(table.groupBy("part"))
-        .applyInArrow(answer, SUMS)
+        self.pairs_kept = self.pairs * model.factor(2, self.pairs)
+        own = [np.bincount(places, minlength=size) * run.learned for places, size in
+               ((run.tokens, len(self.words)), (self.pair_of, len(self.pairs)), (self.triple_of, len(distinct)))]
+        # Each run adds its share of an n-gram's count, so all runs together add the n-gram once.
+        self.freed, self.covered = [], []
+        for size, counts, context, lower in (
+            (2, self.pairs, self.pair_context, self.single[self.pair_rest]),
+            (3, self.triples, self.triple_context, self.pairs_kept[self.triple_rest]),
+        ):
+            mine, length = own[size - 1], len(own[size - 2])
+            self.freed.append(np.bincount(context, mine * (1 - model.factor(size, counts)), length))
+            self.covered.append(np.bincount(context, mine / np.maximum(counts, 1) * lower, length))
+        # A pair that ends a text is no context.
+        is_context = np.zeros(len(self.pairs), bool)
+        is_context[self.triple_context] = True
+        open_words = (self.words > DISCOUNTED) | ((self.words > 0) & (words_elsewhere > 0))
+        open_pairs = (self.pairs > DISCOUNTED) | ((self.pairs > 0) & (pairs_elsewhere > 0))
+        self.open = [self.order[open_words[self.order]], np.flatnonzero(is_context & open_pairs)]
+        for i, kind in enumerate((AFTER_WORD, AFTER_PAIR)):
+            if kind in answers:
+                self.freed[i][self.open[i]], self.covered[i][self.open[i]] = answers[kind]
+
+
+def backoff(seen: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each context, the count that its n-grams share, and log10 of its backoff weight."""
+    # A context whose counts are all too high for a discount still leaves one count to the rest.
+    whole = freed < NOTHING
+    total = seen + whole
+    weight = np.log10(np.where(whole, 1, freed) / total / np.maximum(1 - covered, 1e-15))
+    return total, np.where(seen > 0, weight, 0.0)
+
+
+def scored(run: Run, model: Model, known: Contexts) -> pa.RecordBatch:
+    """Sums over the tokens of each text, from n-grams whose contexts are complete."""
+    total, weight = backoff(known.words, known.freed[0], known.covered[0])
+    pairs = np.where(
+        known.pairs > 0,
+        np.log10(np.maximum(known.pairs_kept, 1e-300) / total[known.pair_context]),
+        weight[known.pair_context] + np.log10(known.single)[known.pair_rest],
     )
-    return answers.groupBy("run").applyInArrow(add, RESULT)
+    total, weight = backoff(known.pairs, known.freed[1], known.covered[1] / total[known.pair_rest])
+    kept = known.triples * model.factor(3, known.triples)
+    triples = np.where(
+        known.triples > 0,
+        np.log10(np.maximum(kept, 1e-300) / total[known.triple_context]),
+        weight[known.triple_context] + pairs[known.triple_rest],
+    )
+    score = pairs[known.pair_of]
+    score[known.at] = triples[known.triple_of]
+    return pa.record_batch({
+        "row": run.rows,
+        "n_tokens": np.diff(run.starts, append=len(run.tokens)),
+        "n_known": np.add.reduceat((known.words > 0).astype(np.int64)[run.tokens], run.starts),
+        "base_score": np.add.reduceat(model.base(known.words)[run.tokens], run.starts),
+        "score": np.add.reduceat(score, run.starts),
+    })
+
+
+def _scores(runs: DataFrame, model: Model, parts: int) -> Iterator[DataFrame]:
+    """Shares of ``(row, n_tokens, n_known, base_score, score)`` of every text, from runs with their ``counts``."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            run = unpacked_run(row["data"])
+            known = Contexts(run, model, received_sums(row["counts"], parts))
+            keys = run.words[known.open[0]], known.pair_keys[known.open[1]]
+            for i, kind in enumerate((AFTER_WORD, AFTER_PAIR)):
+                sums = [values[i][known.open[i]] for values in (known.freed, known.covered)]
+                yield asked(row["run"], kind, keys[i], sums, parts, brief=run.learned)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            run = unpacked_run(row["data"])
+            answers = received_sums(row["counts"] + (row["contexts"] or []), parts)
+            yield scored(run, model, Contexts(run, model, answers))
+
+    contexts = keep(runs.mapInArrow(ask, ASKED).groupBy("part").applyInArrow(added_up, ANSWERS), "gram-contexts")
+    return (share.mapInArrow(score, RESULT) for share in joined(runs, [contexts], "contexts"))
 
 
 def score_texts(
@@ -348,18 +386,33 @@ def score_texts(
     the tokens' add-one shares, ``score`` is the model's log10 probability of the
     text. Ids are whole numbers. Without training rows every word is unknown.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
-    learned = docs.where(training).select(F.lit(0).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
+    spark = docs.sparkSession
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("row"),
+        F.col(text_col).cast("binary").alias("text"),
+        F.coalesce(training, F.lit(False)).alias("learned"),
+    )
     # White space is at least as frequent as words end, which bounds the tokens closely enough.
     size = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
     parts = 1 + int(((size[0] or 0) / 6 + size[1]) // PART_TOKENS)
-    counts = counted(learned)
-    totals = Totals(counts)
-    return _scores(texts, fitted(counts, totals, parts), totals, parts).select(
+
+    models = []
+
+    def counted_runs() -> Iterator[DataFrame]:
+        runs = keep(packed_runs(texts), "text-runs")
+        counts = [counted(runs, size, parts) for size in (1, 2, 3)]
+        models.append(Model(counts))
+        return joined(runs, counts, "counts")
+
+    def scores() -> Iterator[DataFrame]:
+        runs = settled(spark, counted_runs, "counted-runs")
+        return _scores(runs, models[0], parts)
+
+    return settled(spark, scores, "text-scores").select(
         F.col("row").alias("doc_id"),
         "n_tokens",
         "n_known",
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        F.lit(models[0].tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -44,14 +45,18 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(out)
 
 
-def settled(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Keep what ``build`` returns, and remove the tables that it kept on the way there."""
+def settled(spark: SparkSession, build: Callable[[], DataFrame | Iterable[DataFrame]], label: str) -> DataFrame:
+    """Keep what ``build`` returns, and remove the tables that it kept on the way there.
+
+    A result in several shares is kept share by share, so only one is shuffled at a time.
+    """
     _written.append([])
     try:
         result = build()
     finally:
         steps = _written.pop()
-    result = keep(result, label)
+    shares = [result] if isinstance(result, DataFrame) else result
+    result = reduce(DataFrame.union, [keep(share, label) for share in shares])
     for folder in steps:
         remove_folder(spark, folder)
     return result

ride_demand_by_area: count ride events per five minutes, add up windows on reading

Symptom: ride_demand_by_area shuffled 151 MB for 0.06 GB of rides.
Evidence: each event was shuffled and kept in the state store once for each of its three overlapping windows, and full coordinates and times were shuffled to drop copies.
Fix: cells and five-minute steps are worked out before copies are dropped, the stream counts per step, and read_ride_demand adds up the windows from the steps of each cell. A table and checkpoint written by an earlier version cannot be continued; start both anew from the ride files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 661 s, shuffle 1.73 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 102 MB; at 6 GB of input CPU 2105 -> 2020 s, shuffle 8.67 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 622 -> 571 s, shuffle 1.73 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 134 -> 102 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +18,9 @@ RIDE_LIMIT = timedelta(hours=2)
 
 #: Cells of the demand grid to a degree; about 0.9 by 0.65 km in the city.
 CELLS_PER_DEGREE = 128
-DEMAND_WINDOW = "15 minutes"
-DEMAND_STEP = "5 minutes"
+#: Seconds that a demand window lasts, and from the start of one to the next; the first is a multiple of the second.
+DEMAND_WINDOW = 15 * 60
+DEMAND_STEP = 5 * 60
 
 
 def _ride_times(rows: DataFrame) -> DataFrame:
@@ -77,10 +78,10 @@ def read_long_ride_alerts(spark: SparkSession, table: str, limit: timedelta = RI
     return rides.where((due < F.lit(now)) & (F.col("ended_at").isNull() | (F.col("ended_at") > due)))
 
 
-AREA = ["window_start", "cell_lon", "cell_lat", "is_start"]
+AREA = ["cell_lon", "cell_lat", "is_start"]
 RIDE_DEMAND = ChangeTable(
-    "window_start TIMESTAMP, cell_lon INT, cell_lat INT, is_start BOOLEAN, event_count BIGINT",
-    latest_of(AREA, ["event_count"]),
+    "step_start TIMESTAMP, cell_lon INT, cell_lat INT, is_start BOOLEAN, event_count BIGINT",
+    latest_of(["step_start", *AREA], ["event_count"]),
 )
 
 
@@ -95,38 +96,57 @@ def ride_demand_by_area(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Count departures and arrivals per grid cell and sliding window, current in ``table``.
+    """Count departures and arrivals per grid cell and step, current in ``table``, for :func:`read_ride_demand`.
 
     A START counts at its start point, an END at its end point, once each however
     many copies arrive and however late. So there is no watermark, and the
-    state, kept on disk, holds a key per event and a count per window and cell. Events
+    state, kept on disk, holds a key per event and a count per step and cell. Events
     outside the box are dropped before they reach it.
-    Only counts that a micro-batch changed are written.
+    Only counts that a micro-batch changed are written. Windows overlap, so they are
+    added up from the steps when the table is read, not shuffled and kept for each event.
     """
     rides = stream_event_source(
         spark, source_folder, delay=None, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
     lon, lat = (F.when(F.col("is_start"), F.col(f"start_{c}")).otherwise(F.col(f"end_{c}")) for c in ("lon", "lat"))
+    seconds = F.unix_seconds("event_time")
     counts = (
         rides.select("ride_id", "is_start", "event_time", lon.alias("lon"), lat.alias("lat"))
         .where(point_inside("lon", "lat", box))
-        .dropDuplicates(["ride_id", "is_start"])
-        .groupBy(
-            F.window("event_time", DEMAND_WINDOW, DEMAND_STEP).alias("window"),
+        .select(
+            "ride_id",
+            "is_start",
+            F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(DEMAND_STEP))).alias("step_start"),
             F.floor(F.col("lon") * CELLS_PER_DEGREE).cast("int").alias("cell_lon"),
             F.floor(F.col("lat") * CELLS_PER_DEGREE).cast("int").alias("cell_lat"),
-            "is_start",
         )
+        .dropDuplicates(["ride_id", "is_start"])
+        .where(F.col("step_start").isNotNull())
+        .groupBy("step_start", *AREA)
         .agg(F.count(F.lit(1)).alias("event_count"))
-        .select(F.col("window.start").alias("window_start"), "cell_lon", "cell_lat", "is_start", "event_count")
     )
     with setting(spark, *STATE_ON_DISK):
         return start_changes(counts.writeStream.outputMode("update"), table, checkpoint, available_now, processing_time)
 
 
 def read_ride_demand(spark: SparkSession, table: str) -> DataFrame:
-    """``(window_start, cell_lon, cell_lat, is_start, event_count)`` as of the last micro-batch."""
-    return current_rows(spark, table, RIDE_DEMAND)
+    """``(window_start, cell_lon, cell_lat, is_start, event_count)`` as of the last micro-batch.
+
+    Each window comes from the first of its steps that has events, which adds the later ones.
+    """
+    step = F.unix_seconds("step_start")
+    area = Window.partitionBy(*AREA).orderBy(step)
+    windows = []
+    for back in range(0, DEMAND_WINDOW, DEMAND_STEP):
+        rest = area.rangeBetween(0, DEMAND_WINDOW - DEMAND_STEP - back)
+        windows.append(F.struct((step - back).alias("start"), F.sum("event_count").over(rest).alias("event_count")))
+    return (
+        current_rows(spark, table, RIDE_DEMAND)
+        .select(*AREA, F.lag(step).over(area).alias("step_before"), F.array(*windows).alias("windows"))
+        .select(*AREA, "step_before", F.inline("windows"))
+        .where(F.col("step_before").isNull() | (F.col("start") > F.col("step_before")))
+        .select(F.timestamp_seconds("start").alias("window_start"), *AREA, "event_count")
+    )
 
 
 # Check SQL (DuckDB) over a ``rides`` view for the final tables of the streams, used by the tests.

@@ -1,6 +1,7 @@
 """Ride streams and histories worked out by hand, and streams that stop and start."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -69,6 +70,29 @@ def test_demand_counts_late_copies_once(spark, scratch):
     assert demand() == first | late | {(-10, -9471, True): 1, (-5, -9471, True): 3, (0, -9471, True): 3}
 
 
+def test_demand_keeps_one_count_per_step_and_adds_up_windows(spark, scratch):
+    rides, table = f"{scratch}/rides", f"{scratch}/demand"
+    made = random.Random(2)
+    events = [
+        event(made.choice([None, *range(90)]), made.choice([True, False, None]), made.randrange(240) / 2, lon=made.choice([-73.99, -73.9]))
+        for _ in range(150)
+    ]
+    events = list({e[:3:2]: e for e in events}.values())
+    untimed = (500, 1, True, None, None, None, -73.99, 40.75, -73.99, 40.75, 1)
+    land(spark, rides, [*events, *events, untimed])
+    ride_demand_by_area(spark, rides, table, f"{scratch}/checkpoint").awaitTermination()
+
+    steps, windows = Counter(), Counter()
+    for _, _, is_start, at, _, _, lon, *_ in events:
+        step = int((at - START).total_seconds() // 300) * 5
+        steps[step, lon, is_start] += 1
+        windows.update((step - back, int(lon * 128 // 1), is_start) for back in (0, 5, 10))
+    assert spark.read.parquet(f"{table}/changes").count() == len(steps)
+    found = read_ride_demand(spark, table).collect()
+    got = {((r.window_start - START).total_seconds() / 60, r.cell_lon, r.is_start): r.event_count for r in found}
+    assert got == windows and len(found) == len(windows)
+
+
 def test_idle_periods(spark):
     events = [
         *[event(r, s, m) for r, a, b in [(5, 0, 10), (4, 5, 10), (3, 10, 20), (8, 70, 200), (7, 70, 75)] for s, m in ((True, a), (False, b))],

@@ -104,7 +104,7 @@ class Run(NamedTuple):
         context = np.roll(words, 1)
         context[self.starts] = END
         pairs = gram_keys(context, words, 2)
-        at = np.delete(np.arange(len(words)), self.starts)
+        at = np.delete(np.arange(len(words), dtype=np.int32), self.starts)
         return pairs, at, gram_keys(pairs[at - 1], pairs[at], 3)
 
 
@@ -131,7 +131,7 @@ def packed_run(rows: list[int], found: list[np.ndarray], learned: bool, share: f
 
 def unpacked_run(data: bytes) -> Run:
     rows, sizes, (learned, frequent), words, short, others = unpacked(data)
-    tokens = short.astype(np.int64)
+    tokens = short.astype(np.int32)
     tokens[short == frequent] = others
     return Run(rows, np.cumsum(sizes, dtype=np.int64) - sizes, bool(learned), words, tokens)
 
@@ -246,12 +246,15 @@ class Model:
         return np.log10((counts + 1) / (self.tokens + self.types + 1))
 
 
-def joined(runs: DataFrame, answers: list[DataFrame], name: str) -> Iterator[DataFrame]:
-    """Shares of the runs, each run with all its answers in one column."""
+def joined(runs: DataFrame, answers: list[DataFrame], name: str, buckets: int) -> Iterator[DataFrame]:
+    """Shares of the runs, each run with all its answers in one column.
+
+    The runs are stored in buckets, so only the answers are shuffled, into as many partitions.
+    """
     for share in range(SHARES):
         chosen = F.pmod(F.xxhash64("run"), F.lit(SHARES)) == share
         found = reduce(DataFrame.union, [a.where(chosen).select("run", "part", "sums") for a in answers])
-        found = found.groupBy("run").agg(F.collect_list(F.struct("part", "sums")).alias(name))
+        found = found.repartition(buckets, "run").groupBy("run").agg(F.collect_list(F.struct("part", "sums")).alias(name))
         yield runs.where(chosen).join(found, "run", "left")
 
 
@@ -263,6 +266,12 @@ def received_sums(answers: list[dict], parts: int) -> dict[int, list[np.ndarray]
     return {kind: [np.concatenate(c) for c in zip(*rows, strict=True)] for kind, rows in found.items()}
 
 
+def distinct_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a run, and each key's place among them in half the memory of a whole number."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, places.astype(np.int32)
+
+
 class Contexts:
     """The distinct n-grams of a run with their counts, and what is known of them as contexts.
 
@@ -275,8 +284,10 @@ class Contexts:
 
     def __init__(self, run: Run, model: Model, answers: dict[int, list[np.ndarray]]):
         pair_keys, self.at, triple_keys = run.keys()
-        self.pair_keys, self.pair_of = np.unique(pair_keys, return_inverse=True)
-        distinct, self.triple_of = np.unique(triple_keys, return_inverse=True)
+        self.pair_keys, self.pair_of = distinct_places(pair_keys)
+        distinct, self.triple_of = distinct_places(triple_keys)
+        n_triples = len(distinct)
+        del pair_keys, triple_keys, distinct
         self.order = np.argsort(run.words)
         self.words, words_elsewhere = np.empty((2, len(run.words)), np.int64)
         self.words[self.order], words_elsewhere[self.order] = answers[1]
@@ -286,9 +297,9 @@ class Contexts:
         # For each distinct n-gram: its context, and the n-gram without its first word.
         before = np.roll(run.tokens, 1)
         before[run.starts] = np.flatnonzero(run.words == END)[0]
-        self.pair_context, self.pair_rest = np.empty((2, len(self.pairs)), np.int64)
+        self.pair_context, self.pair_rest = np.empty((2, len(self.pairs)), np.int32)
         self.pair_context[self.pair_of], self.pair_rest[self.pair_of] = before, run.tokens
-        self.triple_context, self.triple_rest = np.empty((2, len(distinct)), np.int64)
+        self.triple_context, self.triple_rest = np.empty((2, n_triples), np.int32)
         self.triple_context[self.triple_of] = self.pair_of[self.at - 1]
         self.triple_rest[self.triple_of] = self.pair_of[self.at]
 
@@ -297,7 +308,7 @@ class Contexts:
         )
         self.pairs_kept = self.pairs * model.factor(2, self.pairs)
         own = [np.bincount(places, minlength=size) * run.learned for places, size in
-               ((run.tokens, len(self.words)), (self.pair_of, len(self.pairs)), (self.triple_of, len(distinct)))]
+               ((run.tokens, len(self.words)), (self.pair_of, len(self.pairs)), (self.triple_of, n_triples))]
         # Each run adds its share of an n-gram's count, so all runs together add the n-gram once.
         self.freed, self.covered = [], []
         for size, counts, context, lower in (
@@ -372,7 +383,7 @@ def _scores(runs: DataFrame, model: Model, parts: int) -> Iterator[DataFrame]:
             yield scored(run, model, Contexts(run, model, answers))
 
     contexts = keep(runs.mapInArrow(ask, ASKED).groupBy("part").applyInArrow(added_up, ANSWERS), "gram-contexts")
-    return (share.mapInArrow(score, RESULT) for share in joined(runs, [contexts], "contexts"))
+    return (share.mapInArrow(score, RESULT) for share in joined(runs, [contexts], "contexts", parts))
 
 
 def score_texts(
@@ -399,13 +410,13 @@ def score_texts(
     models = []
 
     def counted_runs() -> Iterator[DataFrame]:
-        runs = keep(packed_runs(texts), "text-runs")
+        runs = keep(packed_runs(texts), "text-runs", parts, by="run")
         counts = [counted(runs, size, parts) for size in (1, 2, 3)]
         models.append(Model(counts))
-        return joined(runs, counts, "counts")
+        return joined(runs, counts, "counts", parts)
 
     def scores() -> Iterator[DataFrame]:
-        runs = settled(spark, counted_runs, "counted-runs")
+        runs = settled(spark, counted_runs, "counted-runs", parts, by="run")
         return _scores(runs, models[0], parts)
 
     return settled(spark, scores, "text-scores").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -30,22 +31,36 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written: list[list[str]] = []
 
 
-def keep(df: DataFrame, label: str) -> DataFrame:
+def keep(df: DataFrame, label: str, buckets: int = 0, by: str | None = None) -> DataFrame:
     """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
 
     The result has no lineage to recompute: a lost executor costs the tasks it
-    was running, not the work that led to this table.
+    was running, not the work that led to this table. In ``buckets`` of the column
+    ``by``, its rows stay where they are in joins on that column.
     """
     spark = df.sparkSession
     out = fresh_path(spark, label)
     if _written:
         _written[-1].append(out)
     with setting(spark, SHUFFLE_CLEANUP, "true"):
-        df.write.parquet(out)
-    return spark.read.schema(df.schema).parquet(out)
-
-
-def settled(spark: SparkSession, build: Callable[[], DataFrame | Iterable[DataFrame]], label: str) -> DataFrame:
+        if not buckets:
+            df.write.parquet(out)
+            return spark.read.schema(df.schema).parquet(out)
+        # Only a table of the catalog knows its buckets. What was read from it still does without its entry there.
+        name = f"spark_catalog.default.kept_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, by).saveAsTable(name, format="parquet", path=out)
+        kept = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return kept
+
+
+def settled(
+    spark: SparkSession,
+    build: Callable[[], DataFrame | Iterable[DataFrame]],
+    label: str,
+    buckets: int = 0,
+    by: str | None = None,
+) -> DataFrame:
     """Keep what ``build`` returns, and remove the tables that it kept on the way there.
 
     A result in several shares is kept share by share, so only one is shuffled at a time.
@@ -56,7 +71,7 @@ def settled(spark: SparkSession, build: Callable[[], DataFrame | Iterable[DataFr
     finally:
         steps = _written.pop()
     shares = [result] if isinstance(result, DataFrame) else result
-    result = reduce(DataFrame.union, [keep(share, label) for share in shares])
+    result = reduce(DataFrame.union, [keep(share, label, buckets, by) for share in shares])
     for folder in steps:
         remove_folder(spark, folder)
     return result

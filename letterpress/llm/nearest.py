op5_exact_top_k: score 32 queries at a time by matrix products

Symptom: op5_exact_top_k took 1641 Python CPU seconds a GB on 0.02 GB of embeddings, against 188 in the JVM.
Evidence: one stage took 35 of its task seconds; on one shard of 8192 vectors a query took 4.8 ms, where a plain product of all weights takes 0.14 ms, as weights were picked out one by one for each query.
Fix: a task still splits the terms of each query by their bounds, but adds them up for 32 queries in one product; vectors that only tie with the k-th best are skipped, as equal scores rank by smaller id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 244 -> 153 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 9420 -> 2004 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 187 -> 36 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 0.6 GB of input CPU 199 -> 153 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,6 +8,9 @@ weak ones are probed, strongest first, for the vectors that can still compete.
 The bar rises as results come in, so ever more terms are not essential. The
 shards' best are merged at the end. The result is exact.
 
+A few queries are scored together, each with its own split of the terms, so that
+adding up is a product of matrices. Terms and vectors that none of them needs are not read.
+
 Queries and vectors are dealt into blocks by hash; each task scores one block of
 queries against one shard, so memory is bounded whatever the number of vectors.
 """
@@ -24,6 +27,8 @@ from letterpress.llm.tables import keep, read_table
 #: Vectors of a shard, and queries of a block, on average.
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 2048
+#: Queries that a task scores together: enough for fast products, few enough that their scores take little memory.
+QUERIES_AT_ONCE = 32
 
 BEST = "query_id long, vec_id long, score long"
 
@@ -41,48 +46,57 @@ class Shard:
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k vectors that score highest, equal scores by smaller id."""
-        sides = query * self.least, query * self.most
+        return self.best_of_each(np.array([query_id]), query[None], k)[1:]
+
+    def best_of_each(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best vectors of every query: the query's row, the vector's id and the score."""
+        sides = queries * self.least, queries * self.most
         low = np.minimum(*sides)
         bounds = np.maximum(*sides) - low
-        terms = np.argsort(bounds, kind="stable")
+        terms = np.argsort(bounds, axis=1, kind="stable")
+        strength = np.argsort(terms, axis=1)
         # What the weakest terms, by their number, add at most to the least score a vector can have.
-        reach = np.concatenate([[0], np.cumsum(bounds[terms])])
-        least = low.sum()
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, self.postings.dtype)
+        reach = np.pad(np.cumsum(np.take_along_axis(bounds, terms, axis=1), axis=1), ((0, 0), (1, 0)))
+        # Until the end, scores are those above the least possible one.
+        asked, rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.postings.dtype)
         first, size = 0, 8 * k
         while first < len(self.ids):
-            bar = scores[-1] - least if len(scores) == k else 0
-            weak = max(0, int(np.searchsorted(reach, bar)) - 1)
-            if weak == len(terms) > 0:
-                break  # all terms together stay below the bar
-            found, sums = self._competing(query, low, terms, reach, weak, bar, slice(first, first + size))
-            own = self.ids[found] != query_id
-            rows, scores = np.concatenate([rows, found[own]]), np.concatenate([scores, sums[own] + least])
-            order = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[order], scores[order]
+            found = np.bincount(asked, minlength=len(queries))
+            # Vectors come by rising id, so one that only reaches the k-th best score is too late.
+            bar = np.full((len(queries), 1), -1, self.postings.dtype)
+            bar[found == k, 0] = scores[np.cumsum(found)[found == k] - 1]
+            weak = np.maximum(0, (reach <= bar).sum(axis=1, keepdims=True) - 1)
+            if (weak == queries.shape[1]).all() and queries.shape[1]:
+                break  # all terms together lift no vector above the bars
+            vectors = np.arange(first, min(first + size, len(self.ids)))
+            sums = self._added(queries, low, strength >= weak, vectors)
+            while (rest := np.take_along_axis(reach, weak, axis=1)).any():
+                able = (sums + rest > bar).any(axis=0)
+                vectors, sums = vectors[able], sums[:, able]
+                # The strongest terms, until half of the reach is left, or all terms if most vectors still compete.
+                aim = rest / 2 if 2 * len(vectors) < len(able) else 0
+                weaker = (reach <= aim).sum(axis=1, keepdims=True) - 1
+                sums += self._added(queries, low, (strength >= weaker) & (strength < weak), vectors)
+                weak = weaker
+            query, column = np.nonzero(sums > bar)
+            other = self.ids[vectors[column]] != query_ids[query]
+            query, column = query[other], column[other]
+            asked, rows = np.concatenate([asked, query]), np.concatenate([rows, vectors[column]])
+            scores = np.concatenate([scores, sums[query, column]])
+            order = np.lexsort((rows, -scores, asked))
+            order = order[np.arange(len(order)) - np.searchsorted(asked[order], asked[order]) < k]
+            asked, rows, scores = asked[order], rows[order], scores[order]
             first, size = first + size, 2 * size
-        return self.ids[rows], scores
-
-    def _competing(
-        self, query: np.ndarray, low: np.ndarray, terms: np.ndarray, reach: np.ndarray, weak: int, bar: float, run: slice
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Vectors of a run that reach the bar, with their scores above the least possible one."""
-        strong = terms[weak:]
-        weights = self.postings[strong, run]
+        return asked, self.ids[rows], scores + low.sum(axis=1)[asked]
+
+    def _added(self, queries: np.ndarray, low: np.ndarray, chosen: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """What each query's chosen terms add to the least score of the vectors."""
+        terms = np.flatnonzero(chosen.any(axis=0))
+        weights = self.postings[terms[:, None], vectors]
         self.weights_read += weights.size
-        scores = query[strong] @ weights - low[strong].sum()
-        rows = np.arange(run.start, run.start + len(scores))
-        while True:
-            able = scores + reach[weak] >= bar
-            rows, scores = rows[able], scores[able]
-            if not weak or not len(rows):
-                return rows, scores
-            # Half of the terms that are left, the stronger ones, then those that still compete.
-            part = terms[weak // 2 : weak]
-            weights = self.postings[part[:, None], rows]
-            self.weights_read += weights.size
-            scores = scores + query[part] @ weights - low[part].sum()
-            weak //= 2
+        return (queries * chosen)[:, terms] @ weights - (low * chosen).sum(axis=1, keepdims=True)
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
@@ -132,9 +146,11 @@ def top_products(
             if 4 * largest * max(1, width) < 2**53:
                 questions, known = questions.astype(float), known.astype(float)
             shard = Shard(held.column("vec_id").to_numpy(), known)
-            for query_id, query in zip(asked.column("vec_id").to_pylist(), questions, strict=True):
-                ids, scores = shard.best(query_id, query, k)
-                for column, values in zip(columns, (np.full(len(ids), query_id), ids, scores), strict=True):
+            query_ids = np.array(asked.column("vec_id").to_pylist())
+            for first in range(0, len(query_ids), QUERIES_AT_ONCE):
+                some = slice(first, first + QUERIES_AT_ONCE)
+                rows, ids, scores = shard.best_of_each(query_ids[some], questions[some], k)
+                for column, values in zip(columns, (query_ids[some][rows], ids, scores), strict=True):
                     column.append(values.astype(np.int64))
         none = np.zeros(0, np.int64)
         return pa.table(
